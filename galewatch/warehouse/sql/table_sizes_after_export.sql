@@ -1,0 +1 @@
+SELECT * FROM {{table_sizes_after_create}}
