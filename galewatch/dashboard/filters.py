@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.dashboard.view import VIEW_COLUMNS, date_range, serving_view
+from galewatch.functions.times import date_literal
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class Selection:
         if self.cities:
             view = view.where(F.col("city_name").isin(*self.cities))
         if self.start_date and self.end_date:
-            view = view.where(F.col("forecast_date").between(self.start_date, self.end_date))
+            start, end = date_literal(self.start_date), date_literal(self.end_date)
+            view = view.where(F.col("forecast_date").between(start, end))
         if self.risk_levels:
             view = view.where(F.col("risk_level").isin(*self.risk_levels))
         return view

@@ -19,10 +19,14 @@ def is_json(text: Column) -> Column:
     """Whether `text` is valid JSON from its first character to its last; false for null.
 
     Spark's parser stops after the first value and salvages what it can from broken ones. Here the
-    text is wrapped in an object, whose last key is reached only if everything before it is sound.
+    text is put in a list before an end mark, which comes second only after exactly one sound value.
+    An object, the usual case, is skipped over rather than converted, which is four times as fast.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END_MARK}":true}}'))
-    return F.from_json(wrapped, f"{_END_MARK} boolean", STRICT_JSON)[_END_MARK].isNotNull()
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+    as_objects = F.from_json(wrapped, f"array<struct<{_END_MARK}: boolean>>", STRICT_JSON)
+    as_texts = F.from_json(wrapped, "array<string>", STRICT_JSON)
+    marked = F.when(text.startswith("{"), F.get(as_objects, 1)[_END_MARK])
+    return marked.otherwise(F.get(as_texts, 1).contains(_END_MARK)).eqNullSafe(True)
 
 
 def daily_block(response: Column, fields: Iterable[str] = DAILY_FIELDS) -> Column:

@@ -4,7 +4,7 @@ Spark's `date_trunc` and `date_format` pass through the session's time zone, whi
 fall in a daylight-saving gap. These helpers never do.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def date_literal(day: date) -> Column:
+    """A date constant. Unlike `lit`, it also takes years before 1000, as in `date.min`."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def time_literal(moment: datetime) -> Column:
     """A zoneless timestamp constant."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

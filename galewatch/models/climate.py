@@ -40,5 +40,6 @@ def climate_types(climates: DataFrame, count: int = 5, seed: int = 1) -> DataFra
         for name, (mean, deviation) in zip(CLIMATE_FEATURES, moments)
     )
     points = measured.rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    # The default block solver fails when there are fewer distinct cities than types.
+    k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")
+    return k_means.setPredictionCol("cluster_id").fit(points).transform(points).drop("features")

@@ -24,20 +24,21 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
         """The database that the session's `spark.galewatch.jdbc.*` settings describe.
 
-        Without a `url` among them, a local session gets an embedded one.
+        Without a `url`, either here or among them, a local session gets an embedded one.
         """
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in options:
+        configured_url = options.pop("url", None)
+        if not (url or configured_url):
             return cls.embedded(spark)
-        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
-        return cls(url, options, connections)
+        connections = int(options.pop("connections", cls.connections))
+        return cls(url or configured_url, options, connections)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":

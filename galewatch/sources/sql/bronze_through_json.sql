@@ -1,6 +1,7 @@
--- Only the white space of a valid response can change.
+-- A valid response is nested, so its white space can change and a JSON null becomes a null.
 SELECT * REPLACE (
-    CASE WHEN json_valid(raw_response) THEN trim(regexp_replace(raw_response, '[\r\n]', ' ', 'g'))
+    CASE WHEN json_valid(raw_response)
+        THEN nullif(trim(regexp_replace(raw_response, '[\r\n]', ' ', 'g')), 'null')
         ELSE raw_response END AS raw_response
 )
 FROM bronze_records

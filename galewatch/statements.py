@@ -12,6 +12,11 @@ _LIBRARY = Path(__file__).parent
 _SUBQUERY = re.compile(r"\{\{(\w+)\}\}")
 
 
+def statement_names() -> set[str]:
+    """The names of the library's statements."""
+    return {path.stem for path in _LIBRARY.glob("*/sql/*.sql")}
+
+
 def statement(name: str, *more_roots: Path) -> str:
     """The complete statement called `name`, from the library or from packages in `more_roots`."""
     paths = [path for root in (_LIBRARY, *more_roots) for path in root.glob(f"*/sql/{name}.sql")]
