@@ -24,7 +24,7 @@ from galewatch.jobs.refresh import run_refresh
 from galewatch.schemas import REPLIES, SELECTIONS
 from galewatch.session import build_session
 from galewatch.sources.database import Database
-from galewatch.sources.files import read_whole_files
+from galewatch.sources.files import read_whole_files, with_file_ids
 from galewatch.sources.landing import stream_bronze
 from galewatch.sources.layer_files import write_parquet
 from galewatch.streaming.bronze import refresh_warehouse
@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Fetch a forecast for every listed city."""
-    stages.run_bronze(spark, args.city_list, args.bronze, args.failures, _service(spark, args), args.run_id)
+    service = _service(spark, args)
+    stages.run_bronze(spark, args.city_list, args.bronze, args.failures, service, args.run_id)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -54,7 +55,8 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Score silver, write gold and load it into the warehouse."""
-    stages.run_gold(spark, args.silver, args.gold, args.warehouse, args.format, cut_offs=_cut_offs(args))
+    cut_offs = _cut_offs(args)
+    stages.run_gold(spark, args.silver, args.gold, args.warehouse, args.format, cut_offs=cut_offs)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +107,7 @@ def _rescore(spark: SparkSession, args: Namespace) -> None:
 
 def _import_bronze(spark: SparkSession, args: Namespace) -> None:
     """Rewrite bronze runs that are single JSON arrays with one record per line."""
-    arrays = read_whole_files(spark, args.arrays, "bronze arrays")
+    arrays = with_file_ids(read_whole_files(spark, args.arrays, "bronze arrays"))
     imports.rewrite_bronze_arrays(arrays, args.bronze, args.refusals)
 
 
@@ -138,8 +140,8 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="galewatch", description="Weather-risk analytics on Spark.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser = argparse.ArgumentParser("galewatch", description="Weather-risk analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
@@ -168,13 +170,16 @@ def _parser() -> argparse.ArgumentParser:
     for fetching in (bronze, refresh):
         fetching.add_argument("--run-id", type=int, default=0)
         fetching.add_argument("--url", default=PUBLIC_SERVICE_URL)
-        fetching.add_argument("--cities-per-second", type=float, default=LiveService.cities_per_second)
+        fetching.add_argument(
+            "--cities-per-second", type=float, default=LiveService.cities_per_second
+        )
         fetching.add_argument("--replies", help="replay these logged replies instead of asking")
     for scoring in (gold, backfill):
         for field in fields(CutOffs):
-            scoring.add_argument(f"--{field.name.replace('_', '-')}", type=float, default=field.default)
+            flag = "--" + field.name.replace("_", "-")
+            scoring.add_argument(flag, type=float, default=field.default)
     for reading in (sql, query):
-        reading.add_argument("--output", help="write all rows here as Parquet instead of showing some")
+        reading.add_argument("--output", help="write all rows here as Parquet")
     gold.add_argument("--format", choices=stages.SILVER_READERS, default="csv")
     follow.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
     for choice in ("--city", "--level"):

@@ -10,8 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galewatch.dashboard.view import VIEW_COLUMNS, date_range, serving_view
+from galewatch.dashboard.view import VIEW_COLUMNS, date_range
 from galewatch.functions.times import date_literal
+from galewatch.operators.joins import lookup
+from galewatch.plans.checkpoints import measure
+from galewatch.plans.execution import concurrently
+from galewatch.schemas import SELECTIONS
+from galewatch.warehouse.star import with_city_names
 
 
 @dataclass(frozen=True)
@@ -38,34 +43,47 @@ class Selection:
 def apply_selections(cities: DataFrame, facts: DataFrame, selections: DataFrame) -> DataFrame:
     """The serving view once for each saved selection that keeps the row, led by `selection_id`.
 
-    Forecasts are never tried against every selection. One that names cities is joined by name,
-    and any other by the months that it covers.
+    Forecasts are never tried against every selection. One that names cities is joined by city,
+    and any other by the months that it covers. A criterion without a column is not applied.
     """
-    view = serving_view(cities, facts)
     dated = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-    selections = selections.withColumns(
+    selections = selections.to(SELECTIONS).withColumns(
         {end: F.when(dated, F.col(end)) for end in ("start_date", "end_date")}
     )
-
-    names = selections.withColumn("city_name", F.explode(F.array_distinct("cities")))
-    by_name = view.join(names.drop("cities"), "city_name")
-
-    stored = date_range(facts).select(F.struct("min_date", "max_date")).scalar()
-    first = F.trunc(F.greatest("start_date", "stored.min_date"), "month")
-    last = F.trunc(F.least("end_date", "stored.max_date"), "month")
-    covered = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
-    months = selections.where(_is_open("cities")).withColumn("stored", stored)
-    months = months.withColumn("month", F.explode(covered))
-    by_month = view.join(months, F.trunc("forecast_date", "month") == F.col("month"))
+    chosen_cities, chosen_months = concurrently(
+        facts.sparkSession,
+        lambda: measure(_by_city(selections, cities)),
+        lambda: measure(_by_month(selections.where(_is_open("cities")), facts)),
+    )
+    monthly = with_city_names(facts, cities).withColumn("month", F.trunc("forecast_date", "month"))
+    candidates = (
+        lookup(facts, chosen_cities, ["city_id"], spread_by=["id"]),
+        lookup(monthly, chosen_months, ["month"], spread_by=["id"]),
+    )
 
     in_period = ~dated | F.col("forecast_date").between(F.col("start_date"), F.col("end_date"))
     at_level = _is_open("risk_levels") | F.array_contains("risk_levels", F.col("risk_level"))
     named, unnamed = (
-        matched.where(in_period & at_level).select("selection_id", *VIEW_COLUMNS)
-        for matched in (by_name, by_month)
+        rows.where(in_period & at_level).select("selection_id", *VIEW_COLUMNS)
+        for rows in candidates
     )
     return named.union(unnamed)
 
 
+def _by_city(selections: DataFrame, cities: DataFrame) -> DataFrame:
+    names = selections.withColumn("city_name", F.explode(F.array_distinct("cities"))).drop("cities")
+    return names.join(cities.select("city_id", "city_name"), "city_name")
+
+
+def _by_month(selections: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each selection once per month of its period that lies within the stored dates."""
+    stored = date_range(facts).select(F.struct("min_date", "max_date")).scalar()
+    first = F.trunc(F.greatest("start_date", "stored.min_date"), "month")
+    last = F.trunc(F.least("end_date", "stored.max_date"), "month")
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    bounded = selections.withColumn("stored", stored)
+    return bounded.withColumn("month", F.explode(months)).drop("cities", "stored")
+
+
 def _is_open(choices: str) -> Column:
     return F.coalesce(F.array_size(choices), F.lit(0)) == 0

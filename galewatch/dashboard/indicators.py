@@ -9,38 +9,34 @@ from galewatch.functions.labels import alert_line, with_unit
 from galewatch.functions.risk import is_at_risk
 
 
-def shown_forecast() -> Column:
-    """The parts of a forecast that an alert shows."""
-    return F.struct("city_name", "forecast_date", "risk_score", "risk_level")
-
-
-def riskiest(forecast: Column) -> Column:
+def riskiest() -> Column:
     """Aggregate: the scored forecast with the highest risk; the earliest, then first by name."""
-    score = forecast["risk_score"]
-    order = F.struct(-score, forecast["forecast_date"], forecast["city_name"])
+    score = F.col("risk_score")
+    forecast = F.struct("city_name", "forecast_date", score, "risk_level")
+    order = F.struct(-score, "forecast_date", "city_name")
     return F.min_by(forecast, F.when(score.isNotNull(), order))
 
 
 def key_figures(forecasts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """All figures in one pass over filtered forecasts, overall or `per` some columns.
 
-    There is no row where there are no forecasts. Summing up per city first makes the number of
-    cities a plain count.
+    There is no row where there are no forecasts. Picking the riskiest needs a sort, so a city's
+    days of equal risk, of which only the earliest can be picked, are merged by hashing first.
     """
-    per_city = forecasts.groupBy(*per, "city_name").agg(
-        F.max("temp_max").alias("max_temperature"),
-        F.max("precipitation_sum").alias("max_precipitation"),
+    alike = forecasts.groupBy(*per, "city_name", "risk_score", "risk_level").agg(
+        F.min("forecast_date").alias("forecast_date"),
+        F.max("temp_max").alias("temp_max"),
+        F.max("precipitation_sum").alias("precipitation_sum"),
         F.count_if(is_at_risk()).alias("at_risk_periods"),
-        riskiest(shown_forecast()).alias("riskiest"),
     )
-    figures = per_city.groupBy(*per).agg(
-        F.count("*").alias("n_cities"),
-        F.max("max_temperature").alias("max_temperature"),
-        F.max("max_precipitation").alias("max_precipitation"),
+    figures = alike.groupBy(*per).agg(
+        F.count_distinct("city_name").alias("n_cities"),
+        F.max("temp_max").alias("max_temperature"),
+        F.max("precipitation_sum").alias("max_precipitation"),
         F.sum("at_risk_periods").alias("at_risk_periods"),
-        riskiest(F.col("riskiest")).alias("riskiest"),
+        riskiest().alias("riskiest"),
     )
-    return figures.where("n_cities > 0")
+    return figures if per else figures.where("n_cities > 0")
 
 
 def as_displayed(figures: DataFrame, per: Sequence[str] = ()) -> DataFrame:

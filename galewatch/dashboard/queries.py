@@ -8,7 +8,6 @@ from galewatch.dashboard.filters import apply_selections
 from galewatch.dashboard.indicators import as_displayed, key_figures
 from galewatch.jobs.publish import refresh_dashboard
 from galewatch.plans.checkpoints import scratch_folder
-from galewatch.schemas import SELECTIONS
 from galewatch.sources.tables import Tables
 from galewatch.warehouse.store import Warehouse
 
@@ -30,7 +29,7 @@ def city_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest date that the period filter offers."""
     tables = Tables(spark, data_dir)
-    return view.date_range(view.serving_view(tables.cities, tables.facts))
+    return view.period_choices(tables.cities, tables.facts)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +40,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filtered_by(spark: SparkSession, data_dir: str, *criteria: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    ignored = [field for field in SELECTIONS if field.name not in (SELECTION, *criteria)]
-    selections = tables.selections.select(
-        SELECTION, *criteria, *(F.lit(None).cast(f.dataType).alias(f.name) for f in ignored)
-    )
+    selections = tables.selections.select(SELECTION, *criteria)
     return apply_selections(tables.cities, tables.facts, selections)
 
 

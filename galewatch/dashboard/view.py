@@ -27,6 +27,13 @@ def city_choices(cities: DataFrame, facts: DataFrame) -> DataFrame:
     return forecast.select("city_name").orderBy("city_name")
 
 
+def period_choices(cities: DataFrame, facts: DataFrame) -> DataFrame:
+    """The `date_range` of the facts that have a city. Only each city's two ends are joined."""
+    ends = F.array(F.min("forecast_date"), F.max("forecast_date")).alias("ends")
+    per_city = facts.groupBy("city_id").agg(ends).join(cities.select("city_id"), "city_id")
+    return date_range(per_city.select(F.explode("ends").alias("forecast_date")))
+
+
 def date_range(forecasts: DataFrame) -> DataFrame:
     """One row with the earliest and the latest date; nulls if there are no forecasts."""
     day = F.col("forecast_date")

@@ -1,52 +1,17 @@
-"""Fetching forecasts over HTTP from inside Spark tasks."""
+"""Fetching forecasts from a live service."""
 
-import sys
-import time
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.parse import urlencode
-from urllib.request import urlopen
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from galewatch.extraction.outcomes import (
-    MAX_ATTEMPTS,
-    RETRY_STATUSES,
-    TIMEOUT_SECONDS,
-    judge_replies,
-)
+from galewatch.extraction.client import RESULT, PacedClient, Reply, http_get
+from galewatch.extraction.outcomes import judge_replies
 from galewatch.plans.checkpoints import checkpoint
-from galewatch.schemas import DAILY_LISTS, INT, LONG, STRING, TIME, schema
-
-# Ships the task code with the task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from galewatch.schemas import schema
 
 PUBLIC_SERVICE_URL = "https://api.open-meteo.com/v1/forecast"
 SERVICE_URL_SETTING = "spark.galewatch.serviceUrl"
-REQUESTS_IN_FLIGHT = 32
-
-RESULT = schema(attempts=INT, elapsed_ms=LONG, status=INT, received_at=TIME, body=STRING)
-
-Reply = tuple[int | None, str | None]
-
-
-def http_get(url: str, timeout: float) -> Reply:
-    """The status and body of one GET; both None after a timeout or a lost connection."""
-    try:
-        with urlopen(url, timeout=timeout) as response:
-            return response.status, response.read().decode("utf-8", errors="replace")
-    except HTTPError as refusal:
-        with refusal:
-            return refusal.code, None
-    except (OSError, HTTPException):
-        return None, None
 
 
 @dataclass(frozen=True)
@@ -54,8 +19,7 @@ class LiveService:
     """Requests each city's daily measures, within the service's rate limit.
 
     The limit, not the cluster, bounds this work. So the list is dealt to a few `lanes`, one task
-    each, that share `cities_per_second`. A lane starts its cities at a steady pace and lets slow
-    ones retry in the background. Raise both numbers together for a service with a higher limit.
+    each, that share `cities_per_second`. Raise both together for a service with a higher limit.
     """
 
     url: str = PUBLIC_SERVICE_URL
@@ -66,48 +30,8 @@ class LiveService:
 
     def __call__(self, cities: DataFrame) -> DataFrame:
         """Fetch now. The replies are checkpointed, so no later action asks the service again."""
+        pause = self.lanes / self.cities_per_second
+        client = PacedClient(self.url, pause, self.backoff_seconds, self.get)
         lanes = cities.repartition(self.lanes, "src_pos")
-        replies = lanes.mapInArrow(self._fetch_lane, schema(cities.schema, RESULT))
+        replies = lanes.mapInArrow(client.fetch_batches, schema(cities.schema, RESULT))
         return judge_replies(checkpoint(replies))
-
-    def request_url(self, lat: float, lng: float) -> str:
-        """The address of one place's forecast, with days in that place's own time zone."""
-        daily = ",".join(DAILY_LISTS.values())
-        query = urlencode({"latitude": lat, "longitude": lng, "daily": daily, "timezone": "auto"})
-        return f"{self.url}{'&' if '?' in self.url else '?'}{query}"
-
-    def _fetch_lane(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
-            for batch in batches:
-                started = []
-                for place in batch.select(["lat", "lng"]).to_pylist():
-                    if len(started) >= REQUESTS_IN_FLIGHT:
-                        # Queued cities would all start at once when a stalled service recovers.
-                        started[-REQUESTS_IN_FLIGHT].result()
-                    time.sleep(self.lanes / self.cities_per_second)
-                    started.append(pool.submit(self._fetch_place, **place))
-                results = [request.result() for request in started]
-                added = pa.RecordBatch.from_pylist(results, to_arrow_schema(RESULT))
-                yield pa.record_batch(
-                    batch.columns + added.columns, batch.schema.names + added.schema.names
-                )
-
-    def _fetch_place(self, lat: float | None, lng: float | None) -> dict:
-        """Ask until the reply is final or the attempts run out. No coordinates, no request."""
-        attempts, waited, status, body = 0, 0.0, None, None
-        while None not in (lat, lng) and attempts < MAX_ATTEMPTS:
-            if attempts:
-                time.sleep(self.backoff_seconds * 2 ** (attempts - 1))
-            asked_at = time.monotonic()
-            status, body = self.get(self.request_url(lat, lng), TIMEOUT_SECONDS)
-            waited += time.monotonic() - asked_at
-            attempts += 1
-            if status is not None and status not in RETRY_STATUSES:
-                break
-        return {
-            "attempts": attempts,
-            "elapsed_ms": round(1000 * waited),
-            "status": status,
-            "received_at": datetime.now(UTC).replace(tzinfo=None),
-            "body": body,
-        }

@@ -23,6 +23,11 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.fetch_counts(_replayed(spark, data_dir, keep_bodies=False))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that are worth asking about again after the run."""
+    return outcomes.places_to_retry(_replayed(spark, data_dir, keep_bodies=False))
+
+
 def valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged replies that hold a usable forecast."""
     usable = outcomes.successes(outcomes.judge_replies(Tables(spark, data_dir).replies))

@@ -41,7 +41,7 @@ class RecordedService:
         )
 
     def _answers(self) -> DataFrame:
-        """How a request ends at each place. It is worked out once, however many cities are there."""
+        """How a request ends at each place, worked out once however many cities are there."""
         judged = judge_replies(self.replies.dropna(subset=PLACE))
         kept = ["status", "received_at", "outcome", "n_days", *(["body"] * self.keep_bodies)]
         distinct = judged.select("reply_id", *PLACE, "elapsed_ms", *kept).distinct()

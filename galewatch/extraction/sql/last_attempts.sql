@@ -3,8 +3,8 @@ WITH queued AS (
     SELECT *, row_number() OVER (PARTITION BY lat, lng ORDER BY reply_id) AS attempts
     FROM (SELECT DISTINCT * FROM {{judged_replies}})
 ), tried AS (
-    SELECT src_pos, city, lat, lng, admin_name, attempts::INT AS attempts, status, body, received_at,
-        n_days, coalesce(outcome, 'no_answer') AS outcome,
+    SELECT src_pos, city, lat, lng, admin_name, attempts::INT AS attempts, status, body,
+        received_at, n_days, coalesce(outcome, 'no_answer') AS outcome,
         sum(coalesce(elapsed_ms, 10000)) OVER (PARTITION BY src_pos ORDER BY attempts)::BIGINT
             AS elapsed_ms
     FROM (SELECT *, unnest([1, 2, 3, 4]) AS attempts FROM city_list)

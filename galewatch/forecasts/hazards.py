@@ -1,10 +1,19 @@
 """What the newest forecasts hold in store."""
 
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.forecasts.city_days import CITY_DAY, newest, with_city_day
-from galewatch.functions.risk import hazard_points
+from galewatch.functions.risk import (
+    STANDARD_CUT_OFFS,
+    hazard_points,
+    risk_level,
+    risk_score,
+    severity,
+)
 from galewatch.layers.scoring import categories
 from galewatch.schemas import SCORED_MEASURES
 
@@ -25,6 +34,34 @@ def points_by_hazard(silver: DataFrame) -> DataFrame:
     return totals.withColumn("main_hazard", F.element_at(F.lit(["none", *points]), largest))
 
 
+def level_shifts(silver: DataFrame, factors: Sequence[float] = (0.9, 1.1)) -> DataFrame:
+    """How many city-days would rise or fall a level if one cut-off were scaled by one factor.
+
+    Every variant is a pair of counters in the same aggregation, so the days are read only once.
+    """
+    variants = [
+        (name, round(value * factor, 6))
+        for name, value in asdict(STANDARD_CUT_OFFS).items()
+        for factor in factors
+    ]
+    scores = (risk_score(replace(STANDARD_CUT_OFFS, **{name: value})) for name, value in variants)
+    shift = severity(risk_level("new_score")) - severity(risk_level())
+    names, values = (F.lit(list(column)) for column in zip(*variants))
+    return (
+        newest(with_city_day(silver), CITY_DAY, *SCORED_MEASURES)
+        .withColumn("risk_score", risk_score())
+        .select("risk_score", F.posexplode(F.array(*scores)).alias("variant", "new_score"))
+        .groupBy("variant")
+        .agg(F.count_if(shift > 0).alias("n_raised"), F.count_if(shift < 0).alias("n_lowered"))
+        .select(
+            F.get(names, "variant").alias("cut_off"),
+            F.get(values, "variant").alias("moved_to"),
+            "n_raised",
+            "n_lowered",
+        )
+    )
+
+
 def count_by_categories(silver: DataFrame) -> DataFrame:
     """City-days and cities for every combination of categories, where `all` stands for any.
 

@@ -26,6 +26,11 @@ def category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return hazards.count_by_categories(Tables(spark, data_dir).silver)
 
 
+def cut_off_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the newest forecasts change level if any one cut-off moves by a tenth."""
+    return hazards.level_shifts(Tables(spark, data_dir).silver)
+
+
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far early forecasts lie from the final one, by days of lead."""
     return verification.errors_by_lead(Tables(spark, data_dir).silver)

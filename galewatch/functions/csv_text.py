@@ -29,6 +29,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def header(text: Column) -> Column:
+    """The fields of a file's first record, found without reading on."""
+    return fields(F.regexp_extract(text, _RECORD, 0))
+
+
 def fields(record: Column) -> Column:
     """The unquoted fields of one record."""
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -4,6 +4,8 @@ Spark's own casts are too forgiving for this: they read `12f` and `NaN` as numbe
 date. Each cast is therefore guarded by a pattern.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,10 +18,19 @@ def _cast_if(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
 
 
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither NaN nor infinite; null for null."""
+    return F.abs(number) < math.inf
+
+
 def decimal_number(text: Column) -> Column:
     """A finite number in decimal notation, as a double."""
-    number = _cast_if(text, _DECIMAL, "double")
-    return F.when(F.abs(number) < float("inf"), text.try_cast("double"))
+    return F.when(is_finite(_cast_if(text, _DECIMAL, "double")), text.try_cast("double"))
+
+
+def number_or_nan(text: Column) -> Column:
+    """The number that `text` spells, or NaN for junk, which can then be told from a null."""
+    return F.when(text.isNotNull(), F.coalesce(_cast_if(text, _DECIMAL, "double"), F.lit(math.nan)))
 
 
 def whole_number(text: Column, kind: str = "int") -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from galewatch.schemas import DAILY_LISTS
 
-DAILY_FIELDS = ("time", *DAILY_LISTS.values())
+VALUE_LISTS = tuple(DAILY_LISTS.values())
+DAILY_FIELDS = ("time", *VALUE_LISTS)
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,14 +30,16 @@ def is_json(text: Column) -> Column:
     return marked.otherwise(F.get(as_texts, 1).contains(_END_MARK)).eqNullSafe(True)
 
 
-def daily_block(response: Column, fields: Iterable[str] = DAILY_FIELDS) -> Column:
-    """The named lists of a response's `daily` object, or null if it is not valid JSON.
+def parse_response(response: Column, lists: Iterable[str], element: str) -> Column:
+    """A struct of `daily`, with `time` and the named `lists`, or null unless it is valid JSON.
 
-    Elements stay text, so that one junk value cannot void its list. A non-list reads as null.
+    A list that is absent, no list, or not all of the type `element` is null. In the last two cases
+    the struct's other field, `misfit`, is set. Any element fits the type string.
     """
-    lists = ", ".join(f"{field}: array<string>" for field in fields)
-    parsed = F.from_json(response, f"daily struct<{lists}>", STRICT_JSON)
-    return F.when(is_json(response), parsed["daily"])
+    fields = ", ".join(["time: array<string>", *(f"{name}: array<{element}>" for name in lists)])
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    parsed = F.from_json(response, f"daily struct<{fields}>, misfit string", options)
+    return F.when(is_json(response), parsed)
 
 
 def daily_keys(response: Column) -> Column:
@@ -52,7 +55,7 @@ def list_length(values: Column) -> Column:
 
 def day_count(response: Column) -> Column:
     """How many days a response covers."""
-    return list_length(daily_block(response, ["time"])["time"])
+    return list_length(parse_response(response, (), "string")["daily"]["time"])
 
 
 def nan_as_null(text: Column) -> Column:

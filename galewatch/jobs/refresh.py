@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from galewatch.dashboard.view import serving_view
 from galewatch.extraction.outcomes import Service
-from galewatch.jobs.stages import load_gold, run_bronze, run_silver, write_gold
+from galewatch.functions.times import utc_now
+from galewatch.jobs.stages import run_bronze, run_silver
+from galewatch.layers.scoring import to_gold
+from galewatch.plans.checkpoints import checkpoint
 from galewatch.schemas import DATE, STRING, schema
 from galewatch.sources import files
-from galewatch.sources.layer_files import write_parquet
+from galewatch.sources.layer_files import (
+    read_gold_csv,
+    read_silver_parquet,
+    write_csv,
+    write_parquet,
+)
+from galewatch.warehouse.load import load_runs
 from galewatch.warehouse.store import Warehouse
 
 LOADED_KEYS = schema(city_name=STRING, forecast_date=DATE)
@@ -38,15 +47,17 @@ def run_refresh(
         f"{run_folder}/{name}" for name in ("bronze", "silver", "gold", "loaded")
     )
     failures = f"{run_folder}/failed_cities"
+    warehouse = Warehouse(spark, warehouse_folder)
 
     def load() -> None:
-        merged = load_gold(spark, gold, warehouse_folder, loaded_at).forecasts
+        rows = checkpoint(read_gold_csv(spark, gold))
+        merged = load_runs(warehouse, rows, loaded_at or utc_now()).forecasts
         write_parquet(merged.selectExpr("city AS city_name", "forecast_date"), loaded)
 
     stages = {
         bronze: lambda: run_bronze(spark, city_list_path, bronze, failures, service, run_id),
         silver: lambda: run_silver(spark, bronze, silver),
-        gold: lambda: write_gold(spark, f"{silver}/parquet", gold, "parquet"),
+        gold: lambda: write_csv(to_gold(read_silver_parquet(spark, f"{silver}/parquet")), gold),
         loaded: load,
     }
     for output in dropwhile(lambda output: files.is_complete(spark, output), stages):
@@ -54,7 +65,6 @@ def run_refresh(
         stages[output]()
         files.mark_complete(spark, output)
 
-    warehouse = Warehouse(spark, warehouse_folder)
     keys = spark.read.schema(LOADED_KEYS).parquet(loaded).withColumn("refreshed", F.lit(True))
     view = serving_view(warehouse.cities.read(), warehouse.facts.read())
     return view.join(keys, LOADED_KEYS.names, "left").fillna({"refreshed": False})

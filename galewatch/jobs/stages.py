@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 
 from galewatch.extraction.outcomes import Service, failures, fetch_counts, to_bronze
 from galewatch.functions.risk import STANDARD_CUT_OFFS, CutOffs
@@ -76,28 +76,9 @@ def run_gold(
     loaded_at: datetime | None = None,
     cut_offs: CutOffs = STANDARD_CUT_OFFS,
 ) -> LoadedRuns:
-    """Score silver, overwrite the gold CSV and then load it, so gold keeps any run that is refused."""
-    gold = write_gold(spark, silver_path, gold_path, silver_format, cut_offs)
-    return load_runs(Warehouse(spark, warehouse_folder), gold, loaded_at or utc_now())
-
-
-def write_gold(
-    spark: SparkSession,
-    silver_path: str,
-    gold_path: str,
-    silver_format: str = "csv",
-    cut_offs: CutOffs = STANDARD_CUT_OFFS,
-) -> DataFrame:
-    """Score silver and overwrite the gold CSV; returns the same rows, cheap to read again."""
-    silver = checkpoint(with_lineage(SILVER_READERS[silver_format](spark, silver_path)))
-    gold = to_gold(silver, cut_offs)
+    """Score silver, overwrite the gold CSV and then load it, so that gold keeps refused runs."""
+    silver = with_lineage(SILVER_READERS[silver_format](spark, silver_path))
+    # The load reads its rows several times, which is cheap for Parquet but not for text.
+    gold = to_gold(checkpoint(silver) if silver_format == "csv" else silver, cut_offs)
     layer_files.write_csv(gold, gold_path)
-    return gold
-
-
-def load_gold(
-    spark: SparkSession, gold_path: str, warehouse_folder: str, loaded_at: datetime | None = None
-) -> LoadedRuns:
-    """Load a gold CSV folder into the warehouse."""
-    gold = checkpoint(with_lineage(layer_files.read_gold_csv(spark, gold_path)))
     return load_runs(Warehouse(spark, warehouse_folder), gold, loaded_at or utc_now())

@@ -1,13 +1,13 @@
 """From bronze responses to silver days. Every step is row by row; nothing is shuffled."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galewatch.functions.parsing import calendar_date, clock_time, decimal_number, whole_number
-from galewatch.functions.responses import DAILY_FIELDS, daily_block
+from galewatch.functions.parsing import calendar_date, clock_time, is_finite, number_or_nan
+from galewatch.functions.responses import VALUE_LISTS, parse_response
 from galewatch.operators.joins import lookup
 from galewatch.plans.checkpoints import checkpoint, measure
 from galewatch.plans.execution import evaluated_once
@@ -17,20 +17,47 @@ from galewatch.schemas import DAILY_LISTS, MEASURES
 FILL_VALUE = 0.0
 
 
-def extract_daily(bronze: DataFrame, fields: Iterable[str] = DAILY_FIELDS) -> DataFrame:
-    """Add `daily`, the response's parallel lists as text."""
-    return bronze.withColumn("daily", evaluated_once(daily_block(F.col("raw_response"), fields)))
+def extract_daily(bronze: DataFrame, lists: Sequence[str] = VALUE_LISTS) -> DataFrame:
+    """Add `daily`: the response's `time` list as text and its value `lists` as doubles.
+
+    A quoted number counts, and junk becomes NaN without harming the rest of its list. That takes
+    converting each element from text, so it is done only where reading numbers directly fails.
+    """
+    response = F.col("raw_response")
+    direct = parse_response(response, lists, "double")
+    as_text = F.when(F.col("direct.misfit").isNotNull(), parse_response(response, lists, "string"))
+
+    def numbers(name: str) -> Column:
+        converted = F.transform(f"as_text.daily.{name}", number_or_nan)
+        return F.coalesce(f"direct.daily.{name}", converted).alias(name)
+
+    daily = F.struct("direct.daily.time", *map(numbers, lists))
+    return (
+        bronze.withColumn("direct", evaluated_once(direct))
+        .withColumn("as_text", evaluated_once(as_text))
+        .select(*bronze.columns, evaluated_once(daily).alias("daily"))
+    )
 
 
-def flatten_days(bronze: DataFrame, columns: Iterable[str] = tuple(DAILY_LISTS)) -> DataFrame:
-    """One row per element of `daily.time`, with the value `columns` still as text.
+def flatten_days(bronze: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS)) -> DataFrame:
+    """One typed row per element of `daily.time`, with whatever cannot be read left null.
 
-    The dates alone decide how many rows there are: a shorter list leaves nulls and the surplus of
-    a longer one is ignored. Lists that feed none of the `columns` are skipped by the parser.
+    The dates alone decide how many rows there are: a shorter list leaves gaps and the surplus of a
+    longer one is ignored. Lists that feed none of the value `columns` are skipped by the parser.
+    The text of a malformed date or time is kept in `bad_date` or `bad_timestamp`.
     """
-    lists = {column: DAILY_LISTS[column] for column in columns}
-    days = extract_daily(bronze, ["time", *lists.values()]).select(
-        "*", F.posexplode("daily.time").alias("day_pos", "date")
+
+    def value(name: str) -> Column:
+        number = F.get(f"daily.{DAILY_LISTS[name]}", "day_pos")
+        if name in MEASURES:
+            return F.when(is_finite(number), number).alias(name)
+        return F.when(number % 1 == 0, number.try_cast("int")).alias(name)
+
+    days = (
+        extract_daily(bronze, [DAILY_LISTS[name] for name in columns])
+        .withColumn("moment", clock_time(F.col("extracted_at")))
+        .select("*", F.posexplode("daily.time").alias("day_pos", "day"))
+        .withColumn("date", calendar_date(F.col("day")))
     )
     return days.select(
         "record_id",
@@ -40,29 +67,10 @@ def flatten_days(bronze: DataFrame, columns: Iterable[str] = tuple(DAILY_LISTS))
         F.col("lat").alias("latitude"),
         F.col("lng").alias("longtitude"),
         "date",
-        *(F.get(f"daily.{source}", "day_pos").alias(name) for name, source in lists.items()),
-        "extracted_at",
-    )
-
-
-def parse_times(days: DataFrame) -> DataFrame:
-    """Type `date` and `extracted_at`. Unreadable text moves to `bad_date` and `bad_timestamp`."""
-    day, moment = calendar_date(F.col("date")), clock_time(F.col("extracted_at"))
-    return days.withColumns(
-        {
-            "date": day,
-            "extracted_at": moment,
-            "bad_date": F.when(day.isNull(), F.col("date")),
-            "bad_timestamp": F.when(moment.isNull(), F.col("extracted_at")),
-        }
-    )
-
-
-def coerce_numbers(days: DataFrame) -> DataFrame:
-    """Type the measures and the weather code; junk becomes null."""
-    converters = dict.fromkeys(MEASURES, decimal_number) | {"weather_code": whole_number}
-    return days.withColumns(
-        {name: converters[name](F.col(name)) for name in days.columns if name in converters}
+        *map(value, columns),
+        F.col("moment").alias("extracted_at"),
+        F.when(F.isnull("date"), F.col("day")).alias("bad_date"),
+        F.when(F.isnull("moment"), F.col("extracted_at")).alias("bad_timestamp"),
     )
 
 
@@ -73,7 +81,7 @@ def fill_gaps(days: DataFrame, value: float = FILL_VALUE) -> DataFrame:
 
 def clean_days(bronze: DataFrame, fill: float = FILL_VALUE) -> DataFrame:
     """Typed and filled days, each still marked with any `bad_date` or `bad_timestamp`."""
-    return fill_gaps(coerce_numbers(parse_times(flatten_days(bronze))), fill)
+    return fill_gaps(flatten_days(bronze), fill)
 
 
 @dataclass(frozen=True)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewatch.functions.responses import VALUE_LISTS, parse_response
 from galewatch.layers import cleaning, scoring
 from galewatch.schemas import MEASURES, SCORED_MEASURES
 from galewatch.sources.tables import Tables
@@ -10,25 +11,26 @@ from galewatch.sources.tables import Tables
 
 def daily_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze record's eight daily lists, as text."""
-    records = cleaning.extract_daily(Tables(spark, data_dir).bronze_to_parse)
+    daily = parse_response(F.col("raw_response"), VALUE_LISTS, "string")["daily"]
+    records = Tables(spark, data_dir).bronze_to_parse.withColumn("daily", daily)
     return records.select("record_id", "city", "lat", "lng", "extracted_at", "daily.*")
 
 
 def flattened_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per bronze record and day, with every value still as the service wrote it."""
+    """One row per bronze record and day, with all silver columns but nothing filled."""
     return cleaning.flatten_days(Tables(spark, data_dir).bronze_to_parse)
 
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze day's date and extraction time, or the text that could not be read as one."""
     days = cleaning.flatten_days(Tables(spark, data_dir).bronze_to_parse, columns=())
-    return cleaning.parse_times(days).drop("city", "latitude", "longtitude")
+    return days.drop("city", "latitude", "longtitude")
 
 
 def coerced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bronze day's six measures as numbers, with junk as null."""
     days = cleaning.flatten_days(Tables(spark, data_dir).bronze_to_parse, MEASURES)
-    return cleaning.coerce_numbers(days).select("record_id", "day_pos", *MEASURES)
+    return days.select("record_id", "day_pos", *MEASURES)
 
 
 def filled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def filled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_flatten_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bronze days with gaps left null and counted, to tell a gap from a real zero."""
-    days = cleaning.coerce_numbers(cleaning.parse_times(flattened_days(spark, data_dir)))
+    days = flattened_days(spark, data_dir)
     n_missing = sum(F.isnull(name).cast("int") for name in MEASURES).alias("n_missing")
     return days.select("record_id", "day_pos", "city", "date", *MEASURES, "weather_code", n_missing)
 

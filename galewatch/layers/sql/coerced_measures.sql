@@ -1 +1 @@
-SELECT record_id, day_pos, COLUMNS('^(temperature|precipitation|wind)_') FROM {{typed_days}}
+SELECT record_id, day_pos, COLUMNS('^(temperature|precipitation|wind)_') FROM {{flattened_days}}

@@ -1,12 +1,26 @@
--- One row per record and day, values still as text.
-SELECT record_id, day_pos::INT AS day_pos, run_id, city, lat AS latitude, lng AS longtitude,
-    daily.time[day_pos + 1] AS date,
-    daily.temperature_2m_max[day_pos + 1] AS temperature_max,
-    daily.temperature_2m_min[day_pos + 1] AS temperature_min,
-    daily.precipitation_sum[day_pos + 1] AS precipitation_sum,
-    daily.precipitation_probability_max[day_pos + 1] AS precipitation_probability_max,
-    daily.wind_speed_10m_max[day_pos + 1] AS wind_speed_max,
-    daily.wind_gusts_10m_max[day_pos + 1] AS wind_gusts_max,
-    daily.weather_code[day_pos + 1] AS weather_code,
-    extracted_at
-FROM (SELECT *, unnest(range(len(daily.time))) AS day_pos FROM {{parsed_records}})
+-- Flattened days with every value typed or null, and the text of unreadable dates and times.
+WITH numbers AS (
+    SELECT record_id, day_pos, run_id, city, latitude, longtitude,
+        date AS date_text, extracted_at AS time_text,
+        TRY_CAST(
+            regexp_extract(
+                COLUMNS('^(temperature|precipitation|wind|weather)_.*'),
+                '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'
+            ) AS DOUBLE
+        ) AS '\0'
+    FROM {{days_as_text}}
+), typed AS (
+    SELECT * REPLACE (
+            CASE WHEN weather_code = floor(weather_code) THEN TRY_CAST(weather_code AS INT) END
+            AS weather_code
+        ),
+        TRY_CAST(regexp_extract(date_text, '^\d{4}-\d\d-\d\d$') AS DATE) AS date,
+        TRY_CAST(regexp_extract(time_text, '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?$') AS TIMESTAMP)
+            AS extracted_at
+    FROM numbers
+)
+SELECT record_id, day_pos, run_id, city, latitude, longtitude, date,
+    COLUMNS('^(temperature|precipitation|wind|weather)_'), extracted_at,
+    CASE WHEN date IS NULL THEN date_text END AS bad_date,
+    CASE WHEN extracted_at IS NULL THEN time_text END AS bad_timestamp
+FROM typed

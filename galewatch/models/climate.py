@@ -28,7 +28,7 @@ def city_climates(cities: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def climate_types(climates: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
-    """Add a `cluster_id` from 0 to `count` - 1. Features are standardised so each weighs the same."""
+    """Add a `cluster_id` from 0 to `count` - 1. Features are standardised to weigh the same."""
     measured = measure(climates)
     if not measured.count:
         return measured.rows.withColumn("cluster_id", F.lit(0))

@@ -26,7 +26,8 @@ def temperature_correction(
 ) -> DataFrame:
     """Early maximum temperatures, corrected by what past revisions showed."""
     past, later = _split(Tables(spark, data_dir).silver, holdout_from)
-    return TemperatureCorrection.fit(temperature_examples(past)).predict(temperature_examples(later))
+    model = TemperatureCorrection.fit(temperature_examples(past))
+    return model.predict(temperature_examples(later))
 
 
 def risk_day_probability(
@@ -59,4 +60,5 @@ def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_level_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each risk level up to two weeks ahead, by country."""
     tables = Tables(spark, data_dir)
-    return outlook.project(outlook.transition_matrices(tables.cities, tables.facts, tables.city_list))
+    matrices = outlook.transition_matrices(tables.cities, tables.facts, tables.city_list)
+    return outlook.project(matrices)

@@ -59,7 +59,7 @@ class TemperatureCorrection:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_temperature`, from the row's own city, lead and raw temperature alone."""
-        lead = F.col("lead_days")
-        correction = F.element_at(F.lit(self.offsets), lead) + F.coalesce("drift", F.lit(0.0)) * lead
+        lead, drift = F.col("lead_days"), F.coalesce("drift", F.lit(0.0))
+        correction = F.element_at(F.lit(self.offsets), lead) + drift * lead
         predicted = (F.col("raw_temperature") + correction).alias("predicted_temperature")
         return examples.join(self.drifts, "city", "left").select(*examples.columns, predicted)

@@ -68,7 +68,7 @@ def _cells_in_reach(cells: Measured, reach: float, days_apart: int) -> DataFrame
     # A block has a fixed number of cells, so no key of this join can be hot.
     guest, host = F.col("guest"), F.col("host")
     return (
-        guests.join(hosts.hint("shuffle_hash"), ["day", "block"])
+        guests.join(hosts, ["day", "block"])
         .where((guest["day"] < host["day"]) | (guest["node"] < host["node"]))
         .where(geo.least_chord(guest["_box"], host["_box"]) <= reach)
         .select(

@@ -1,15 +1,15 @@
 """Joining rows with hot keys to a table that has few rows per key."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galewatch.plans.checkpoints import Measured, checkpoint, measure
+from galewatch.plans.checkpoints import Measured, measure
 from galewatch.plans.execution import piece_count
 
-BROADCAST_LIMIT_SETTING = "spark.galewatch.broadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def lookup(
@@ -22,41 +22,44 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` without sending all rows of one key to one task.
 
-    The table is measured first and broadcast if it is within `spark.galewatch.broadcastBytes`.
-    Otherwise the hot keys of `rows` are salted by the `spread_by` columns, which should tell the
-    rows of one key apart. `how` is inner, left, left_semi or left_anti.
+    Spark can only guess the size of a computed table, and does not split a skewed join with one.
+    So the table is measured, and broadcast if it is within the session's limit. Otherwise the hot
+    keys of `rows` are salted by the `spread_by` columns, which should tell the rows of one key
+    apart. `how` is inner, left, left_semi or left_anti.
     """
     side = table if isinstance(table, Measured) else measure(table)
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    if side.size_bytes <= int(limit):
+    if side.size_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(side.rows), list(on), how)
-    return _salted_join(rows, side.rows, on, how, spread_by)
+    hot_keys = measure(_hot_keys(rows, on))
+    if not hot_keys.count:
+        return rows.join(side.rows.hint("merge"), list(on), how)
 
+    def with_salt_count(keyed: DataFrame) -> DataFrame:
+        return keyed.join(F.broadcast(hot_keys.rows), F.xxhash64(*on) == F.col("_key"), "left")
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, on))
     salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(hot_keys, F.xxhash64(*on) == F.col("_key"), "left")
-
     salted = with_salt_count(rows).select(
         *rows.columns, (F.pmod(F.xxhash64(*spread_by), salts) + 1).alias("_salt")
     )
-    repeated = with_salt_count(table).select(
-        *table.columns, F.explode(F.sequence(F.lit(1), salts)).alias("_salt")
+    repeated = with_salt_count(side.rows).select(
+        *side.rows.columns, F.explode(F.sequence(F.lit(1), salts)).alias("_salt")
     )
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; 0 if it has broadcasts turned off."""
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return max(0, int(number)) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hash of each key that overfills one piece of the rows, with the pieces it needs.
+    """The hash of each key that overfills one piece of the rows, with the pieces that it needs.
 
     There are fewer such keys than pieces, whatever the data, so they are safe to broadcast.
     """
     weights = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
     share = F.col("count") / weights.select(F.sum("count")).scalar()
     salts = F.ceil(share * piece_count(rows.sparkSession))
-    return checkpoint(weights.select("_key", salts.alias("_salts")).where("_salts > 1"))
+    return weights.select("_key", salts.alias("_salts")).where("_salts > 1")

@@ -59,7 +59,7 @@ def walk_groups(
         }
     )
     before, after = F.coalesce("_before", F.lit(0)), F.coalesce("_after", F.lit(0))
-    seams = F.broadcast(_seams(sliced, keys, item))
+    seams = F.broadcast(_seams(sliced, keys, order, carry))
     return inside.join(seams, ["_group", "_slice"], "left").select(
         *rows.columns,
         (before + F.col("number")).alias("number"),
@@ -69,10 +69,14 @@ def walk_groups(
     )
 
 
-def _seams(sliced: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
-    """What lies beyond each slice, for the groups that cross its edges: at most two rows a slice."""
+def _seams(sliced: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str]) -> DataFrame:
+    """What lies beyond each slice, for the groups that cross its edges: at most two per slice."""
+    first, last = (
+        F.struct(*(pick(name, order).alias(name) for name in (order, *carry)))
+        for pick in (F.min_by, F.max_by)
+    )
     pieces = sliced.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"), F.min(item).alias("_first"), F.max(item).alias("_last")
+        F.count("*").alias("_rows"), first.alias("_first"), last.alias("_last")
     )
     group = Window.partitionBy(*keys)
     across = group.orderBy("_slice")

@@ -24,18 +24,19 @@ def runs_locally(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    A local session without that setting gets a temporary folder, removed when Python exits.
+    A local session without that setting gets a temporary folder; on a cluster it is an error.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark)
-        context.setCheckpointDir(folder)
+        configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        if not (configured or runs_locally(spark)):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or temporary_folder())
     return context.getCheckpointDir()
 
 
-def _local_folder(spark: SparkSession) -> str:
-    if not runs_locally(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+def temporary_folder() -> str:
+    """A new folder on this machine, removed when Python exits. Only for local sessions."""
     folder = tempfile.mkdtemp(prefix="galewatch-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -12,7 +12,7 @@ from galewatch.warehouse.star import with_city_names
 
 
 def missed_cities(city_list: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Each run with the listed cities that it lacks, and for how many runs they have been missing."""
+    """Each run with the listed cities that it lacks, and for how many runs in a row."""
     missed = absences(
         members=city_list.select("city").dropna(),
         occasions=bronze.select("run_id"),

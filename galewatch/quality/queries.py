@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galewatch.quality import coverage, identity, responses
+from galewatch.quality import city_list, coverage, identity, responses
 from galewatch.sources.tables import Tables
 
 
+def city_list_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list rows that would waste a request, overwrite another city or block the load."""
+    return city_list.list_issues(Tables(spark, data_dir).city_list)
+
+
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze records that yield no rows or make cleaning fail, with the reason."""
     return responses.rejects(Tables(spark, data_dir).bronze_to_parse)

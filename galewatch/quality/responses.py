@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galewatch.functions.parsing import calendar_date, clock_time, decimal_number
+from galewatch.functions.parsing import calendar_date, clock_time, is_finite
 from galewatch.functions.responses import DAILY_FIELDS, daily_keys, is_json, list_length
 from galewatch.functions.risk import risk_level, risk_score
-from galewatch.layers.cleaning import FILL_VALUE, coerce_numbers, extract_daily, flatten_days
+from galewatch.layers.cleaning import FILL_VALUE, extract_daily, flatten_days
 from galewatch.operators.joins import lookup
 from galewatch.plans.checkpoints import checkpoint
 from galewatch.plans.execution import evaluated_once
@@ -27,7 +27,7 @@ def rejects(bronze: DataFrame) -> DataFrame:
         .otherwise("invalid_json")
     )
     return (
-        extract_daily(bronze, ["time"])
+        extract_daily(bronze, lists=())
         .select("record_id", "run_id", "city", reason.alias("reason"), has_days.alias("fails_run"))
         .where("reason IS NOT NULL")
     )
@@ -49,7 +49,7 @@ def value_profile(bronze: DataFrame) -> DataFrame:
 
     used = F.slice("values", 1, F.col("n_days"))
     n_used, n_filled = list_length(used), list_length(F.array_compact(used))
-    n_numeric = list_length(F.filter(used, lambda value: decimal_number(value).isNotNull()))
+    n_numeric = list_length(F.filter(used, is_finite))
     counts = {
         "n_days": F.col("n_days"),
         "n_numeric": n_numeric,
@@ -88,8 +88,8 @@ def field_presence(bronze: DataFrame) -> DataFrame:
 
 
 def false_cold_days(bronze: DataFrame) -> DataFrame:
-    """The days without a maximum temperature, scored with and without the fill that reads as cold."""
-    days = coerce_numbers(flatten_days(bronze, SCORED_MEASURES))
+    """The days that lack a maximum, scored with and without the fill value that reads as cold."""
+    days = flatten_days(bronze, SCORED_MEASURES)
     scored = days.where("temperature_max IS NULL").select(
         "record_id",
         "day_pos",

@@ -1,6 +1,6 @@
 WITH defects AS (
     SELECT record_id, count(bad_date) AS bad_dates, count(bad_timestamp) AS bad_times
-    FROM {{typed_days}} GROUP BY record_id
+    FROM {{flattened_days}} GROUP BY record_id
 )
 SELECT record_id, run_id, city,
     CASE WHEN raw_response IS NULL THEN 'no_response'

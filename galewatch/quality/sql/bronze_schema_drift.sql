@@ -12,5 +12,6 @@ WITH blocks AS (
 SELECT run_id, field, list_contains(wanted, field) AS expected,
     count(*) FILTER (list_contains(keys, field)) AS n_present,
     count(*) FILTER (NOT list_contains(keys, field)) AS n_absent
-FROM blocks JOIN (SELECT DISTINCT run_id, unnest(keys || wanted) AS field FROM blocks) USING (run_id)
+FROM blocks
+JOIN (SELECT DISTINCT run_id, unnest(keys || wanted) AS field FROM blocks) USING (run_id)
 GROUP BY ALL

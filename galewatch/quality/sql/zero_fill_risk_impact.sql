@@ -4,5 +4,5 @@ SELECT *,
 FROM (
     SELECT record_id, day_pos, city, {{score_of_row}} AS unfilled_score,
         unfilled_score + 15 AS filled_score
-    FROM {{typed_days}} WHERE temperature_max IS NULL
+    FROM {{flattened_days}} WHERE temperature_max IS NULL
 )

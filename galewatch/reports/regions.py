@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galewatch.dashboard.indicators import riskiest, shown_forecast
+from galewatch.dashboard.indicators import riskiest
 from galewatch.functions.labels import alert_line
 from galewatch.functions.risk import RISK_LEVELS, is_at_risk
 
@@ -42,7 +42,7 @@ def alerts(
         .agg(
             F.count("*").alias("n_periods"),
             F.count_distinct("city_id").alias("n_cities"),
-            riskiest(shown_forecast()).alias("alert"),
+            riskiest().alias("alert"),
         )
         .withColumn("alert", alert_line(F.col("alert")))
     )
@@ -64,6 +64,7 @@ def weekly_rollup(cities: DataFrame, facts: DataFrame, city_list: DataFrame) ->
     )
     keys = ["week_start", *REGION]
     scope = F.when(F.grouping("country") == 1, "all").when(F.grouping("admin_name") == 1, "country")
+    mean_score = F.try_divide(F.sum("score_total").cast("double"), F.sum("n_scores"))
     rolled = (
         city_weeks.join(with_listing(cities, city_list), "city_id")
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
@@ -72,7 +73,7 @@ def weekly_rollup(cities: DataFrame, facts: DataFrame, city_list: DataFrame) ->
             F.count("*").alias("n_cities"),
             F.sum("n_periods").alias("n_periods"),
             F.sum("at_risk_periods").alias("at_risk_periods"),
-            F.try_divide(F.sum("score_total").cast("double"), F.sum("n_scores")).alias("mean_score"),
+            mean_score.alias("mean_score"),
             F.max("max_temp").alias("max_temp"),
             F.max("max_precipitation").alias("max_precipitation"),
         )
@@ -82,7 +83,7 @@ def weekly_rollup(cities: DataFrame, facts: DataFrame, city_list: DataFrame) ->
 
 
 def people_by_level(cities: DataFrame, facts: DataFrame, city_list: DataFrame) -> DataFrame:
-    """The cities and people under each level on each date, and their share of that date's people."""
+    """The cities and people under each level on each date, with their share of its people."""
     level = F.coalesce("risk_level", F.lit(UNKNOWN)).alias("risk_level")
     everyone = F.sum("people").over(Window.partitionBy("forecast_date"))
     return (

@@ -1,4 +1,5 @@
-SELECT week_start, ['region', 'country', NULL, 'all'][grouping(f.country, f.admin_name) + 1] AS scope,
+SELECT week_start,
+    ['region', 'country', NULL, 'all'][grouping(f.country, f.admin_name) + 1] AS scope,
     coalesce(f.country, 'all') AS country, coalesce(f.admin_name, 'all') AS admin_name,
     count(DISTINCT city_name) AS n_cities, count(*) AS n_periods,
     count(*) FILTER (risk_level IS DISTINCT FROM 'faible') AS at_risk_periods,

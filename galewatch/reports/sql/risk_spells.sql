@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *,
-        forecast_date - row_number() OVER (PARTITION BY city_id ORDER BY forecast_date)::INT AS spell
+        forecast_date - row_number() OVER (PARTITION BY city_id ORDER BY forecast_date)::INT
+            AS spell
     FROM {{star_join}} WHERE risk_level IS DISTINCT FROM 'faible'
 )
 SELECT city_name, min(forecast_date) AS start_date, max(forecast_date) AS end_date,

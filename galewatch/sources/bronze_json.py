@@ -1,11 +1,13 @@
 """Bronze files: one JSON record per line, and the older form of one JSON array per run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from galewatch.functions.parsing import decimal_number
 from galewatch.functions.responses import STRICT_JSON, is_json, nan_as_null
-from galewatch.plans.execution import evaluated_once, fill_cores
+from galewatch.plans.checkpoints import checkpoint
+from galewatch.plans.execution import fill_cores
 from galewatch.schemas import BRONZE
 from galewatch.sources.files import require
 from galewatch.sources.uploads import Imported, one_row_per_record
@@ -43,7 +45,15 @@ def write_bronze(records: DataFrame, path: str) -> None:
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The records of a bronze folder, each response as JSON text."""
     require(spark, path, "bronze records")
-    return fill_cores(spark.read.schema(BRONZE).json(path), "record_id")
+    return fill_cores(load_bronze(spark.read, path), "record_id")
+
+
+def load_bronze(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Read bronze lines as a batch or a stream. Records that name no run belong to run 0.
+
+    A line that is not a record fails the job, as skipping it would lose forecasts unnoticed.
+    """
+    return reader.schema(BRONZE).json(path, mode="FAILFAST").fillna({"run_id": 0})
 
 
 def import_bronze_arrays(files: DataFrame) -> Imported:
@@ -54,10 +64,9 @@ def import_bronze_arrays(files: DataFrame) -> Imported:
     """
     text = F.col("text")
     is_array = text.rlike(r"\A\s*+\[") & is_json(text)
-    parsed = files.withColumn("text", evaluated_once(nan_as_null(F.col("content").cast("string"))))
-    parsed = parsed.withColumn(
-        "records", evaluated_once(F.when(is_array, F.from_json(text, _ARRAY_OF_RECORDS, STRICT_JSON)))
-    )
+    repaired = files.withColumn("text", nan_as_null(F.col("content").cast("string")))
+    records = F.when(is_array, F.from_json(text, _ARRAY_OF_RECORDS, STRICT_JSON))
+    parsed = checkpoint(repaired.select("file_id", "file_name", records.alias("records")))
     accepted = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
 
     record = F.col("record")

@@ -76,7 +76,7 @@ def read_city_list(spark: SparkSession, path: str) -> DataFrame:
     `src_pos` is the row's place in the list, by file name and then by line, unless every file
     brings its own. A missing path raises FileNotFoundError and a missing column ValueError.
     """
-    files = read_whole_files(spark, path, "city list")
+    files = read_whole_files(spark, path, "city list").withColumn("file_id", F.col("file_name"))
     verdict = (
         _inspected(files)
         .agg(

@@ -1,12 +1,10 @@
 """Tables in a relational database, reached over JDBC."""
 
-import tempfile
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from galewatch.plans.checkpoints import measure, runs_locally
+from galewatch.plans.checkpoints import measure, runs_locally, temporary_folder
 
 SETTINGS_PREFIX = "spark.galewatch.jdbc."
 WRITE_ATTEMPTS = 3
@@ -42,13 +40,13 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database. It opens no port, so only this process can see it."""
+        """A new, temporary Derby database. It opens no port, so only this process can see it."""
         if not runs_locally(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach")
-        name = f"galewatch-{uuid.uuid4().hex}"
-        log_file = f"{tempfile.gettempdir()}/{name}.log"
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log_file)
-        return cls(f"jdbc:derby:memory:{name};create=true")
+        # Derby would otherwise leave a log file in the working folder.
+        no_log = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", no_log)
+        return cls(f"jdbc:derby:{temporary_folder()}/database;create=true")
 
     def write(self, rows: DataFrame, table: str, key: str) -> int:
         """Create `table` if it is absent and replace its rows; returns how many it now has.

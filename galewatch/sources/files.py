@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from its root."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _locate(spark, path)
@@ -46,11 +52,13 @@ def reveal(spark: SparkSession, hidden: str, path: str) -> None:
 
 
 def read_whole_files(spark: SparkSession, path: str, what: str) -> DataFrame:
-    """One row per non-empty file: `file_id` from 1 in name order, `file_name`, binary `content`."""
+    """One row per non-empty file, with its full `file_name` and its binary `content`."""
     require(spark, path, what)
     files = spark.read.format("binaryFile").load(path)
-    files = files.select(F.col("path").alias("file_name"), "content")
+    return files.select(F.col("path").alias("file_name"), "content")
+
+
+def with_file_ids(files: DataFrame) -> DataFrame:
+    """Add a `file_id` from 1 in name order. Only the names are sorted, not the contents."""
     ids = number_rows(files.select("file_name"), ["file_name"], "file_id")
-    return lookup(files, ids, ["file_name"], spread_by=["file_name"]).select(
-        "file_id", "file_name", "content"
-    )
+    return lookup(files, ids, ["file_name"], spread_by=["file_name"])

@@ -8,10 +8,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from galewatch import schemas
+from galewatch.schemas import REPLIES, SILVER_RUNS
 from galewatch.sources import files
+from galewatch.sources.bronze_json import load_bronze
 from galewatch.sources.layer_files import write_parquet
 
 
@@ -29,20 +30,19 @@ def deliver(
 
 def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
     """Deliveries of bronze JSON as a stream."""
-    return _follow(spark, landing, "json", schemas.BRONZE)
+    return load_bronze(_follower(spark, landing), landing)
 
 
 def stream_silver(spark: SparkSession, landing: str) -> DataFrame:
     """Deliveries of silver Parquet, with `seq` and `run_id`, as a stream."""
-    return _follow(spark, landing, "parquet", schemas.SILVER_RUNS)
+    return _follower(spark, landing).schema(SILVER_RUNS).parquet(landing)
 
 
 def stream_replies(spark: SparkSession, landing: str) -> DataFrame:
     """Deliveries of logged service replies, in Parquet, as a stream."""
-    return _follow(spark, landing, "parquet", schemas.REPLIES)
+    return _follower(spark, landing).schema(REPLIES).parquet(landing)
 
 
-def _follow(spark: SparkSession, landing: str, file_format: str, schema: StructType) -> DataFrame:
+def _follower(spark: SparkSession, landing: str) -> DataStreamReader:
     files.require(spark, landing, "landing folder")
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("recursiveFileLookup", True).load(landing)
+    return spark.readStream.option("recursiveFileLookup", True)

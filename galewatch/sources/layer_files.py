@@ -16,7 +16,7 @@ _CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of CSV files, keeping the outer spaces and microseconds Spark would cut."""
+    """Overwrite a CSV folder, keeping the outer spaces and microseconds that Spark would cut."""
     rows.write.mode("overwrite").options(
         **_CSV_DIALECT,
         ignoreLeadingWhiteSpace=False,

@@ -86,6 +86,18 @@ class StoredTable:
             writer = rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
             writer.option("partitionOverwriteMode", "dynamic").mode(mode).parquet(self.path)
 
+    def register(self, name: str) -> None:
+        """Declare the folder as the external catalog table `name`, with its current partitions."""
+        layout = f"PARTITIONED BY ({self.date_column})" if self.date_column else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()})"
+            f" USING parquet {layout} LOCATION :path",
+            {"name": name, "path": files.absolute(self.spark, self.path)},
+        )
+        if self.date_column:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def _publish(self) -> None:
         self.write(self.spark.read.schema(self.schema).parquet(self._staging), "overwrite")
         files.mark_complete(self.spark, self._staging, _PUBLISHED)

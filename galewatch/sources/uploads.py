@@ -18,13 +18,12 @@ class Imported:
 
 
 def split_csv(files: DataFrame, text: Column) -> DataFrame:
-    """Add each file's `header` fields, empty for an empty file, and its data `records`."""
-    split = files.withColumn("records", evaluated_once(csv_text.records(text)))
-    return split.withColumns(
-        {
-            "header": F.coalesce(csv_text.fields(F.get("records", 0)), F.array()),
-            "records": F.slice("records", 2, F.size("records")),
-        }
+    """Add each file's `header` fields and its data `records`, which cost nothing unless used."""
+    return (
+        files.withColumn("text", evaluated_once(text))
+        .withColumn("header", evaluated_once(csv_text.header(F.col("text"))))
+        .withColumn("records", csv_text.records(F.col("text")))
+        .withColumn("records", F.slice("records", 2, F.size("records")))
     )
 
 

@@ -26,7 +26,7 @@ def run_scores(silver: DataFrame) -> DataFrame:
 
 
 def escalations(scores: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The run `scores` whose level is above that of the run before, which may be an `earlier` one."""
+    """The run `scores` whose level is above that of the run before, new or `earlier`."""
     runs = Window.partitionBy(*CITY_DAY).orderBy("is_new", "run_id")
     return (
         scores.withColumn("is_new", F.lit(True))
@@ -58,7 +58,10 @@ def raise_alerts(silver: DataFrame, folder: str, interval: str | None = None) ->
         last_scores.replace(
             scores.unionByName(earlier)
             .groupBy(*CITY_DAY)
-            .agg(F.max("run_id").alias("run_id"), F.max_by("risk_score", "run_id").alias("risk_score"))
+            .agg(
+                F.max("run_id").alias("run_id"),
+                F.max_by("risk_score", "run_id").alias("risk_score"),
+            )
         )
 
     return start(silver.writeStream.foreachBatch(alert), folder, interval)

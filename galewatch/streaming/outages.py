@@ -59,7 +59,8 @@ def track_failures(replies: DataFrame, folder: str, interval: str | None = None)
 def read_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Each longest run of failures of one kind with at most a minute between them, so far."""
     daily = _joined_up(_failure_minutes(spark, folder).read(), ["kind", "day"]).drop("day")
-    reach_start, reach_end = F.col("first_at") - _longest_pause(), F.col("last_at") + _longest_pause()
+    reach_start = F.col("first_at") - _longest_pause()
+    reach_end = F.col("last_at") + _longest_pause()
     near_midnight = reach_start.cast("date") != reach_end.cast("date")
     return daily.where(~near_midnight).union(_joined_up(daily.where(near_midnight), ["kind"]))
 

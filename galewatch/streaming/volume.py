@@ -23,13 +23,14 @@ def _city_hours(spark: SparkSession, folder: str) -> StoredTable:
 def count_extractions(
     silver: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep row and defect counts per hour and city: a stream cannot count distinct cities itself."""
+    """Keep row and defect counts per hour and city, as a stream cannot count distinct cities."""
     table = _city_hours(silver.sparkSession, folder)
     table.create()
     extracted_at = F.col("extracted_at")
     incomplete = F.expr("city IS NULL OR date IS NULL OR weather_code IS NULL")
     totals = (
-        silver.withColumns({"day": extracted_at.cast("date"), "hour_start": hour_start(extracted_at)})
+        silver.withColumn("day", extracted_at.cast("date"))
+        .withColumn("hour_start", hour_start(extracted_at))
         .groupBy(*CITY_HOUR)
         .agg(
             F.count("*").alias("n_rows"),

@@ -52,7 +52,8 @@ def audit(cities: DataFrame, facts: DataFrame) -> DataFrame:
         "orphan_fact": _total("n_facts", has_id & ~listed),
         **{rule: _total(rule) for rule in value_rules},
     }
-    tallies = {"n_cities": F.count_if(listed), "n_facts": _total("n_facts")} | city_rules | fact_rules
+    sizes = {"n_cities": F.count_if(listed), "n_facts": _total("n_facts")}
+    tallies = sizes | city_rules | fact_rules
     totals = (
         per_city.join(cities.withColumn("listed", F.lit(True)), "city_id", "full")
         .groupBy("city_name")

@@ -71,5 +71,4 @@ def merge_cities(cities: DataFrame, gold: DataFrame) -> DataFrame:
         F.when(~known, "inserted").when(arrived, "updated").otherwise("kept").alias("action"),
     )
     last_id = cities.select(F.coalesce(F.max("city_id"), F.lit(0))).scalar()
-    inserted = assign_ids(merged.where(~known), ["city_name"], "city_id", last_id)
-    return merged.where(known).unionByName(inserted)
+    return assign_ids(merged, ["city_name"], "city_id", last_id)

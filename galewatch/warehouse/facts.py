@@ -82,8 +82,10 @@ def revise_facts(
     ).select(*FACTS.names)
 
 
-def new_facts(stored: DataFrame, incoming: DataFrame, loaded_at: datetime, last_id: int) -> DataFrame:
+def new_facts(
+    stored: DataFrame, incoming: DataFrame, loaded_at: datetime, last_id: int
+) -> DataFrame:
     """Facts for the `incoming` forecasts that are not `stored` yet, with ids above `last_id`."""
     unseen = incoming.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti")
-    numbered = assign_ids(unseen, FACT_KEY, "id", last_id)
+    numbered = assign_ids(unseen.withColumn("id", F.lit(None)), FACT_KEY, "id", last_id)
     return numbered.withColumn("updated_at", time_literal(loaded_at)).select(*FACTS.names)

@@ -16,7 +16,7 @@ def _stored_city_days(cities: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def change_feed(silver: DataFrame, cities: DataFrame, facts: DataFrame) -> DataFrame:
-    """Whether each waiting city-day would insert or update a fact, with its risk before and after."""
+    """Whether each waiting city-day would insert or update a fact, with risk before and after."""
     waiting = (
         with_city_day(silver)
         .groupBy(*CITY_DAY)

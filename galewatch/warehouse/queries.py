@@ -1,4 +1,4 @@
-"""Checks and previews of a data folder's warehouse and waiting rows. None of them writes a table."""
+"""Checks and previews of a data folder's warehouse and waiting rows. They write no table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

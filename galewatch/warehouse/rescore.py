@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from galewatch.functions.risk import CutOffs, risk_level, risk_score
 from galewatch.functions.times import time_literal
 from galewatch.plans.checkpoints import checkpoint
+from galewatch.plans.execution import evaluated_once
 from galewatch.schemas import FACTS
 from galewatch.sources.stored_table import StoredTable, distinct_dates
 
@@ -48,7 +49,7 @@ def rescore(facts: StoredTable, cut_offs: CutOffs, rescored_at: datetime) -> Dat
 def _with_new_risk(facts: DataFrame, cut_offs: CutOffs) -> DataFrame:
     score = risk_score(cut_offs, temperature="temp_max").cast(FACTS["risk_score"].dataType)
     return (
-        facts.withColumn("new_score", score)
+        facts.withColumn("new_score", evaluated_once(score))
         .withColumn("new_level", risk_level("new_score"))
         .withColumn("changed", ~F.expr("risk_score <=> new_score AND risk_level <=> new_level"))
     )

@@ -3,7 +3,8 @@ before AS {{star_join}},
 effects AS (
     SELECT run_id, city_name,
         city_name IN (SELECT city_name FROM dim_cities)
-            OR city_name IN (SELECT city_name FROM accepted e WHERE e.run_id < a.run_id) AS had_city,
+            OR city_name IN (SELECT city_name FROM accepted e WHERE e.run_id < a.run_id)
+            AS had_city,
         EXISTS (FROM before b WHERE b.city_name = a.city_name AND b.forecast_date = a.forecast_date)
             OR run_id > min(run_id) OVER (PARTITION BY city_name, forecast_date) AS had_fact
     FROM accepted a

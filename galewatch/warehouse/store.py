@@ -56,6 +56,12 @@ class Warehouse:
         """Record that the ids of `facts` are taken. Call this before they are stored."""
         self._issued_ids.write(facts.agg(F.max("id").cast("long").alias("id")), "append")
 
+    def register(self, database: str) -> None:
+        """Declare both tables in a catalog database for other tools; repeat it to add new dates."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        for table in (self.cities, self.facts):
+            table.register(f"{database}.{table.name}")
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which `dim_cities` and `fact_weather_forecasts` are these tables."""
         for table in (self.cities, self.facts):

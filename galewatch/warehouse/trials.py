@@ -102,7 +102,7 @@ def warehouse_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the ledger after a load is abandoned in its middle run and started again."""
+    """A recovery drill: the ledger after a load is abandoned in its middle run and restarted."""
     tables = Tables(spark, data_dir)
     gold, run_id = to_gold(tables.silver), F.col("run_id")
     middle = gold.agg(F.percentile_approx(run_id, 0.5)).first()[0]
@@ -117,7 +117,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored dimension after every storable waiting city is merged in, and what became of each."""
+    """The dimension after every storable waiting city is merged in, and what became of each."""
     tables = Tables(spark, data_dir)
     dimension = Warehouse(spark, scratch_folder(spark, "warehouse")).cities
     dimension.write(tables.cities, "errorifexists")
@@ -136,12 +136,14 @@ def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore(facts, cut_offs, TRIAL_TIME)
 
 
-def warehouse_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_database_export(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """All facts, named where they have a city, as the database returns them after an export.
 
-    The database is the one in the session's settings; see `Database.from_settings`.
+    Unless it is given, the database is the session's; see `Database.from_settings`.
     """
-    database = Database.from_settings(spark)
+    database = database or Database.from_settings(spark)
     export.export_warehouse(Warehouse(spark, data_dir), database)
     dimension, facts = export.read_exported(spark, database)
     return facts.join(dimension, "city_id", "left").select(*NAMED_FACT_COLUMNS)

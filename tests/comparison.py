@@ -1,12 +1,31 @@
 """Comparing a Spark result with what DuckDB computes from the same tables."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
 
+def run_selected(request, queries: dict, spark, data_dir: str) -> dict[str, Future]:
+    """Run the queries that the module's selected tests have as their `name`, several at a time.
+
+    On small tables a query mostly waits for planning, so this is much faster than one by one.
+    """
+    names = {
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.module is request.module and "name" in test.fixturenames
+    }
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names, reverse=True)}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -48,9 +48,6 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def no_broadcasts(spark):
     """Makes every join take the way that it would with tables too large to broadcast."""
-    settings = (BROADCAST_LIMIT_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for setting in settings:
-        spark.conf.set(setting, "-1")
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
     yield
-    for setting in settings:
-        spark.conf.unset(setting)
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)

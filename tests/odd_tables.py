@@ -184,8 +184,8 @@ def _fetches(rng: random.Random):
         names = [name for name in places if rng.random() < 0.8] + ["Hub"] * 8
         for name in rng.sample(names, len(names)):
             lat, lng = places[name] if rng.random() < 0.8 else rng.choice(list(places.values()))
-            offset = timedelta(hours=rng.choice([5, 12, 12, 23]), microseconds=rng.choice([0, 0, 1]))
-            yield run_id, name, lat, lng, datetime(2024, 6, day_of_june) + offset
+            hour, microsecond = rng.choice([5, 12, 12, 23]), rng.choice([0, 0, 1])
+            yield run_id, name, lat, lng, datetime(2024, 6, day_of_june, hour, 0, 0, microsecond)
 
 
 def _bronze(rng: random.Random) -> list[dict]:

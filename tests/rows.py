@@ -1,4 +1,4 @@
-"""Builders of small inputs. Each fills in harmless values for the columns that a test leaves out."""
+"""Builders of small inputs. Columns that a test leaves out get harmless values."""
 
 import json
 from datetime import date, datetime, timedelta

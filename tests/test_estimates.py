@@ -119,7 +119,8 @@ def test_predictions_do_not_depend_on_what_was_fetched_later(spark, odd_dir, tmp
     ]
     earlier_dir = odd_tables.write(tmp_path, {"silver_forecasts": known})
     earlier, later = (
-        {row[:3]: row[-1] for row in query(spark, folder).collect()} for folder in (earlier_dir, odd_dir)
+        {row[:3]: row[-1] for row in query(spark, folder).collect()}
+        for folder in (earlier_dir, odd_dir)
     )
     assert 0 < len(earlier) < len(later)
     assert earlier == pytest.approx({key: later[key] for key in earlier})
@@ -134,7 +135,8 @@ def test_codes_are_predicted_for_missing_and_held_out_rows(spark, data_dir):
     """)
     assert_same_rows(found.drop_columns("predicted_code"), expected)
     trained = connection.sql("SELECT weather_code FROM silver_forecasts WHERE date < '2024-06-13'")
-    assert set(found["predicted_code"].to_pylist()) <= {code for (code,) in trained.fetchall()} - {None}
+    seen = {code for (code,) in trained.fetchall()} - {None}
+    assert set(found["predicted_code"].to_pylist()) <= seen
 
 
 def test_most_held_out_codes_are_predicted_right(spark, sample_dir):

@@ -8,7 +8,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from galewatch.extraction import live, outcomes
+from galewatch.extraction import client, outcomes
 from galewatch.extraction.live import LiveService
 from galewatch.extraction.replay import RecordedService
 from tests import rows
@@ -85,7 +85,8 @@ def test_live_requests_follow_the_retry_policy_and_are_made_once(spark, tmp_path
 
     requests = requests_in(tmp_path / "log")
     assert len(requests) == 19
-    assert {(r["timezone"], r["longitude"], r["timeout"]) for r in requests} == {("auto", "-7.5", 10)}
+    fixed_parts = {(r["timezone"], r["longitude"], r["timeout"]) for r in requests}
+    assert fixed_parts == {("auto", "-7.5", 10)}
     assert len(requests[0]["daily"].split(",")) == 7
     times = [r["at"] for r in requests if r["latitude"] == "2.0"]
     assert all(times[n + 1] - times[n] >= 0.05 * 2**n for n in range(3))
@@ -118,5 +119,5 @@ def test_http_failures_become_replies(monkeypatch, event, reply):
             raise event
         return event
 
-    monkeypatch.setattr(live, "urlopen", urlopen)
-    assert live.http_get("https://forecasts.invalid", 10) == reply
+    monkeypatch.setattr(client, "urlopen", urlopen)
+    assert client.http_get("https://forecasts.invalid", 10) == reply

@@ -12,7 +12,12 @@ from galewatch.schemas import SILVER
 from galewatch.sources import bronze_json, city_lists, layer_files, queries
 from tests import rows
 
-CITY_CSV = "city,lat,lng,admin_name\nAlpha,33.5,-7.5,North\nBravo,31.25,-8.0,\nÉcho,27.125,x,South\n"
+CITY_CSV = """\
+city,lat,lng,admin_name
+Alpha,33.5,-7.5,North
+Bravo,31.25,-8.0,
+Écho,27.125,x,South
+"""
 CITY_ROWS = [
     (1, "Alpha", 33.5, -7.5, "North"),
     (2, "Bravo", 31.25, -8.0, None),
@@ -25,7 +30,7 @@ AWKWARD_NAMES = [' Pont, "le Vieux" ', "a\nb", "a\r\nb", "a\rb", "#1", "back\\",
 
 @pytest.mark.parametrize(
     "content",
-    [*(CITY_CSV.encode(code) for code in ("utf-8", "utf-8-sig", "latin-1")), REORDERED_CSV.encode()],
+    [*map(CITY_CSV.encode, ("utf-8", "utf-8-sig", "latin-1")), REORDERED_CSV.encode()],
 )
 def test_a_city_list_reads_the_same_in_any_encoding_and_order(spark, tmp_path, content):
     (tmp_path / "cities.csv").write_bytes(content)
@@ -63,7 +68,8 @@ def test_missing_input_fails(spark, tmp_path, read):
 
 def test_each_upload_is_checked_by_itself(spark):
     mixed = "city,lat,lng\nÉ,1,2\n".encode() + "É,3,4\n".encode("latin-1")
-    files = rows.files(spark, mixed, b"", b'\nlng, lat\n"1\n2",3\n\n', b"\xef\xbb\xbfcity,lat,lng\xff")
+    marked_but_invalid = b"\xef\xbb\xbfcity,lat,lng\xff"
+    files = rows.files(spark, mixed, b"", b'\nlng, lat\n"1\n2",3\n\n', marked_but_invalid)
     assert rows.values(city_lists.check_city_files(files)) == [
         (1, "latin-1", "", True, 2),
         (2, "utf-8", "city,lat,lng", False, 0),
@@ -84,7 +90,8 @@ def test_silver_survives_csv(spark, tmp_path):
 
 
 def test_plain_silver_csv_with_decimal_codes_and_whole_seconds(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f"{SILVER_HEADER}\nA,1,2,2024-07-01,1,2,3,4,5,6,3.0,2024-07-01 06:00:00\n")
+    line = "A,1,2,2024-07-01,1,2,3,4,5,6,3.0,2024-07-01 06:00:00"
+    (tmp_path / "a.csv").write_text(f"{SILVER_HEADER}\n{line}\n")
     found = rows.values(layer_files.read_silver_csv(spark, str(tmp_path)))
     assert found == [("A", 1, 2, rows.day(1), 1, 2, 3, 4, 5, 6, 3, rows.MORNING)]
 
@@ -116,6 +123,12 @@ def test_bronze_lines_nest_the_response_and_keep_nulls_and_accents(spark, tmp_pa
     assert json.loads(second)["raw_response"] == '{"cut'
 
 
+def test_an_array_file_is_not_mistaken_for_empty_bronze_lines(spark, tmp_path):
+    (tmp_path / "run.json").write_text(json.dumps([{"city": "A"}], indent=4))
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        bronze_json.read_bronze(spark, str(tmp_path)).collect()
+
+
 def test_only_complete_arrays_of_objects_are_imported(spark):
     good = '[{"city": NaN, "lat": 1, "admin_name": "NaN", "raw_response": {"a": [NaN]}},\n'
     good += '{"raw_response": null, "lng": "east"}, {"raw_response": "text"}]'
@@ -191,5 +204,6 @@ def test_sample_bronze_files_equal_a_python_reading(spark, sample_dir):
     found = queries.bronze_array_import(spark, sample_dir).orderBy("file_id", "record_no").collect()
     parsed = [r.asDict() | {"raw_response": or_null(json.loads, r.raw_response)} for r in found]
     assert parsed == expected
-    in_place = rows.values(queries.bronze_array_records(spark, sample_dir), "run_id", "record_id", "raw_response")
+    records = queries.bronze_array_records(spark, sample_dir)
+    in_place = rows.values(records, "run_id", "record_id", "raw_response")
     assert in_place == [(r.file_id, r.record_no, r.raw_response) for r in found]

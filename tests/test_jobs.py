@@ -38,8 +38,9 @@ def replies(spark):
 
 def test_the_bronze_job_lands_successes_and_reports_failures(spark, tmp_path, city_list, replies):
     bronze, failed = str(tmp_path / "bronze"), str(tmp_path / "failed")
+    service = RecordedService(replies)
     for run_id in (1, 2):
-        counts = stages.run_bronze(spark, city_list, bronze, failed, RecordedService(replies), run_id)
+        counts = stages.run_bronze(spark, city_list, bronze, failed, service, run_id)
     assert (counts.attempted, counts.succeeded, counts.failed, counts.silver_rows) == (3, 2, 1, 3)
     landed = rows.values(read_bronze(spark, bronze))
     assert landed[0] == (1, 2, "Écho", 33.5, -7.5, None, STORMY, "2024-07-01T06:00:00")
@@ -83,13 +84,14 @@ def test_a_refresh_goes_on_after_a_crash_without_fetching_again(
     def run(service):
         run_folder = str(tmp_path / "run")
         view = refresh.run_refresh(spark, city_list, run_folder, warehouse.folder, service, 1, NOON)
-        return rows.values(view, "city_name", "forecast_date", "temp_max", "risk_score", "refreshed")
+        shown = ["city_name", "forecast_date", "temp_max", "risk_score", "refreshed"]
+        return rows.values(view, *shown)
 
     def crash(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "write_gold", crash)
+        patch.setattr(refresh, "write_csv", crash)
         run(RecordedService(replies))
 
     expected = [
@@ -101,13 +103,14 @@ def test_a_refresh_goes_on_after_a_crash_without_fetching_again(
     assert run(service=crash) == expected
 
 
-def test_the_command_line_from_a_city_list_to_the_alert(spark, tmp_path, city_list, replies, capsys):
+def test_the_command_line_from_city_list_to_alert(spark, tmp_path, city_list, replies, capsys):
     log, run, warehouse = (str(tmp_path / name) for name in ("replies", "run", "warehouse"))
     layer_files.write_parquet(replies, log)
     assert cli.main(["refresh", city_list, run, warehouse, "--replies", log]) == 0
 
     cli.main(["indicators", warehouse, "--city", "Écho", "--start", "2024-07-01"])
-    assert "Ville : Écho | Date : 2024-07-01 | Score : 70.0 | Niveau : eleve" in capsys.readouterr().out
+    alert = "Ville : Écho | Date : 2024-07-01 | Score : 70.0 | Niveau : eleve"
+    assert alert in capsys.readouterr().out
     cli.main(["rescore", warehouse, "--severe-gust", "90"])
     cli.main(["query", warehouse, "mean_risk_by_city", "--output", str(tmp_path / "means")])
     assert rows.values(spark.read.parquet(str(tmp_path / "means"))) == [("Écho", 35)]
@@ -118,7 +121,7 @@ def test_the_command_line_from_a_city_list_to_the_alert(spark, tmp_path, city_li
 def test_the_command_line_takes_over_a_single_file_run(spark, tmp_path):
     record = {"city": "A", "raw_response": json.loads(STORMY), "extracted_at": NOON.isoformat()}
     (tmp_path / "run.json").write_text(json.dumps([record], indent=4))
-    old, bronze, refused, silver = (str(tmp_path / n) for n in ("run.json", "bronze", "no", "silver"))
-    cli.main(["import-bronze", old, bronze, refused])
+    bronze, refused, silver = (str(tmp_path / name) for name in ("bronze", "refused", "silver"))
+    cli.main(["import-bronze", str(tmp_path / "run.json"), bronze, refused])
     cli.main(["silver", bronze, silver])
     assert rows.values(spark.read.parquet(f"{silver}/parquet"), "precipitation_sum") == [0, 30]

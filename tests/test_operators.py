@@ -75,14 +75,15 @@ def test_groups_are_walked_across_partitions(spark, many_partitions):
 
 
 def test_ids_are_new_unique_and_independent_of_partitioning(spark):
-    keys = spark.range(5000)
+    keys = spark.range(5000).withColumn("new", F.when(F.col("id") <= 40, F.col("id")))
     first, second = (
         rows.values(assign_ids(keys.repartition(n), ["id"], "new", after=40), "new", by="id")
         for n in (2, 7)
     )
     assert first == second
     assert len(set(first)) == 5000
-    assert 40 < min(first) and max(first) < 40 + 2 * 5000
+    assert first[:41] == list(range(41))
+    assert 40 < min(first[41:]) and max(first) < 40 + 2 * 5000
 
 
 def test_absences_count_occasions_and_ignore_strangers(spark):
@@ -127,14 +128,15 @@ def distance_km(a, b):
 def scattered_places(seed):
     """Loose and very tight crowds, a stack on one spot, longitude 180 and the North Pole."""
     rng = random.Random(seed)
-    crowds = [(45, 7, 1.2), (45, 7, 0.001), (45.2, 7.1, 0.02), (45.3, 7, 0), (-16, 180, 0.8), (89.7, 0, 0.3)]
+    crowds = [(45, 7, 1.2), (45, 7, 0.001), (45.2, 7.1, 0.02), (45.3, 7, 0)]
+    crowds += [(-16, 180, 0.8), (89.7, 0, 0.3)]
     places = [
         {
             "day": date(2024, 6, 1) + timedelta(days=rng.choice([0, 0, 1, 3])),
-            "lat": lat + rng.uniform(-spread, spread),
-            "lng": (lng + rng.uniform(-spread, spread) * (600 if lat > 89 else 1) + 180) % 360 - 180,
+            "lat": lat + rng.uniform(-span, span),
+            "lng": (lng + rng.uniform(-span, span) * (600 if lat > 89 else 1) + 180) % 360 - 180,
         }
-        for lat, lng, spread in crowds
+        for lat, lng, span in crowds
         for _ in range(90)
     ]
     return [place | {"id": n} for n, place in enumerate(rng.sample(places, len(places)))]

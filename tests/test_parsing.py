@@ -32,13 +32,15 @@ def test_decimal_numbers(spark):
 
 
 def test_whole_numbers(spark):
-    check(spark, parsing.whole_number, {"3": 3, "3.0": 3, "-1e2": -100}, ["3.5", "3f", "2147483648"])
+    junk = ["3.5", "3f", "2147483648"]
+    check(spark, parsing.whole_number, {"3": 3, "3.0": 3, "-1e2": -100}, junk)
     beyond_doubles = {"9007199254740993": 9007199254740993, "12.00": 12}
     check(spark, lambda text: parsing.whole_number(text, "long"), beyond_doubles, ["1e30"])
 
 
 def test_dates(spark):
-    junk = ["2023-02-29", "2024-13-01", "2024-6-3", "2024", "2024-06-03T00:00", "0000-01-01", "soon"]
+    junk = ["2023-02-29", "2024-13-01", "2024-6-3", "2024", "2024-06-03T00:00", "soon"]
+    junk += ["0000-01-01"]
     check(spark, parsing.calendar_date, {"2024-02-29": date(2024, 2, 29)}, junk)
 
 
@@ -47,7 +49,8 @@ def test_times_keep_microseconds_and_ignore_daylight_saving(spark):
         "2024-03-31T02:30:00": datetime(2024, 3, 31, 2, 30),
         "2024-06-03T05:00:00.1234567": datetime(2024, 6, 3, 5, 0, 0, 123456),
     }
-    junk = ["2024-06-03 05:00:00", "2024-06-03T24:00:00", "2024-06-03T05:00:60", "2024-06-03T05:00:00Z"]
+    junk = ["2024-06-03 05:00:00", "2024-06-03T24:00:00", "2024-06-03T05:00:60"]
+    junk += ["2024-06-03T05:00:00Z"]
     check(spark, parsing.clock_time, times, junk)
 
 

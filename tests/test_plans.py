@@ -1,13 +1,19 @@
 """Properties of the physical plans that small inputs would never reveal by being slow."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from galewatch.catalog import catalog
 from galewatch.dashboard.filters import Selection
 from galewatch.dashboard.view import serving_view
+from galewatch.extraction.client import PacedClient
+from galewatch.operators import components
+from galewatch.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
 from galewatch.plans.checkpoints import CHECKPOINT_SETTING, measure, scratch_folder, shared_folder
 from galewatch.sources.tables import Tables
 from galewatch.warehouse.trials import trial_warehouse
@@ -38,10 +44,13 @@ def test_no_nested_loops_and_no_row_by_row_python(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["daily_flatten_unfilled", "zero_fill_risk_impact", "bronze_quality_profile", "bronze_rejects"]
+    "name",
+    ["daily_flatten_unfilled", "zero_fill_risk_impact", "bronze_quality_profile", "bronze_rejects"],
 )
-def test_each_response_is_parsed_once(plan, name):
-    assert plan(name).count("from_json(StructField(daily") == 1
+def test_a_response_is_parsed_once_and_again_only_if_it_misfits(plan, name):
+    parses = [line for line in plan(name).splitlines() if "from_json(StructField(daily" in line]
+    assert [line.count("from_json(StructField(daily") for line in parses] == [1, 1]
+    assert re.search(r"CASE WHEN isnotnull\(direct#\d+.misfit\)", parses[0])
 
 
 def test_scoring_reads_only_its_measures_and_shuffles_nothing(plan):
@@ -82,6 +91,21 @@ def test_sizes_are_measured_in_bytes_not_rows(spark):
     assert long.size_bytes - short.size_bytes == 2 * 1999
 
 
+@pytest.mark.parametrize(
+    ("setting", "limit"), [("10MB", 10 * 2**20), ("2g", 2**31), ("512b", 512), ("7", 7), ("-1", 0)]
+)
+def test_the_broadcast_limit_is_the_sessions(spark, setting, limit):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, setting)
+    assert broadcast_limit(session) == limit
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    tasks = [components._collapse_chunks, PacedClient("", 0, 0).fetch_batches]
+    load = "import pickle, sys; sys.modules['galewatch'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in scratch_folder(spark, "trial")
 

@@ -4,7 +4,7 @@ import pytest
 
 from galewatch.catalog import catalog
 from galewatch.statements import statement, statement_names
-from tests.comparison import assert_same_rows, connect
+from tests.comparison import assert_same_rows, connect, run_selected
 
 STATED = sorted(statement_names() & set(catalog()))
 
@@ -33,30 +33,30 @@ JOINING_HOT_KEYS = [
 ]
 
 
-def check(spark, name, data_dir):
-    result = catalog()[name](spark, data_dir).toArrow()
+def check(result, name, data_dir):
     assert_same_rows(result, connect(data_dir).sql(statement(name)), name in SORTED_RESULTS)
-    return result
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir).num_rows
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables(spark, odd_dir, name):
-    assert check(spark, name, odd_dir).num_rows
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    return run_selected(request, catalog(), spark, data_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_query_matches_its_statement(results, data_dir, empty_dir, name):
+    result = results[name].result()
+    check(result, name, data_dir)
+    assert result.num_rows or data_dir == empty_dir
 
 
-@pytest.mark.parametrize("name", JOINING_HOT_KEYS)
-def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, no_broadcasts, name):
-    check(spark, name, odd_dir)
+@pytest.mark.parametrize("joining", JOINING_HOT_KEYS)
+def test_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, no_broadcasts, joining):
+    check(catalog()[joining](spark, odd_dir).toArrow(), joining, odd_dir)
 
 
 def test_the_comparison_notices_one_changed_value(spark, odd_dir):

@@ -30,7 +30,8 @@ FORECASTS = [
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
     facts = rows.facts(spark, *(dict(zip(COLUMNS, forecast)) for forecast in FORECASTS))
-    return Warehouse(spark, str(tmp_path_factory.mktemp("small"))).seed(rows.cities(spark, *NAMES), facts)
+    folder = str(tmp_path_factory.mktemp("small"))
+    return Warehouse(spark, folder).seed(rows.cities(spark, *NAMES), facts)
 
 
 def test_every_answer_is_published_whole_and_in_order(warehouse, tmp_path):
@@ -79,7 +80,8 @@ def test_saved_selections_keep_the_same_rows_as_single_ones(spark, odd_dir):
         for selection_id, *choices in rows.values(tables.selections, by="selection_id")
         for row in rows.values(Selection(*choices).apply(view))
     ]
-    assert rows.values(apply_selections(tables.cities, tables.facts, tables.selections)) == one_by_one
+    together = apply_selections(tables.cities, tables.facts, tables.selections)
+    assert rows.values(together) == one_by_one
 
 
 def test_selections_without_forecasts_are_reported(spark, odd_dir, tmp_path):

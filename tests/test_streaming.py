@@ -1,4 +1,4 @@
-"""Each stream is stopped between deliveries, and made to repeat a batch as it would after a crash."""
+"""Each stream is stopped between deliveries, and repeats a batch as it would after a crash."""
 
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -21,7 +21,7 @@ MODERATE, HIGH = {"precipitation_sum": 25.0}, {"precipitation_sum": 25.0, "wind_
 
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
-    """Runs a job after each delivery. The last batch first dies with its work done but unrecorded."""
+    """Runs a job after each delivery. The last batch first dies just before its commit."""
     landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
     foreach_batch = DataStreamWriter.foreachBatch
 
@@ -75,8 +75,8 @@ def test_the_warehouse_follows_deliveries_and_skips_refused_runs(spark, tmp_path
             run(5, 15, time=["soon"]),
         ),
     )
-    stored = rows.values(warehouse.named_facts(), "city_name", "temp_max", "precipitation_probability_max")
-    assert stored == [("Alpha", 13, 1), ("Bravo", 22, 2)]
+    shown = ["city_name", "temp_max", "precipitation_probability_max"]
+    assert rows.values(warehouse.named_facts(), *shown) == [("Alpha", 13, 1), ("Bravo", 22, 2)]
     assert rows.values(refused_rows(warehouse).read(), "run_id", "record_id") == [(4, 4)]
     assert rows.values(spark.read.json(f"{folder}/failed_runs"), "run_id") == [5]
 
@@ -90,7 +90,8 @@ def test_days_are_appended_once_to_gold_or_to_the_rejects(spark, feed):
         rows.bronze(spark, {"record_id": 2, "raw_response": half_dated}),
     )
     gold = bronze.read_appended_gold(spark, folder)
-    assert rows.values(gold, "record_id", "day_pos", "risk_level") == [(1, 0, "faible"), (2, 1, "faible")]
+    scored = rows.values(gold, "record_id", "day_pos", "risk_level")
+    assert scored == [(1, 0, "faible"), (2, 1, "faible")]
     rejects = spark.read.parquet(str(Path(folder, "rejects")))
     assert rows.values(rejects, "day_pos", "bad_date") == [(0, None), (2, "2024-07-32")]
 
@@ -160,10 +161,11 @@ def test_a_late_reply_joins_two_bursts_across_midnight(spark, feed):
     def reply(seconds, status=503):
         return {"reply_id": int(seconds), "received_at": at(seconds), "status": status}
 
+    in_time = [reply(0), reply(120, 500), reply(180.5), reply(30, 200), reply(31, 429)]
     folder = feed(
         stream_replies,
         outages.track_failures,
-        rows.replies(spark, reply(0), reply(120, 500), reply(180.5), reply(30, 200), reply(31, 429)),
+        rows.replies(spark, *in_time),
         rows.replies(spark, reply(60), reply(60), reply(0)),
     )
     assert rows.values(outages.read_bursts(spark, folder)) == [

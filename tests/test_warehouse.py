@@ -75,8 +75,8 @@ def test_a_second_load_revises_without_touching_ids_probabilities_or_other_dates
 
     load.load_runs(warehouse, second, EVENING)
     named = warehouse.named_facts()
-    shown = ["city_name", "forecast_date", "temp_max", "precipitation_probability_max", "updated_at"]
-    assert rows.values(named, *shown) == [
+    shown = ["city_name", "forecast_date", "temp_max", "precipitation_probability_max"]
+    assert rows.values(named, *shown, "updated_at") == [
         ("Alpha", rows.day(1), 20, 10, NOON),
         ("Alpha", rows.day(2), 25, 20, EVENING),
         ("Bravo", rows.day(2), 12, 55, EVENING),
@@ -126,7 +126,7 @@ def test_quarantine_keeps_each_bad_row_once_and_unchanged(spark, warehouse):
 
 
 @pytest.mark.parametrize("table", ["dim_cities", "fact_weather_forecasts"])
-def test_a_crash_while_a_table_is_half_overwritten_loses_nothing(spark, warehouse, monkeypatch, table):
+def test_a_crash_halfway_through_an_overwrite_loses_nothing(spark, warehouse, monkeypatch, table):
     load.load_runs(warehouse, gold(spark, {"city": "Alpha"}, {"city": "Bravo"}), NOON)
     ids = rows.values(warehouse.named_facts(), "city_name", "city_id", "id")
     write = StoredTable.write
@@ -182,11 +182,19 @@ def test_rescoring_changes_only_risk_and_time_and_only_once(spark, warehouse):
     changes = rescore(warehouse.facts, CutOffs(moderate_rain=5), NOON)
 
     assert rows.values(changes) == [(1, 1, rows.day(1), 15, "faible", 35, "modere")]
-    before = rows.values(stored)
-    assert rows.values(warehouse.facts.read()) == [(*before[0][:-3], 35, "modere", NOON), *before[1:]]
+    first, *others = rows.values(stored)
+    assert rows.values(warehouse.facts.read()) == [(*first[:-3], 35, "modere", NOON), *others]
     assert rescore(warehouse.facts, CutOffs(moderate_rain=5), EVENING).isEmpty()
 
 
+def test_registered_tables_show_new_dates_once_registered_again(spark, warehouse):
+    for number in (1, 2):
+        load.load_runs(warehouse, gold(spark, {"date": rows.day(number)}), NOON)
+        warehouse.register("weather")
+    joined = "FROM weather.fact_weather_forecasts JOIN weather.dim_cities USING (city_id)"
+    assert rows.values(spark.sql(f"SELECT forecast_date {joined}")) == [rows.day(1), rows.day(2)]
+
+
 def test_the_audit_counts_duplicate_names_and_keys(spark):
     cities = rows.cities(spark, "Alpha", "Alpha", "x" * 101)
     facts = rows.facts(spark, {}, {}, {}, {"city_id": None}, {"city_id": None}, {"city_id": 9})
@@ -253,7 +261,8 @@ def test_a_trial_load_matches_sql_and_keeps_old_ids(spark, data_dir):
 
 
 def test_a_bootstrap_matches_sql(spark, data_dir):
-    check_except_ids(trials.warehouse_bootstrap(spark, data_dir), data_dir, "bootstrapped_cities", "city_id")
+    cities = trials.warehouse_bootstrap(spark, data_dir)
+    check_except_ids(cities, data_dir, "bootstrapped_cities", "city_id")
 
 
 def test_merged_cities_match_sql_and_keep_old_ids(spark, data_dir):
