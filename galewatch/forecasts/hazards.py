@@ -1,7 +1,7 @@
 """What the newest forecasts hold in store."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from galewatch.forecasts.city_days import CITY_DAY, newest, with_city_day
 from galewatch.functions.risk import (
     STANDARD_CUT_OFFS,
+    CutOffs,
     hazard_points,
     risk_level,
     risk_score,
@@ -37,28 +38,26 @@ def points_by_hazard(silver: DataFrame) -> DataFrame:
 def level_shifts(silver: DataFrame, factors: Sequence[float] = (0.9, 1.1)) -> DataFrame:
     """How many city-days would rise or fall a level if one cut-off were scaled by one factor.
 
-    Every variant is a pair of counters in the same aggregation, so the days are read only once.
+    Each day is tried against the few variants where it lies, and only their counters are shuffled.
     """
-    variants = [
-        (name, round(value * factor, 6))
-        for name, value in asdict(STANDARD_CUT_OFFS).items()
+    standard = asdict(STANDARD_CUT_OFFS)
+    variants = (
+        F.struct(F.lit(name).alias("cut_off"), F.lit(round(value * factor, 6)).alias("moved_to"))
+        for name, value in standard.items()
         for factor in factors
-    ]
-    scores = (risk_score(replace(STANDARD_CUT_OFFS, **{name: value})) for name, value in variants)
+    )
+    moved = {
+        name: F.when(F.col("cut_off") == name, F.col("moved_to")).otherwise(value)
+        for name, value in standard.items()
+    }
     shift = severity(risk_level("new_score")) - severity(risk_level())
-    names, values = (F.lit(list(column)) for column in zip(*variants))
     return (
         newest(with_city_day(silver), CITY_DAY, *SCORED_MEASURES)
         .withColumn("risk_score", risk_score())
-        .select("risk_score", F.posexplode(F.array(*scores)).alias("variant", "new_score"))
-        .groupBy("variant")
+        .select("*", F.inline(F.array(*variants)))
+        .withColumn("new_score", risk_score(CutOffs(**moved)))
+        .groupBy("cut_off", "moved_to")
         .agg(F.count_if(shift > 0).alias("n_raised"), F.count_if(shift < 0).alias("n_lowered"))
-        .select(
-            F.get(names, "variant").alias("cut_off"),
-            F.get(values, "variant").alias("moved_to"),
-            "n_raised",
-            "n_lowered",
-        )
     )
 
 

@@ -1,11 +1,14 @@
 """Climate types: k-means over the cities' long-run means."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.plans.checkpoints import measure
+from galewatch.plans.execution import concurrently
 from galewatch.warehouse.star import with_city_names
 
 CLIMATE_FEATURES = {
@@ -27,8 +30,12 @@ def city_climates(cities: DataFrame, facts: DataFrame) -> DataFrame:
     return with_city_names(means.dropna(), cities).select("city_name", *CLIMATE_FEATURES)
 
 
-def climate_types(climates: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
-    """Add a `cluster_id` from 0 to `count` - 1. Features are standardised to weigh the same."""
+def climate_types(climates: DataFrame, count: int = 5, starts: int = 3) -> DataFrame:
+    """Add a `cluster_id` from 0 to `count` - 1.
+
+    Features are standardised to weigh the same. One start can merge two real types and split a
+    third, so the tightest result of several `starts` is kept.
+    """
     measured = measure(climates)
     if not measured.count:
         return measured.rows.withColumn("cluster_id", F.lit(0))
@@ -40,6 +47,12 @@ def climate_types(climates: DataFrame, count: int = 5, seed: int = 1) -> DataFra
         for name, (mean, deviation) in zip(CLIMATE_FEATURES, moments)
     )
     points = measured.rows.withColumn("features", array_to_vector(F.array(*standardised)))
-    # The default block solver fails when there are fewer distinct cities than types.
-    k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")
-    return k_means.setPredictionCol("cluster_id").fit(points).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        # The default block solver fails when there are fewer distinct cities than types.
+        k_means = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, solver="row")
+        return k_means.setPredictionCol("cluster_id").fit(points)
+
+    fitted = concurrently(climates.sparkSession, *(partial(fit, seed) for seed in range(starts)))
+    tightest = min(fitted, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
