@@ -28,7 +28,7 @@ def bronze_lines(records: DataFrame) -> DataFrame:
     envelope = F.struct(*(name for name in BRONZE.names if name != "raw_response"))
     keep_nulls = {"ignoreNullFields": "false"}
     nested = F.concat(
-        F.rtrim(F.to_json(envelope, keep_nulls), F.lit("}")),
+        F.regexp_replace(F.to_json(envelope, keep_nulls), r"\}\z", ""),
         F.lit(',"raw_response":'),
         F.replace(F.replace(response, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")),
         F.lit("}"),

@@ -54,7 +54,7 @@ def latest_places(gold: DataFrame) -> DataFrame:
     )
 
 
-def merge_cities(cities: DataFrame, gold: DataFrame) -> DataFrame:
+def merge_cities(cities: DataFrame, gold: DataFrame, ids_above: int = 0) -> DataFrame:
     """The dimension after `gold`, with each city's `old_city_id` and the `action` taken.
 
     New names get new ids. Known ones keep their id and take the incoming coordinates, even nulls.
@@ -70,5 +70,5 @@ def merge_cities(cities: DataFrame, gold: DataFrame) -> DataFrame:
         ),
         F.when(~known, "inserted").when(arrived, "updated").otherwise("kept").alias("action"),
     )
-    last_id = cities.select(F.coalesce(F.max("city_id"), F.lit(0))).scalar()
+    last_id = cities.select(F.greatest(F.max("city_id"), F.lit(ids_above))).scalar()
     return assign_ids(merged, ["city_name"], "city_id", last_id)

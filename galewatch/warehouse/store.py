@@ -11,6 +11,8 @@ from galewatch.warehouse.star import with_city_names
 CITIES_TABLE = "dim_cities"
 FACTS_TABLE = "fact_weather_forecasts"
 
+USED_IDS = schema(id=LONG, city_id=LONG)
+
 
 class Warehouse:
     """A folder with the city dimension and the forecast fact, the latter partitioned by date.
@@ -23,11 +25,11 @@ class Warehouse:
         self.folder = folder
         self.cities = StoredTable(spark, folder, CITIES_TABLE, CITIES)
         self.facts = StoredTable(spark, folder, FACTS_TABLE, FACTS, "forecast_date")
-        self._issued_ids = StoredTable(spark, folder, "issued_fact_ids", schema(id=LONG))
+        self._used_ids = StoredTable(spark, folder, "used_ids", USED_IDS)
 
     def create(self) -> "Warehouse":
         """Create the tables that are absent, and finish any write that was cut short."""
-        concurrently(self.spark, self.cities.create, self.facts.create, self._issued_ids.create)
+        concurrently(self.spark, self.cities.create, self.facts.create, self._used_ids.create)
         return self
 
     def seed(self, cities: DataFrame, facts: DataFrame) -> "Warehouse":
@@ -36,7 +38,7 @@ class Warehouse:
             self.spark,
             lambda: self.cities.write(cities.to(CITIES), "errorifexists"),
             lambda: self.facts.write(facts.to(FACTS), "errorifexists"),
-            lambda: self.reserve_fact_ids(facts),
+            lambda: self.reserve_ids(facts),
         )
         return self
 
@@ -44,17 +46,22 @@ class Warehouse:
         """The stored facts that have a city, with its name."""
         return with_city_names(self.facts.read(), self.cities.read())
 
-    def last_fact_id(self) -> int:
-        """The highest fact id ever given. It is on record so that loads need not scan history."""
-        for table in (self._issued_ids, self.facts):
-            highest = table.read().agg(F.max("id")).first()[0]
-            if highest is not None:
-                return highest
-        return 0
-
-    def reserve_fact_ids(self, facts: DataFrame) -> None:
-        """Record that the ids of `facts` are taken. Call this before they are stored."""
-        self._issued_ids.write(facts.agg(F.max("id").cast("long").alias("id")), "append")
+    def highest_in_facts(self, column: str) -> int:
+        """The highest `id` or `city_id` that any fact has had, or 0.
+
+        It is on record so that a load need not scan all history. Facts without a record, which
+        were not stored through this class, are scanned once.
+        """
+        recorded = self._used_ids.read().agg(F.max(column)).first()[0]
+        if recorded is not None:
+            return recorded
+        self.reserve_ids(self.facts.read())
+        return self.highest_in_facts(column)
+
+    def reserve_ids(self, facts: DataFrame) -> None:
+        """Record that the ids in `facts` are taken. Call this before they are stored."""
+        highest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in USED_IDS.names)
+        self._used_ids.write(facts.agg(*highest).to(USED_IDS), "append")
 
     def register(self, database: str) -> None:
         """Declare both tables in a catalog database for other tools; repeat it to add new dates."""

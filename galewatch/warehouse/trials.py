@@ -149,7 +149,8 @@ def warehouse_database_export(
     return facts.join(dimension, "city_id", "left").select(*NAMED_FACT_COLUMNS)
 
 
-def table_sizes_after_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's row count in the database after an export."""
-    sizes = export.export_warehouse(Warehouse(spark, data_dir), Database.from_settings(spark))
-    return spark.createDataFrame(list(sizes.items()), "table_name string, n_rows long")
+def exported_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension as the session's database returns it after an export of both tables."""
+    database = Database.from_settings(spark)
+    export.export_warehouse(Warehouse(spark, data_dir), database)
+    return export.read_exported(spark, database)[0]

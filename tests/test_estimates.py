@@ -151,6 +151,13 @@ def test_repair_fills_only_the_missing_codes(spark):
     assert rows.values(model.repair(broken), "weather_code", by="seq") == [65, 3]
 
 
+def test_every_city_with_four_means_gets_a_climate_type(spark, data_dir):
+    found = models.climate_clusters(spark, data_dir).toArrow()
+    expected = connect(data_dir).sql(statement("city_climates"))
+    assert_same_rows(found.drop_columns("cluster_id"), expected)
+    assert set(found["cluster_id"].to_pylist()) <= set(range(5))
+
+
 def test_climate_types_are_tight_and_each_city_is_in_its_nearest(spark, sample_dir):
     found = models.climate_clusters(spark, sample_dir).toPandas()
     features = found[list(climate.CLIMATE_FEATURES)]

@@ -3,14 +3,16 @@
 import io
 import json
 import time
+from functools import partial
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from galewatch.extraction import client, outcomes
-from galewatch.extraction.live import LiveService
+from galewatch.extraction import client, outcomes, queries
+from galewatch.extraction.live import SERVICE_URL_SETTING, LiveService
 from galewatch.extraction.replay import RecordedService
+from galewatch.sources.tables import Tables
 from tests import rows
 
 GOOD = rows.response(days=2)
@@ -100,6 +102,20 @@ def test_live_requests_stay_under_ten_cities_a_second(spark, tmp_path):
     assert (len(times) - 1) / (times[-1] - times[0]) < 10
 
 
+def test_the_live_query_asks_the_configured_service_about_every_city(spark, odd_dir, monkeypatch):
+    body = GOOD
+
+    def get(url, _):
+        return (200, body) if url.startswith("https://mirror.invalid/?key=k&lat") else (404, None)
+
+    monkeypatch.setattr(queries, "LiveService", partial(LiveService, cities_per_second=99, get=get))
+    session = spark.newSession()
+    session.conf.set(SERVICE_URL_SETTING, "https://mirror.invalid/?key=k")
+    fetched = queries.forecast_fetch_live(session, odd_dir).collect()
+    assert len(fetched) == Tables(spark, odd_dir).city_list.count()
+    assert all((row.outcome == "ok") == (None not in (row.lat, row.lng)) for row in fetched)
+
+
 class Answer(io.BytesIO):
     status = 200
 

@@ -92,6 +92,14 @@ def test_a_second_load_revises_without_touching_ids_probabilities_or_other_dates
     assert contents(warehouse) == before
 
 
+def test_new_ids_avoid_those_of_facts_that_were_stored_by_other_means(spark, warehouse):
+    orphans = rows.facts(spark, *({"city_id": number} for number in range(1, 200)))
+    warehouse.facts.write(orphans, "errorifexists")
+    load.load_runs(warehouse, gold(spark, {"date": rows.day(2)}), NOON)
+    assert rows.values(warehouse.named_facts(), "forecast_date") == [rows.day(2)]
+    assert warehouse.facts.read().select("id").distinct().count() == 200
+
+
 def test_the_probability_can_be_made_revisable(spark, warehouse):
     load.load_runs(warehouse, gold(spark, forecast("Alpha", 1.0, 1, 20.0, 10)), NOON)
     later = gold(spark, forecast("Alpha", 1.0, 1, 20.0, 50), forecast("Alpha", 1.0, 1, 20.0, 70))
