@@ -21,17 +21,32 @@ from galewatch.functions.risk import CutOffs
 from galewatch.functions.times import utc_now
 from galewatch.jobs import imports, publish, stages
 from galewatch.jobs.refresh import run_refresh
-from galewatch.schemas import REPLIES, SELECTIONS
+from galewatch.schemas import CITY_LIST, REPLIES, SELECTIONS
 from galewatch.session import build_session
 from galewatch.sources.database import Database
 from galewatch.sources.files import read_whole_files, with_file_ids
-from galewatch.sources.landing import stream_bronze
+from galewatch.sources.landing import stream_bronze, stream_replies, stream_silver
 from galewatch.sources.layer_files import write_parquet
-from galewatch.streaming.bronze import refresh_warehouse
+from galewatch.streaming import escalations, latest, outages, volume
+from galewatch.streaming.bronze import append_distinct, append_gold, refresh_warehouse
 from galewatch.warehouse.export import export_warehouse, read_exported
+from galewatch.warehouse.ledger import load_new_runs
+from galewatch.warehouse.load import load_good_rows, load_runs
 from galewatch.warehouse.rescore import rescore
 from galewatch.warehouse.store import Warehouse
 
+LOADS = {"runs": load_runs, "new-runs": load_new_runs, "good-rows": load_good_rows}
+
+STREAMS = {
+    "gold": (stream_bronze, append_gold),
+    "distinct": (stream_bronze, append_distinct),
+    "latest": (stream_silver, latest.keep_latest_forecasts),
+    "regions": (stream_silver, latest.keep_region_indicators),
+    "volume": (stream_silver, volume.count_extractions),
+    "escalations": (stream_silver, escalations.raise_alerts),
+    "outages": (stream_replies, outages.track_failures),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
@@ -65,10 +80,27 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     run_refresh(spark, args.city_list, args.run_folder, args.warehouse, service, args.run_id)
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Score silver and load it, without writing gold."""
+    gold = stages.read_scored(spark, args.silver, args.format, _cut_offs(args))
+    LOADS[args.mode](Warehouse(spark, args.warehouse), gold, utc_now())
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Load the bronze deliveries that are new in a landing folder."""
     deliveries = stream_bronze(spark, args.landing)
-    refresh_warehouse(deliveries, args.warehouse, args.state, args.every).awaitTermination()
+    refresh_warehouse(deliveries, args.warehouse, args.folder, args.every).awaitTermination()
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the other streaming jobs on the deliveries that are new in a landing folder."""
+    source, job = STREAMS[args.job]
+    inputs = [source(spark, args.landing)]
+    if job is latest.keep_region_indicators:
+        if not args.city_list:
+            raise SystemExit("The regions job needs --city-list")
+        inputs.append(spark.read.schema(CITY_LIST).parquet(args.city_list))
+    job(*inputs, args.folder, args.every).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, "bronze", "silver")
     gold = command("gold", _gold, "silver", "gold", "warehouse")
     refresh = command("refresh", _refresh, "city_list", "run_folder", "warehouse")
-    follow = command("follow", _follow, "landing", "warehouse", "state")
+    load = command("load", _load, "silver", "warehouse")
+    follow = command("follow", _follow, "landing", "warehouse", "folder")
+    stream = command("stream", _stream, "landing", "folder")
     command("report", _report, "warehouse", "output")
     command("dashboard", _dashboard, "warehouse", "selections", "output")
     indicators = command("indicators", _indicators, "warehouse")
@@ -174,14 +208,24 @@ def _parser() -> argparse.ArgumentParser:
             "--cities-per-second", type=float, default=LiveService.cities_per_second
         )
         fetching.add_argument("--replies", help="replay these logged replies instead of asking")
-    for scoring in (gold, backfill):
+    for scoring in (gold, load, backfill):
         for field in fields(CutOffs):
             flag = "--" + field.name.replace("_", "-")
             scoring.add_argument(flag, type=float, default=field.default)
     for reading in (sql, query):
         reading.add_argument("--output", help="write all rows here as Parquet")
-    gold.add_argument("--format", choices=stages.SILVER_READERS, default="csv")
-    follow.add_argument("--every", help='keep running and look this often, such as "5 minutes"')
+    for loading in (gold, load):
+        loading.add_argument("--format", choices=stages.SILVER_READERS, default="csv")
+    for streaming in (follow, stream):
+        streaming.add_argument("--every", help='keep running and look this often, as "5 minutes"')
+    load.add_argument(
+        "--mode",
+        choices=LOADS,
+        default="runs",
+        help="whole valid runs, only those not loaded before, or all valid rows with a quarantine",
+    )
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--city-list", help="the city list as Parquet, for the regions job")
     for choice in ("--city", "--level"):
         indicators.add_argument(choice, action="append")
     for end in ("--start", "--end"):

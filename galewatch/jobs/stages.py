@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from galewatch.extraction.outcomes import Service, failures, fetch_counts, to_bronze
 from galewatch.functions.risk import STANDARD_CUT_OFFS, CutOffs
@@ -77,8 +77,14 @@ def run_gold(
     cut_offs: CutOffs = STANDARD_CUT_OFFS,
 ) -> LoadedRuns:
     """Score silver, overwrite the gold CSV and then load it, so that gold keeps refused runs."""
-    silver = with_lineage(SILVER_READERS[silver_format](spark, silver_path))
-    # The load reads its rows several times, which is cheap for Parquet but not for text.
-    gold = to_gold(checkpoint(silver) if silver_format == "csv" else silver, cut_offs)
+    gold = read_scored(spark, silver_path, silver_format, cut_offs)
     layer_files.write_csv(gold, gold_path)
     return load_runs(Warehouse(spark, warehouse_folder), gold, loaded_at or utc_now())
+
+
+def read_scored(
+    spark: SparkSession, silver_path: str, silver_format: str, cut_offs: CutOffs
+) -> DataFrame:
+    """Silver files as gold rows that a load can read several times; text is parsed only once."""
+    silver = with_lineage(SILVER_READERS[silver_format](spark, silver_path))
+    return to_gold(checkpoint(silver) if silver_format == "csv" else silver, cut_offs)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from galewatch.functions.parsing import calendar_date, clock_time, is_finite, number_or_nan
 from galewatch.functions.responses import VALUE_LISTS, parse_response
-from galewatch.operators.joins import lookup
+from galewatch.operators.joins import exclude
 from galewatch.plans.checkpoints import checkpoint, measure
 from galewatch.plans.execution import evaluated_once
 from galewatch.schemas import DAILY_LISTS, MEASURES
@@ -108,5 +108,5 @@ def clean_runs(bronze: DataFrame, fill: float = FILL_VALUE) -> CleanedRuns:
             F.min_by(defect, F.struct("record_id", "day_pos")).alias("first_malformed"),
         )
     )
-    sound = lookup(days, failed, ["run_id"], "left_anti", spread_by=["record_id"])
-    return CleanedRuns(sound.select(*days.drop("bad_date", "bad_timestamp").columns), failed.rows)
+    sound = exclude(days, failed, "run_id", spread_by=["record_id"])
+    return CleanedRuns(sound.drop("bad_date", "bad_timestamp"), failed.rows)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from galewatch.forecasts.city_days import CITY_DAY, by_lead, early_with_final
 from galewatch.functions.risk import STANDARD_CUT_OFFS, WARNING_SCORE, CutOffs, risk_score
 from galewatch.models.temperature import MAX_LEAD_DAYS
-from galewatch.operators.joins import lookup
 from galewatch.plans.checkpoints import checkpoint
 from galewatch.schemas import SCORED_MEASURES
 
@@ -56,7 +55,10 @@ def risk_examples(silver: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RiskDayModel:
-    """How many examples of each finest situation were `seen`, and how many ended `at_risk`."""
+    """How many examples of each finest situation were `seen`, and how many ended `at_risk`.
+
+    With 27 possible scores and six leads that is under 120,000 rows of numbers, safe to broadcast.
+    """
 
     tallies: DataFrame
 
@@ -77,6 +79,6 @@ class RiskDayModel:
             tallies = self.tallies.groupBy(*situation).agg(
                 F.sum("seen").alias("seen"), F.sum("at_risk").alias("at_risk")
             )
-            rows = lookup(rows, tallies, situation, "left", spread_by=CITY_DAY)
+            rows = rows.join(F.broadcast(tallies), situation, "left")
             rows = rows.select(*examples.columns, refined.alias("probability"))
         return rows

@@ -34,7 +34,7 @@ def link_clusters(points: DataFrame, radius_km: float, days_apart: int) -> DataF
     cells = measure(
         binned.groupBy("day", "_cell").agg(
             F.min("id").alias("node"),
-            geo.per_axis(lambda axis: F.min_by(position[axis], "id")).alias("_sample"),
+            geo.first_point(position, "id").alias("_sample"),
             geo.bounding_box(position).alias("_box"),
         )
     )

@@ -7,10 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch.plans.checkpoints import Measured, measure
-from galewatch.plans.execution import piece_count
+from galewatch.plans.execution import piece_count, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
+# Salting broadcasts a list of hot keys, so a table no larger than such a list is broadcast anyway.
+MIN_BROADCAST_LIMIT = 64 * 1024
+
+MAX_FILTER_VALUES = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -28,7 +33,8 @@ def lookup(
     apart. `how` is inner, left, left_semi or left_anti.
     """
     side = table if isinstance(table, Measured) else measure(table)
-    if side.size_bytes <= broadcast_limit(rows.sparkSession):
+    spark = rows.sparkSession
+    if side.size_bytes <= max(broadcast_limit(spark), MIN_BROADCAST_LIMIT):
         return rows.join(F.broadcast(side.rows), list(on), how)
     hot_keys = measure(_hot_keys(rows, on))
     if not hot_keys.count:
@@ -44,7 +50,20 @@ def lookup(
     repeated = with_salt_count(side.rows).select(
         *side.rows.columns, F.explode(F.sequence(F.lit(1), salts)).alias("_salt")
     )
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    # A fixed count stops Spark from merging the pieces again when they are small but much work.
+    spread = salted.repartition(shuffle_partitions(spark), *on, "_salt")
+    return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def exclude(rows: DataFrame, table: Measured, key: str, *, spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose integer `key` is not in `table`.
+
+    A few values become a filter, which lets a scan skip whole files; more are joined.
+    """
+    if table.count > MAX_FILTER_VALUES:
+        return lookup(rows, table, [key], "left_anti", spread_by=spread_by).select(*rows.columns)
+    values = [row[key] for row in table.rows.select(key).take(table.count) if row[key] is not None]
+    return rows.where(F.isnull(key) | ~F.col(key).isin(values)) if values else rows
 
 
 def broadcast_limit(spark: SparkSession) -> int:

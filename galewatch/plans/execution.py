@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 PIECES_PER_PARTITION = 4
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def piece_count(spark: SparkSession) -> int:
     """Into how many hashed pieces to cut rows so that shuffle partitions fill evenly."""
-    return PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
 def fill_cores(scan: DataFrame, key: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from galewatch.layers.arrival import place_columns
-from galewatch.operators.joins import lookup
-from galewatch.plans.checkpoints import checkpoint
+from galewatch.operators.joins import exclude
+from galewatch.plans.checkpoints import checkpoint, measure
 from galewatch.schemas import LONG, STRING, schema
 from galewatch.sources.stored_table import StoredTable, distinct_dates
 from galewatch.warehouse.facts import collapse_forecasts
@@ -43,8 +43,9 @@ class OpenLoad:
 
     def finish(self, loaded_at: datetime) -> None:
         """Store the facts, and only then mark the runs as finished."""
+        ledger = run_ledger(self.warehouse.create())
+        ledger.create()
         write_facts(self.warehouse, checkpoint(collapse_forecasts(self.accepted)), loaded_at)
-        ledger = run_ledger(self.warehouse)
         ledger.replace(ledger.read().withColumn("finished", F.lit(True)))
 
 
@@ -62,14 +63,14 @@ def begin_load(warehouse: Warehouse, gold: DataFrame) -> OpenLoad:
     ledger = run_ledger(warehouse.create())
     ledger.create()
     entered = checkpoint(ledger.read())
-    finished = entered.where("finished").select("run_id")
-    pending = lookup(gold, finished, ["run_id"], "left_anti", spread_by=place_columns(gold))
-    sizes = checkpoint(pending.groupBy("run_id").agg(F.count("*").alias("n_rows")))
-    if abandoned := entered.where("NOT finished").join(sizes, "run_id", "left_anti").first():
+    offered = checkpoint(gold.groupBy("run_id").agg(F.count("*").alias("n_rows")))
+    if abandoned := entered.where("NOT finished").join(offered, "run_id", "left_anti").first():
         raise ValueError(f"Run {abandoned.run_id} was cut short and must be offered again")
 
+    finished = measure(entered.where("finished").join(offered, "run_id", "left_semi"))
+    pending = exclude(gold, finished, "run_id", spread_by=place_columns(gold))
     runs = check_runs(warehouse, pending)
-    accounts = _accounts(warehouse, sizes, runs).join(entered, "run_id", "left_anti")
+    accounts = _accounts(warehouse, offered, runs).join(entered, "run_id", "left_anti")
     ledger.replace(entered.unionByName(accounts.withColumn("finished", F.lit(False))))
     write_cities(warehouse, runs.accepted)
     return OpenLoad(warehouse, runs.accepted)

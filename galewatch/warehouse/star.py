@@ -17,7 +17,10 @@ def with_city_names(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return rows.join(cities.select("city_id", "city_name"), "city_id")
 
 
-def with_city_ids(rows: DataFrame, cities: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add `city_id` to incoming rows by the exact name in `city`, leaving out unknown names."""
+def with_city_ids(rows: DataFrame, cities: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Add `city_id` to incoming rows by the exact name in `city`, leaving out unknown names.
+
+    Give `spread_by` if the rows are not yet one per city and date, so that a city may be hot.
+    """
     ids = cities.select("city_id", F.col("city_name").alias("city"))
-    return lookup(rows, ids, ["city"], spread_by=spread_by)
+    return lookup(rows, ids, ["city"], spread_by=spread_by) if spread_by else rows.join(ids, "city")

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from galewatch.operators.joins import BROADCAST_LIMIT_SETTING
+from galewatch.operators import joins
 from galewatch.session import build_session
 from tests import odd_tables
 
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -46,8 +48,10 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def no_broadcasts(spark, monkeypatch):
     """Makes every join take the way that it would with tables too large to broadcast."""
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    monkeypatch.setattr(joins, "MIN_BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", 0)
+    spark.conf.set(joins.BROADCAST_LIMIT_SETTING, "-1")
     yield
-    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    spark.conf.unset(joins.BROADCAST_LIMIT_SETTING)

@@ -11,6 +11,9 @@ from galewatch.jobs import refresh, stages
 from galewatch.schemas import SILVER
 from galewatch.sources import layer_files
 from galewatch.sources.bronze_json import read_bronze, write_bronze
+from galewatch.sources.database import Database
+from galewatch.sources.landing import deliver
+from galewatch.streaming.latest import region_indicators
 from galewatch.warehouse.store import Warehouse
 from tests import rows
 
@@ -118,6 +121,41 @@ def test_the_command_line_from_city_list_to_alert(spark, tmp_path, city_list, re
     assert "41.0 at most" in capsys.readouterr().out
 
 
+def test_the_command_line_stage_by_stage(spark, tmp_path, city_list, replies, odd_dir, capsys):
+    layer_files.write_parquet(replies, str(tmp_path / "replies"))
+    script = """
+        bronze {cities} {to}/landing/run {to}/failed --replies {to}/replies
+        silver {to}/landing/run {to}/silver
+        gold {to}/silver/csv {to}/gold {to}/staged
+        follow {to}/landing {to}/streamed {to}/stream
+        export-database {to}/streamed {url}
+        import-database {url} {to}/copied
+        report {to}/copied {to}/answers
+        dashboard {to}/copied {odd}/dashboard_selections.parquet {to}/dashboard
+    """
+    names = dict(cities=city_list, to=tmp_path, url=Database.embedded(spark).url, odd=odd_dir)
+    for line in script.strip().splitlines():
+        cli.main([word.format(**names) for word in line.split()])
+
+    assert "Score : 70.0" in capsys.readouterr().out
+    staged, copied = (
+        rows.values(Warehouse(spark, str(tmp_path / name)).named_facts().drop("updated_at"))
+        for name in ("staged", "copied")
+    )
+    assert staged == copied != []
+
+
+def test_the_command_line_streams_and_loads_one_delivery(spark, tmp_path):
+    landing, folder, listed, warehouse = (str(tmp_path / name) for name in "abcd")
+    layer_files.write_parquet(rows.city_list(spark, {"country": "Nord"}), listed)
+    deliver(rows.silver(spark, {}, {"city": None}), landing, "run")
+
+    cli.main(["stream", landing, folder, "regions", "--city-list", listed])
+    assert rows.values(region_indicators(spark, folder).read(), "country") == ["Nord"]
+    cli.main(["load", f"{landing}/run", warehouse, "--format", "parquet", "--mode", "good-rows"])
+    assert rows.values(Warehouse(spark, warehouse).named_facts(), "city_name") == ["Alpha"]
+
+
 def test_the_command_line_takes_over_a_single_file_run(spark, tmp_path):
     record = {"city": "A", "raw_response": json.loads(STORMY), "extracted_at": NOON.isoformat()}
     (tmp_path / "run.json").write_text(json.dumps([record], indent=4))
