@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from galewatch.extraction.client import RESULT, PacedClient, Reply, http_get
-from galewatch.extraction.outcomes import judge_replies
+from galewatch.extraction.outcomes import classify_replies
 from galewatch.plans.checkpoints import checkpoint
 from galewatch.schemas import schema
 
@@ -34,4 +34,4 @@ class LiveService:
         client = PacedClient(self.url, pause, self.backoff_seconds, self.get)
         lanes = cities.repartition(self.lanes, "src_pos")
         replies = lanes.mapInArrow(client.fetch_batches, schema(cities.schema, RESULT))
-        return judge_replies(checkpoint(replies))
+        return classify_replies(checkpoint(replies))

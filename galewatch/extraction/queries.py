@@ -30,7 +30,7 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged replies that hold a usable forecast."""
-    usable = outcomes.successes(outcomes.judge_replies(Tables(spark, data_dir).replies))
+    usable = outcomes.successes(outcomes.classify_replies(Tables(spark, data_dir).replies))
     return usable.select("reply_id", "lat", "lng", "received_at", "n_days", "body")
 
 

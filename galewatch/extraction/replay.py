@@ -9,8 +9,8 @@ from galewatch.extraction.outcomes import (
     MAX_ATTEMPTS,
     NO_ANSWER,
     TIMEOUT_SECONDS,
+    classify_replies,
     is_retryable,
-    judge_replies,
 )
 from galewatch.operators.joins import lookup
 
@@ -23,7 +23,7 @@ class RecordedService:
     """Answers each city with the replies logged for its exact coordinates, by `reply_id`.
 
     An attempt with no reply left, or without coordinates, times out. With `keep_bodies` off the
-    bodies are judged where they are read and never shuffled, which is all that a log needs.
+    bodies are checked where they are read and never shuffled, which is all that a log needs.
     """
 
     replies: DataFrame
@@ -42,9 +42,9 @@ class RecordedService:
 
     def _answers(self) -> DataFrame:
         """How a request ends at each place, worked out once however many cities are there."""
-        judged = judge_replies(self.replies.dropna(subset=PLACE))
+        classified = classify_replies(self.replies.dropna(subset=PLACE))
         kept = ["status", "received_at", "outcome", "n_days", *(["body"] * self.keep_bodies)]
-        distinct = judged.select("reply_id", *PLACE, "elapsed_ms", *kept).distinct()
+        distinct = classified.select("reply_id", *PLACE, "elapsed_ms", *kept).distinct()
 
         # Spark applies the filter on the row number before the shuffle too, so no place is hot.
         place = Window.partitionBy(*PLACE)

@@ -1,7 +1,7 @@
 -- Every listed city with the attempt that ends its fetch.
 WITH queued AS (
     SELECT *, row_number() OVER (PARTITION BY lat, lng ORDER BY reply_id) AS attempts
-    FROM (SELECT DISTINCT * FROM {{judged_replies}})
+    FROM (SELECT DISTINCT * FROM {{classified_replies}})
 ), tried AS (
     SELECT src_pos, city, lat, lng, admin_name, attempts::INT AS attempts, status, body,
         received_at, n_days, coalesce(outcome, 'no_answer') AS outcome,

@@ -1 +1,3 @@
-SELECT reply_id, lat, lng, received_at, n_days, body FROM {{judged_replies}} WHERE outcome = 'ok'
+SELECT reply_id, lat, lng, received_at, n_days, body
+FROM {{classified_replies}}
+WHERE outcome = 'ok'

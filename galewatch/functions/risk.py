@@ -49,7 +49,7 @@ class CutOffs:
     """Where each hazard turns moderate and severe.
 
     A value on the cut-off meets it, except for severe wind, heat and cold, which it must pass.
-    Cold, like heat, is judged on the day's maximum temperature.
+    Cold, like heat, goes by the day's maximum temperature.
     """
 
     moderate_rain: float = 10

@@ -95,7 +95,7 @@ class CleanedRuns:
 def clean_runs(bronze: DataFrame, fill: float = FILL_VALUE) -> CleanedRuns:
     """Clean whole runs. One malformed date or time fails its run, and the others go on.
 
-    The days are checkpointed so that judging the runs does not cost a second parse.
+    The days are checkpointed so that checking the runs does not cost a second parse.
     """
     days = checkpoint(clean_days(bronze, fill))
     defect = F.coalesce("bad_date", "bad_timestamp")

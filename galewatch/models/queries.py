@@ -1,7 +1,7 @@
 """Models trained and applied on a data folder.
 
 Those that predict learn only from dates before `holdout_from` and are applied to the later ones,
-so their output can be judged against outcomes that they have not seen.
+so their output can be checked against outcomes that they have not seen.
 """
 
 from datetime import date

@@ -69,7 +69,7 @@ def exclude(rows: DataFrame, table: Measured, key: str, *, spread_by: Sequence[s
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session allows to be broadcast; 0 if it has broadcasts turned off."""
     setting = spark.conf.get(BROADCAST_LIMIT_SETTING).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
     return max(0, int(number)) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 

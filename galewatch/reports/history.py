@@ -56,7 +56,7 @@ def unusual_temperatures(
 ) -> DataFrame:
     """The facts whose maximum is over `deviations` standard deviations from the `days` before.
 
-    The test is done in whole tenths of a degree, so a value right on the limit is judged exactly.
+    The test is done in whole tenths of a degree, so a value right on the limit is decided exactly.
     """
     tenths = F.col("tenths")
 

@@ -127,7 +127,7 @@ def approx_cities_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily quantiles of the scored measures, to judge where the cut-offs lie."""
+    """Daily quantiles of the scored measures, to see where the cut-offs lie."""
     return sketches.daily_quantiles(Tables(spark, data_dir).silver)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from galewatch.functions.risk import PRECIPITATION_SCALE, CutOffs
 from galewatch.layers.scoring import to_gold
+from galewatch.operators.joins import lookup
 from galewatch.plans.checkpoints import checkpoint, scratch_folder
 from galewatch.schemas import CITIES, FACTS
 from galewatch.sources.database import Database
@@ -146,7 +147,8 @@ def warehouse_database_export(
     database = database or Database.from_settings(spark)
     export.export_warehouse(Warehouse(spark, data_dir), database)
     dimension, facts = export.read_exported(spark, database)
-    return facts.join(dimension, "city_id", "left").select(*NAMED_FACT_COLUMNS)
+    names = dimension.select("city_id", "city_name")
+    return lookup(facts, names, ["city_id"], "left", spread_by=["id"]).select(*NAMED_FACT_COLUMNS)
 
 
 def exported_cities(spark: SparkSession, data_dir: str) -> DataFrame:
