@@ -1,8 +1,8 @@
 """Correcting early maximum temperatures for the drift that past revisions showed.
 
 The final value is modelled as the early one, plus an offset for its lead, plus the city's own
-drift per day of lead. Both are ridge estimates from plain sums, so training is two aggregations
-however many cities there are, and a city with little history gets the common correction.
+drift per day of lead. Both come from plain sums, so training is one pass over the history. Drifts
+are shrunk towards 0, so a city with little history gets the common correction.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from galewatch.forecasts.city_days import CITY_DAY, by_lead, early_with_final
 from galewatch.layers.cleaning import FILL_VALUE
+from galewatch.plans.checkpoints import checkpoint
 
 MAX_LEAD_DAYS = 6
 
@@ -45,17 +46,19 @@ class TemperatureCorrection:
     def fit(cls, examples: DataFrame) -> "TemperatureCorrection":
         """Learn from the examples that have a final temperature."""
         revision = F.col("final_temperature") - F.col("raw_temperature")
-        labelled = examples.where(revision.isNotNull()).withColumn(
-            "revision", F.signum(revision) * F.least(F.abs(revision), F.lit(MAX_REVISION))
+        bounded = F.signum(revision) * F.least(F.abs(revision), F.lit(MAX_REVISION))
+        sums = checkpoint(
+            examples.where(revision.isNotNull())
+            .groupBy("city", "lead_days")
+            .agg(F.count("*").alias("n"), F.sum(bounded).alias("total"))
         )
-        lead = F.col("lead_days")
-        means = labelled.agg(
-            *(F.avg(F.when(lead == n + 1, F.col("revision"))) for n in range(MAX_LEAD_DAYS))
-        )
-        offsets = [mean or 0.0 for mean in means.first()]
-        residual = F.col("revision") - F.element_at(F.lit(offsets), lead)
-        drift = F.sum(residual * lead) / (F.sum(lead * lead) + DRIFT_PENALTY)
-        return cls(offsets, labelled.groupBy("city").agg(drift.alias("drift")))
+        lead, n, total = F.col("lead_days"), F.col("n"), F.col("total")
+
+        means = dict(sums.groupBy(lead).agg(F.sum(total) / F.sum(n)).take(MAX_LEAD_DAYS))
+        offsets = [means.get(days, 0.0) for days in range(1, MAX_LEAD_DAYS + 1)]
+        unexplained = total - n * F.element_at(F.lit(offsets), lead)
+        drift = F.sum(unexplained * lead) / (F.sum(n * lead * lead) + DRIFT_PENALTY)
+        return cls(offsets, sums.groupBy("city").agg(drift.alias("drift")))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_temperature`, from the row's own city, lead and raw temperature alone."""

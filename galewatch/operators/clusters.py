@@ -18,6 +18,8 @@ from galewatch.plans.checkpoints import Measured, checkpoint, measure
 
 # A cell's diagonal is the linking distance, so linked cells are at most two apart on each axis.
 CELLS_IN_REACH = 2
+
+# Cells find each other through blocks, and are sorted by far larger tiles to keep links together.
 BLOCK_SIDE = 2 * CELLS_IN_REACH
 TILE_SIDE = 64
 

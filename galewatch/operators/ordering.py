@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from galewatch.plans.checkpoints import checkpoint
 
+# The low 33 bits of `monotonically_increasing_id` count the rows of one partition.
 _ROW_IN_PARTITION_MASK = 2**33 - 1
 
 
@@ -30,10 +31,12 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
             F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK).alias("_offset"),
         )
     )
+    # One count per partition is all that leaves the executors.
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), "_slice")
-    return sliced.select((start + F.col("_offset")).alias(name), *rows.columns)
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    first_numbers = F.expr("array(" + ", ".join(f"{first}L" for first in firsts) + ")")
+    number = F.get(first_numbers, "_slice") + F.col("_offset")
+    return sliced.select(number.alias(name), *rows.columns)
 
 
 def walk_groups(

@@ -33,6 +33,13 @@ def one_row_per_record(files: DataFrame, number: str, *kept: Column | str) -> Da
     The records are spread evenly before anything else reads them, so that the conversion of one
     very long file is shared by all tasks.
     """
-    exploded = files.select("file_id", *kept, "records")
-    exploded = exploded.select("*", F.posexplode("records").alias(number, "record")).drop("records")
-    return exploded.withColumn(number, F.col(number) + 1).repartition("file_id", number)
+    # For a plain explode Spark would split every file twice more, only to see if it is empty.
+    each_record = F.posexplode_outer("records").alias(number, "record")
+    return (
+        files.select("file_id", *kept, "records")
+        .select("*", each_record)
+        .drop("records")
+        .where(F.isnotnull(number))
+        .withColumn(number, F.col(number) + 1)
+        .repartition("file_id", number)
+    )

@@ -68,7 +68,7 @@ def violations(gold: DataFrame, cities: DataFrame) -> DataFrame:
     new_names = named.select("city").distinct().join(known, "city", "left_anti")
     unknown = lookup(named, new_names, ["city"], "left_semi", spread_by=["seq"])
     return (
-        flagged(unstorable_rows(gold), F.explode("reasons"), True)
+        flagged(unstorable_rows(gold), F.explode_outer("reasons"), True)
         .union(flagged(repeats, F.lit("repeated_key"), False))
         .union(flagged(unknown, F.lit("unknown_city"), False))
     )

@@ -169,6 +169,15 @@ def test_nearest_targets_equal_brute_force(spark, count, cell_capacity):
     assert distances == pytest.approx(expected, abs=1e-8)
 
 
+def test_targets_at_the_pole_are_one_spot_whatever_their_longitude(spark):
+    at_pole = [{"id": n, "day": date.min, "lat": 90.0, "lng": 180.0 - n} for n in range(360)]
+    nearby = [{"id": 0, "day": date.min, "lat": 89.9, "lng": 12.0}]
+    seekers = positioned(spark, nearby).withColumnRenamed("id", "seeker_id")
+    targets = positioned(spark, at_pole).withColumnRenamed("id", "target_id")
+    found = nearest(seekers, targets, within=["day"], count=2, radius_km=30, cell_capacity=64)
+    assert rows.values(found, "target_id") == [0, 1]
+
+
 @pytest.mark.parametrize(("radius_km", "days_apart"), [(25, 0), (12, 1)])
 def test_clusters_equal_brute_force(spark, many_partitions, radius_km, days_apart):
     places = scattered_places(4)

@@ -53,6 +53,11 @@ def test_a_response_is_parsed_once_and_again_only_if_it_misfits(plan, name):
     assert re.search(r"CASE WHEN isnotnull\(direct#\d+.misfit\)", parses[0])
 
 
+@pytest.mark.parametrize("name", ["city_files_scan", "silver_csv_import"])
+def test_files_are_not_split_again_inside_a_filter(plan, name):
+    assert not re.search("Filter .*regexp_extract_all", plan(name))
+
+
 def test_scoring_reads_only_its_measures_and_shuffles_nothing(plan):
     text = plan("risk_levels")
     assert "Exchange" not in text and "temperature_min" not in text
