@@ -15,6 +15,7 @@ from galewatch.operators.components import connected_components
 from galewatch.operators.joins import lookup
 from galewatch.operators.neighbours import nearest
 from galewatch.plans.checkpoints import Measured, checkpoint, measure
+from galewatch.plans.execution import concurrently
 
 # A cell's diagonal is the linking distance, so linked cells are at most two apart on each axis.
 CELLS_IN_REACH = 2
@@ -40,11 +41,13 @@ def link_clusters(points: DataFrame, radius_km: float, days_apart: int) -> DataF
             geo.bounding_box(position).alias("_box"),
         )
     )
-    members = checkpoint(
-        lookup(binned, cells, ["day", "_cell"], spread_by=["id"]).select(*points.columns, "node")
+    with_nodes = lookup(binned, cells, ["day", "_cell"], spread_by=["id"])
+    members, pairs = concurrently(
+        points.sparkSession,
+        lambda: checkpoint(with_nodes.select(*points.columns, "node")),
+        lambda: checkpoint(_cells_in_reach(cells, reach, days_apart)),
     )
 
-    pairs = checkpoint(_cells_in_reach(cells, reach, days_apart))
     edges = pairs.where("certain").drop("certain")
     edges = edges.unionByName(_confirmed(pairs.where("NOT certain"), members, radius_km))
     components = connected_components(edges, locality=["tile", "day"])

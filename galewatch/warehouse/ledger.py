@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType
 from galewatch.layers.arrival import place_columns
 from galewatch.operators.joins import exclude
 from galewatch.plans.checkpoints import checkpoint, measure
+from galewatch.plans.execution import concurrently
 from galewatch.schemas import LONG, STRING, schema
 from galewatch.sources.stored_table import StoredTable, distinct_dates
 from galewatch.warehouse.facts import collapse_forecasts
@@ -62,8 +63,11 @@ def begin_load(warehouse: Warehouse, gold: DataFrame) -> OpenLoad:
     """
     ledger = run_ledger(warehouse.create())
     ledger.create()
-    entered = checkpoint(ledger.read())
-    offered = checkpoint(gold.groupBy("run_id").agg(F.count("*").alias("n_rows")))
+    entered, offered = concurrently(
+        warehouse.spark,
+        lambda: checkpoint(ledger.read()),
+        lambda: checkpoint(gold.groupBy("run_id").agg(F.count("*").alias("n_rows"))),
+    )
     if abandoned := entered.where("NOT finished").join(offered, "run_id", "left_anti").first():
         raise ValueError(f"Run {abandoned.run_id} was cut short and must be offered again")
 
