@@ -53,6 +53,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Write `rows` to the shared folder as Parquet, so that each later pass reads only its part."""
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Measured:
     """Checkpointed rows whose size is known rather than estimated."""
