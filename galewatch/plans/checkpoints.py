@@ -68,6 +68,10 @@ class Measured:
     count: int
     size_bytes: int
 
+    def renamed(self, *names: str) -> "Measured":
+        """The same rows under other column names."""
+        return Measured(self.rows.toDF(*names), self.count, self.size_bytes)
+
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint `rows`, counting them and their uncompressed bytes in the same pass."""
