@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch.llm.byte_bpe import Vocabulary, encode_documents, read_ranks
+from galewatch.llm.cross_entropy import cross_entropy_difference
+from galewatch.llm.jaccard_join import near_duplicate_groups
 from galewatch.llm.packing import pack_sequences, sequence_pieces
 from galewatch.llm.sharding import assign_shards
 from galewatch.llm.texts import utf8, vocabulary_file
@@ -56,3 +58,14 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def text_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled as good than the corpus as a whole."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
