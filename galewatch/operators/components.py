@@ -58,7 +58,7 @@ def _collapse_chunks(
     for chunk in _chunks(batches, chunk_edges):
         ends = np.stack([chunk["a"].to_numpy(), chunk["b"].to_numpy()])
         nodes, indexes = np.unique(ends, return_inverse=True)
-        roots = nodes[_lowest_connected(len(nodes), *indexes.reshape(ends.shape))]
+        roots = nodes[lowest_connected(len(nodes), *indexes.reshape(ends.shape))]
         yield pa.record_batch({"node": nodes, "root": roots})
 
 
@@ -74,7 +74,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield held
 
 
-def _lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes 0 to count - 1 and edges a–b, the lowest node that each is connected to."""
     root = np.arange(count)
     while (apart := root[a] != root[b]).any():

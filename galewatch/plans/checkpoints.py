@@ -90,6 +90,9 @@ def _width(value: str, kind: DataType) -> str:
         return " + ".join(["16L", *(_width(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, (StringType, BinaryType)):
         return f"8L + coalesce(octet_length({value}), 0)"
-    if isinstance(kind, (ArrayType, MapType)):
+    if isinstance(kind, ArrayType):
+        item = _width("item", kind.elementType)
+        return f"16L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    if isinstance(kind, MapType):
         return f"16L + 8L * greatest(size({value}), 0) + coalesce(length(to_json({value})), 0)"
     return "8L"
