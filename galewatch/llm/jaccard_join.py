@@ -25,10 +25,11 @@ from galewatch.llm.arrays import Ragged
 from galewatch.llm.parity_sketches import JaccardRule, Sketches
 from galewatch.llm.tally import BLOCK_BYTES, MESSAGES, Tally, deal_into_blocks
 from galewatch.llm.texts import text_slices, utf8
+from galewatch.llm.tiles import paired_tiles
 from galewatch.operators.components import connected_components
 from galewatch.operators.joins import lookup
-from galewatch.plans.checkpoints import Measured, checkpoint, measure, stage
-from galewatch.plans.execution import short_lived_shuffles, shuffle_partitions
+from galewatch.plans.checkpoints import checkpoint, measure, stage
+from galewatch.plans.execution import short_lived_shuffles
 
 TILE_SHINGLES = 2**17
 
@@ -195,12 +196,10 @@ def _remaining_links(
     tile_pairs = seekers.join(present, "bucket").select(
         F.least("seeker", "tile").alias("a"), F.greatest("seeker", "tile").alias("b")
     )
-    tiles = measure(
-        placed.join(candidates, "doc_id")
-        .groupBy("tile")
-        .agg(F.collect_list(F.struct("label", "text")).alias("sets"))
-    )
-    return _compare_tiles(checkpoint(tile_pairs.distinct()), tiles, rule)
+    members = F.collect_list(F.struct("label", "text"))
+    tiles = placed.join(candidates, "doc_id").groupBy("tile").agg(members)
+    work = paired_tiles(tile_pairs.distinct(), tiles)
+    return work.mapInArrow(partial(_compare_tiles, rule=rule), "a long, b long")
 
 
 def _place_in_tiles(unsettled: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
@@ -215,20 +214,13 @@ def _place_in_tiles(unsettled: DataFrame, candidates: DataFrame, tile_size: int)
     return sized.select("doc_id", "label", tile.alias("tile"))
 
 
-def _compare_tiles(pairs: DataFrame, tiles: Measured, rule: JaccardRule) -> DataFrame:
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = []
-            for left, right in zip(batch["left"], batch["right"]):
-                members = left.as_py() + (right.as_py() or [])
-                sets = rule.shingles([member["text"] for member in members])
-                labels = np.array([member["label"] for member in members])
-                links += rule.joining_links(sets, labels, len(left))
-            a, b = np.array(links, np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"a": a, "b": b})
-
-    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    with_left = lookup(spread, tiles.renamed("a", "left"), ["a"], spread_by=["b"])
-    with_both = lookup(with_left, tiles.renamed("b", "right"), ["b"], spread_by=["a"])
-    work = with_both.select("left", F.when(F.col("a") != F.col("b"), F.col("right")).alias("right"))
-    return work.mapInArrow(compare, "a long, b long")
+def _compare_tiles(batches: Iterable[pa.RecordBatch], rule: JaccardRule) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        links = []
+        for left, right in zip(batch["left"], batch["right"]):
+            members = left.as_py() + (right.as_py() or [])
+            sets = rule.shingles([member["text"] for member in members])
+            labels = np.array([member["label"] for member in members])
+            links += rule.joining_links(sets, labels, len(left))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"a": a, "b": b})

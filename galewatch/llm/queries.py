@@ -1,18 +1,25 @@
 """The corpus operators with production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galewatch.functions.times import utc_now
 from galewatch.llm.byte_bpe import Vocabulary, encode_documents, read_ranks
 from galewatch.llm.cross_entropy import cross_entropy_difference
+from galewatch.llm.embedding_dedup import vector_duplicate_groups
+from galewatch.llm.fertility import judge_quality, measure_texts
 from galewatch.llm.jaccard_join import near_duplicate_groups
 from galewatch.llm.packing import pack_sequences, sequence_pieces
 from galewatch.llm.sharding import assign_shards
 from galewatch.llm.texts import utf8, vocabulary_file
+from galewatch.llm.toxicity import DEFAULT_THRESHOLD, flag_toxic
+from galewatch.llm.web_archives import read_packages, resolve_revisits, write_packages
+from galewatch.plans.checkpoints import scratch_folder
 from galewatch.plans.execution import fill_cores
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 16
 
 
@@ -25,16 +32,35 @@ def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among training windows of 4096 tokens."""
-    documents = read_table(spark, data_dir, "documents")
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels, less the quarter that is held out to measure a classifier."""
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def judged_quality(documents: DataFrame) -> DataFrame:
+    """The documents' measures and verdicts under the default rules and vocabularies."""
+    vocabularies = vocabulary_file(PIECE_MODEL), vocabulary_file(BYTE_RANKS)
+    return judge_quality(measure_texts(documents, *vocabularies))
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """The documents' pieces in windows of 4096 tokens, with their ids and a checksum of them."""
     pieces = sequence_pieces(pack_sequences(documents, vocabulary_file(PACKING_TOKENIZER)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among training windows of 4096 tokens."""
+    return packed(read_table(spark, data_dir, "documents")).drop("ids")
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 16 shards of nearly equal bytes; equal texts stay together."""
     keep = ["doc_id", F.crc32(utf8("text")).alias("text_crc32")]
@@ -69,3 +95,40 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than the corpus as a whole."""
     good = read_table(spark, data_dir, "labels").where("quality = 1")
     return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93 or more."""
+    return vector_duplicate_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by the default threshold and by its language's own."""
+    documents = _spread_documents(spark, data_dir)
+    return flag_toxic(documents, training_labels(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "flagged",
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record as it is read back from freshly written archive packages."""
+    folder = scratch_folder(spark, "archives")
+    write_packages(read_table(spark, data_dir, "pages"), folder, utc_now())
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = read_packages(spark, folder).withColumns(digests)
+    narrow = records.select("page_id", "record_id", "record_type", "refers_to_record", *digests)
+    resolved = resolve_revisits(narrow, carry=list(digests))
+    return resolved.select("page_id", *digests, "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts, tokeniser measures, and whether the quality rules keep it."""
+    judged = judged_quality(_spread_documents(spark, data_dir))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *(name for name in judged.columns if name not in leading))
