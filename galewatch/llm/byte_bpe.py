@@ -5,9 +5,7 @@ linked list of bytes, and a heap repeatedly joins the neighbours whose union has
 """
 
 import base64
-from array import array
 from collections.abc import Iterable, Iterator, Mapping
-from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 
@@ -17,17 +15,16 @@ import regex
 from pyspark.sql import DataFrame
 
 from galewatch.llm.arrays import Ragged, bounded_runs
+from galewatch.llm.pair_merges import PairMerger
 from galewatch.llm.perfect_hash import PerfectHashIndex
 from galewatch.llm.texts import TextWork, map_texts
 from galewatch.llm.words import WordCache
 
-# The pre-tokeniser of the public byte-level vocabularies. No match reaches across a lone space.
+# The pre-tokeniser of the public byte-level vocabularies. No match spans a cut of `WordCache`.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 DECODE_SLICE_TOKENS = 2**20
 
-_NO_TOKEN = -1
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a rank file, each of whose lines holds a token in base64 and its rank."""
@@ -39,35 +36,31 @@ class Vocabulary:
     """The lookup tables for a set of ranked tokens. A token's rank is also its id."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self._byte_ids = [ranks.get(bytes([value])) for value in range(256)]
-        if None in self._byte_ids:
-            raise ValueError("A byte-level vocabulary needs a token for every byte")
+        self._merger = PairMerger(ranks)
         self._whole = PerfectHashIndex(pa.array(list(ranks), pa.binary()))
-        self._ids = np.array([*ranks.values(), _NO_TOKEN], np.int32)
-
-        # Both tables end on a spare row, which is where _NO_TOKEN points.
-        spellings = [b""] * (max(ranks.values()) + 2)
-        self._unions: list[dict[int, int]] = [{} for _ in spellings]
+        self._ids = np.array(list(ranks.values()), np.int32)
+        spellings = [b""] * (self._ids.max() + 1)
         for token, rank in ranks.items():
             spellings[rank] = token
-            for cut in range(1, len(token)):
-                if token[:cut] in ranks and token[cut:] in ranks:
-                    self._unions[ranks[token[:cut]]][ranks[token[cut:]]] = rank
         self._spellings = Ragged.of_bytes(spellings, np.uint8)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed int32 ids of each text."""
         split = regex.compile(SPLIT_PATTERN).findall
-        matches = [split(text.decode()) for text in texts]
-        pre_tokens = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
-        whole_ids = self._ids[self._whole.find(pre_tokens.dictionary)].tolist()
-        encoded = [
-            array("i", self._merge(pre_token) if whole == _NO_TOKEN else [whole]).tobytes()
-            for pre_token, whole in zip(pre_tokens.dictionary.to_numpy(False), whole_ids)
+        matches = [
+            [text] if text.removeprefix(" ").isalpha() else split(text)
+            for text in map(bytes.decode, texts)
         ]
-        by_text = Ragged.of_sizes(pre_tokens.indices.to_numpy(), list(map(len, matches)))
-        ids = by_text.expand(Ragged.of_bytes(encoded, np.int32))
-        return ids.to_binary().to_numpy(zero_copy_only=False).tolist()
+        pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.binary())
+        rows = self._whole.find(pre_tokens)
+        missed = rows < 0
+        merged = self._merger.merge(pre_tokens.filter(missed).to_numpy(False).tolist())
+        rows[missed] = len(self._ids) + np.arange(len(merged))
+        both_tiers = Ragged(
+            np.r_[self._ids, merged.values], np.r_[: len(self._ids), len(self._ids) + merged.offsets]
+        )
+        ids = Ragged.of_sizes(rows, list(map(len, matches))).expand(both_tiers)
+        return ids.to_binary().to_numpy(False).tolist()
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that each row of ids spells."""
@@ -76,30 +69,6 @@ class Vocabulary:
             raise ValueError("An id is null or not in the vocabulary")
         return ids.expand(self._spellings).to_binary()
 
-    def _merge(self, pre_token: bytes) -> list[int]:
-        unions = self._unions
-        ids = [*map(self._byte_ids.__getitem__, pre_token), _NO_TOKEN]
-        following, preceding = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        heap = [
-            (rank, at)
-            for at in range(len(pre_token) - 1)
-            if (rank := unions[ids[at]].get(ids[at + 1])) is not None
-        ]
-        heapify(heap)
-        while heap:
-            rank, at = heappop(heap)
-            right = following[at]
-            if unions[ids[at]].get(ids[right]) != rank:
-                continue
-            ids[at], ids[right] = rank, _NO_TOKEN
-            before, after = preceding[at], following[right]
-            following[at], preceding[after] = after, at
-            if (union := unions[ids[before]].get(rank)) is not None:
-                heappush(heap, (union, before))
-            if (union := unions[rank].get(ids[after])) is not None:
-                heappush(heap, (union, at))
-        return [token for token in ids if token != _NO_TOKEN]
-
 
 def encode_documents(
     documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False

@@ -149,17 +149,22 @@ def _outside(band: Band, norm: Column) -> Column:
 
 def _measurer(piece_model: bytes, ranks: dict[bytes, int]) -> TextWork:
     pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+    # SentencePiece puts a space before whatever it encodes. A control character takes that space,
+    # so a word keeps just its own, and the one before a whole text is added below.
+    guard = "\x01"
+    skipped = len(pieces.encode(guard))
     is_fallback = np.array([pieces.is_byte(piece) for piece in range(pieces.vocab_size())])
+    if not is_fallback.any():
+        raise ValueError("The SentencePiece model must have byte fallback")
     is_fallback[[pieces.piece_to_id(f"<0x{code:02X}>") for code in b"\t\n\r"]] = False
     byte_level = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(words: list[bytes]) -> list[bytes]:
         """Each word's pieces, then minus its number of byte-level tokens."""
         spelled = [word.decode() for word in words]
-        # SentencePiece puts the leading space back by itself.
-        encoded = pieces.encode([word[1:] for word in spelled], num_threads=1)
+        encoded = pieces.encode([guard + word for word in spelled], num_threads=1)
         counts = (len(byte_level.encode_ordinary(word)) for word in spelled)
-        return [array("i", [*ids, -count]).tobytes() for ids, count in zip(encoded, counts)]
+        return [array("i", [*ids[skipped:], -n]).tobytes() for ids, n in zip(encoded, counts)]
 
     tokenize = WordCache(encode)
 
