@@ -9,6 +9,7 @@ from galewatch.llm.cross_entropy import cross_entropy_difference
 from galewatch.llm.embedding_dedup import vector_duplicate_groups
 from galewatch.llm.fertility import judge_quality, measure_texts
 from galewatch.llm.jaccard_join import near_duplicate_groups
+from galewatch.llm.licenses import scan_licenses, train_classifier
 from galewatch.llm.packing import pack_sequences, sequence_pieces
 from galewatch.llm.sharding import assign_shards
 from galewatch.llm.texts import utf8, vocabulary_file
@@ -102,6 +103,12 @@ def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_duplicate_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, with the paragraphs that declare them."""
+    classifier = train_classifier(read_table(spark, data_dir, "documents"))
+    return scan_licenses(_spread_documents(spark, data_dir), classifier)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, judged by the default threshold and by its language's own."""
     documents = _spread_documents(spark, data_dir)
