@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.operators.joins import lookup
-from galewatch.plans.checkpoints import checkpoint, measure
+from galewatch.plans.checkpoints import Measured, checkpoint, measure
 
 CHUNK_EDGES = 2_000_000
 
@@ -25,19 +25,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(
-    edges: DataFrame, locality: Sequence[str] = (), chunk_edges: int = CHUNK_EDGES
+    edges: DataFrame | Measured, locality: Sequence[str] = (), chunk_edges: int = CHUNK_EDGES
 ) -> DataFrame:
     """The `component`, named by its lowest node, of every `node` in the bigint edges (`a`, `b`).
 
     Sorting by the `locality` columns should bring connected edges together. That saves passes and
-    never changes the result.
+    never changes the result. Edges that were measured and fit into one chunk need no sorting.
     """
+    collapse = partial(_collapse_chunks, chunk_edges=chunk_edges)
+    if isinstance(edges, Measured):
+        if edges.count <= chunk_edges:
+            chunk = edges.rows.select("a", "b").coalesce(1)
+            return chunk.mapInArrow(collapse, "node long, component long")
+        edges = edges.rows
     ordered = edges.select(
         *locality, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).orderBy(*locality, "a", "b")
-    collapsed = ordered.select("a", "b").mapInArrow(
-        partial(_collapse_chunks, chunk_edges=chunk_edges), "node long, root long"
-    )
+    collapsed = ordered.select("a", "b").mapInArrow(collapse, "node long, root long")
     # A node has at most one root for each chunk that it occurs in.
     roots = checkpoint(collapsed.groupBy("node").agg(F.collect_set("root").alias("roots")))
     labels = roots.select("node", F.array_min("roots").alias("component"))
@@ -46,7 +50,7 @@ def connected_components(
     ties = measure(ties.where("a != b").distinct())
     if not ties.count:
         return labels
-    merged = connected_components(ties.rows, chunk_edges=chunk_edges).toDF("component", "merged")
+    merged = connected_components(ties, chunk_edges=chunk_edges).toDF("component", "merged")
     return lookup(labels, merged, ["component"], "left", spread_by=["node"]).select(
         "node", F.coalesce("merged", "component").alias("component")
     )
