@@ -57,7 +57,8 @@ class Vocabulary:
         merged = self._merger.merge(pre_tokens.filter(missed).to_numpy(False).tolist())
         rows[missed] = len(self._ids) + np.arange(len(merged))
         both_tiers = Ragged(
-            np.r_[self._ids, merged.values], np.r_[: len(self._ids), len(self._ids) + merged.offsets]
+            np.r_[self._ids, merged.values],
+            np.r_[np.arange(len(self._ids)), len(self._ids) + merged.offsets],
         )
         ids = Ragged.of_sizes(rows, list(map(len, matches))).expand(both_tiers)
         return ids.to_binary().to_numpy(False).tolist()

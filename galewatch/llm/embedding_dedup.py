@@ -23,7 +23,7 @@ from galewatch.llm.tiles import paired_tiles
 from galewatch.operators.components import connected_components, lowest_connected
 from galewatch.operators.joins import lookup
 from galewatch.operators.ordering import number_rows
-from galewatch.plans.checkpoints import checkpoint, stage
+from galewatch.plans.checkpoints import checkpoint, measure, stage
 
 TILE_ROWS = 1024
 
@@ -46,7 +46,8 @@ def vector_duplicate_groups(
     """
     rows = _with_digests(embeddings)
     copies = rows.where("digest IS NOT NULL").groupBy("digest", "label", "vector")
-    vectors = stage(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("rows")), "vectors")
+    distinct = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("rows"))
+    vectors = stage(distinct, "vectors")
     axes = principal_axes(vectors)
     leading = vectors.withColumns({"width": F.size("vector"), "lead": F.lit(0.0)})
     leading = leading.mapInArrow(partial(_set_leads, axes=axes), leading.schema)
@@ -58,7 +59,7 @@ def vector_duplicate_groups(
     summary = (
         ordered.select("digest", "number", "node", "rows")
         .join(found.groupBy("number").agg(F.sum("links").alias("links")), "number", "left")
-        .join(connected_components(found.where("a != b")), "node", "left")
+        .join(connected_components(measure(found.where("a != b"))), "node", "left")
         .select(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("rows") - 1).alias("links"),
@@ -76,7 +77,7 @@ def vector_duplicate_groups(
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The principal axes, as columns by falling variance, of all vectors of the commonest length."""
+    """The principal axes, as columns by falling variance, of the vectors of the usual length."""
     widths = vectors.groupBy(F.size("vector").alias("width")).count()
     commonest = widths.orderBy(F.desc("count"), "width").first()
     if commonest is None:

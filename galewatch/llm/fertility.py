@@ -157,7 +157,9 @@ def _measurer(piece_model: bytes, ranks: dict[bytes, int]) -> TextWork:
     if not is_fallback.any():
         raise ValueError("The SentencePiece model must have byte fallback")
     is_fallback[[pieces.piece_to_id(f"<0x{code:02X}>") for code in b"\t\n\r"]] = False
-    byte_level = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    byte_level = tiktoken.Encoding(
+        "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
     def encode(words: list[bytes]) -> list[bytes]:
         """Each word's pieces, then minus its number of byte-level tokens."""

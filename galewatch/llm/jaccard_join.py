@@ -28,7 +28,7 @@ from galewatch.llm.texts import text_slices, utf8
 from galewatch.llm.tiles import paired_tiles
 from galewatch.operators.components import connected_components
 from galewatch.operators.joins import lookup
-from galewatch.plans.checkpoints import checkpoint, measure, stage
+from galewatch.plans.checkpoints import Measured, checkpoint, measure, stage
 from galewatch.plans.execution import short_lived_shuffles
 
 TILE_SHINGLES = 2**17
@@ -78,7 +78,7 @@ def near_duplicate_groups(
         .union(labels)
         .union(_remaining_links(buckets, labels, candidates, rule, tile_shingles))
     )
-    components = connected_components(checkpoint(links.toDF("a", "b").where("a != b")))
+    components = connected_components(measure(links.toDF("a", "b").where("a != b")))
     return sketched.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -142,7 +142,7 @@ def _buckets(sets: DataFrame) -> DataFrame:
         return stage(small.distinct().union(crowded), "buckets")
 
 
-def _anchor_links(buckets: DataFrame, candidates: DataFrame, rule: JaccardRule) -> DataFrame:
+def _anchor_links(buckets: DataFrame, candidates: DataFrame, rule: JaccardRule) -> Measured:
     """The links between each set and the most typical set that it shares a bucket with."""
     pivots = buckets.groupBy("bucket").agg(F.max(F.struct("typicality", "doc_id")).alias("pivot"))
     anchors = checkpoint(
@@ -154,13 +154,15 @@ def _anchor_links(buckets: DataFrame, candidates: DataFrame, rule: JaccardRule)
     texts = candidates.select("doc_id", "text")
     anchor_texts = texts.toDF("anchor", "anchor_text").join(anchors, "anchor", "semi")
     pairs = lookup(anchors.join(texts, "doc_id"), anchor_texts, ["anchor"], spread_by=["doc_id"])
-    return checkpoint(pairs.mapInArrow(partial(_verify_pairs, rule=rule), "a long, b long"))
+    return measure(pairs.mapInArrow(partial(_verify_pairs, rule=rule), "a long, b long"))
 
 
 def _verify_pairs(batches: Iterable[pa.RecordBatch], rule: JaccardRule) -> Iterator[pa.RecordBatch]:
     for pairs, texts in text_slices(batches):
         own, other = rule.shingles(texts), rule.shingles(pairs["anchor_text"].to_pylist())
-        difference = [len(np.setxor1d(own[i], other[i], assume_unique=True)) for i in range(len(own))]
+        difference = [
+            len(np.setxor1d(own[row], other[row], assume_unique=True)) for row in range(len(own))
+        ]
         linked = pairs.filter(rule.allows(np.array(difference), own.sizes, other.sizes))
         yield pa.record_batch({"a": linked["doc_id"], "b": linked["anchor"]})
 
@@ -214,7 +216,9 @@ def _place_in_tiles(unsettled: DataFrame, candidates: DataFrame, tile_size: int)
     return sized.select("doc_id", "label", tile.alias("tile"))
 
 
-def _compare_tiles(batches: Iterable[pa.RecordBatch], rule: JaccardRule) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    batches: Iterable[pa.RecordBatch], rule: JaccardRule
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = []
         for left, right in zip(batch["left"], batch["right"]):

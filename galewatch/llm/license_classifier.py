@@ -84,7 +84,8 @@ class LicenseClassifier:
 
         def loss(choice: tuple[float, float]) -> float:
             temperature, bias = choice
-            right = _softmax(logits / temperature + bias * unknown)[np.arange(len(classes)), classes]
+            scaled = _softmax(logits / temperature + bias * unknown)
+            right = scaled[np.arange(len(classes)), classes]
             return -np.log(right + 1e-12).mean()
 
         temperature, bias = min(product(np.geomspace(0.5, 4, 7), np.linspace(-3, 3, 13)), key=loss)
@@ -110,7 +111,8 @@ class LicenseClassifier:
             following = digits.take(ends + 1, mode="clip")
             longer = (following > 0) & (ends + 1 < words.indexes.offsets[owners + 1])
             ends = ends[longer] + 1
-            found.append((owners[longer], codes[longer] * (len(self._words) + 1) + following[longer]))
+            extended = codes * (len(self._words) + 1) + following
+            found.append((owners[longer], extended[longer]))
         return tuple(map(np.concatenate, zip(*found)))
 
 

@@ -1,4 +1,4 @@
-"""Finding licence notices: a classifier proposes a paragraph's family, and a template confirms it."""
+"""Finding licence notices: a classifier proposes a paragraph's family, a template confirms it."""
 
 import random
 import re
@@ -44,7 +44,8 @@ def train_classifier(
     lookalikes = [text.encode() for text in LOOKALIKES]
     classifier = LicenseClassifier(notices, [*lookalikes, *(text for text, _ in own)])
 
-    drawn = [text[start:end] for [text] in _draw(documents, sample_rows) for start, end in _spans(text)]
+    sample = _draw(documents, sample_rows)
+    drawn = [text[start:end] for [text] in sample for start, end in _spans(text)]
     features, every_class = classifier.features(drawn), np.array(list(classes.values()))
     ordinary = [
         paragraph
@@ -125,7 +126,8 @@ def _variants(seeds: Examples, ordinary: list[bytes], chance: random.Random) ->
         for _ in range(VARIANTS_PER_NOTICE):
             lost = chance.sample(range(len(words)), chance.randint(0, len(words) // 8))
             kept = [word for place, word in enumerate(words) if place not in lost]
-            before, after = (chance.choice([b"", chance.choice(ordinary or [b""])]) for _ in range(2))
+            context = chance.choices(ordinary or [b""], k=2)
+            before, after = (chance.choice([b"", paragraph]) for paragraph in context)
             variants.append((b" ".join([before, *kept, after]), family))
         variants += [(word, UNKNOWN) for word in words]
     return variants

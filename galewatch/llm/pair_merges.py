@@ -17,7 +17,8 @@ class PairMerger:
     """The unions of a vocabulary, in an open-addressing table keyed by the ids of both halves."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_TOKEN:
+        has_all_bytes = all(bytes([byte]) in ranks for byte in range(256))
+        if not has_all_bytes or max(ranks.values()) >= _NO_TOKEN:
             raise ValueError("A vocabulary needs a token for every byte, and ranks below 2^24 - 1")
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._unions = {

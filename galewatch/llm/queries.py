@@ -126,7 +126,10 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as it is read back from freshly written archive packages."""
     folder = scratch_folder(spark, "archives")
     write_packages(read_table(spark, data_dir, "pages"), folder, utc_now())
-    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    digests = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = read_packages(spark, folder).withColumns(digests)
     narrow = records.select("page_id", "record_id", "record_type", "refers_to_record", *digests)
     resolved = resolve_revisits(narrow, carry=list(digests))

@@ -59,7 +59,7 @@ def hashed_words(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
 
 
 class TextCnn:
-    """The network. `buckets` get an embedding each, whose first value starts as their `evidence`."""
+    """The network. Each of `buckets` gets an embedding, which starts from its `evidence`."""
 
     def __init__(self, buckets: np.ndarray, evidence: np.ndarray, settings: Settings = Settings()):
         self.settings = settings
@@ -89,7 +89,7 @@ class TextCnn:
         return self._forward(self.windows(texts))[0]
 
     def windows(self, texts: list[bytes]) -> Ragged:
-        """Each text's windows as embedding rows, less those of zero vectors, to which none responds."""
+        """Each text's windows as embedding rows, but for all-zero ones: no filter responds."""
         words, buckets = hashed_words(texts)
         rows = np.vstack([self._row_of_bucket[buckets], np.zeros(buckets.shape[1], np.uint8)])
         gap = self._reach - 1
@@ -164,7 +164,7 @@ class TextCnn:
 def train(
     texts: list[bytes], labels: np.ndarray, importance: np.ndarray, settings: Settings = Settings()
 ) -> TextCnn:
-    """A network fitted to texts with labels 0 and 1. Without both, it gives every text one score."""
+    """A network fitted to texts with labels 0 and 1. Without both, all texts get one score."""
     runs = bounded_runs(np.array([len(text) for text in texts]), SLICE_BYTES)
     texts_with = np.zeros((2, 2**HASH_BITS), np.int32)
     for run in runs:

@@ -107,7 +107,8 @@ def _sample(documents: DataFrame, known: DataFrame, bound: SampleBound) -> DataF
     turn = F.row_number().over(Window.partitionBy("toxic").orderBy("draw"))
     in_turn = sizes.where(F.col("size") <= bound.text_bytes).withColumn("turn", turn)
     so_far = in_turn.withColumn("bytes", F.sum("size").over(Window.orderBy("turn", "toxic")))
-    return found.join(F.broadcast(so_far.where(F.col("bytes") <= bound.text_bytes)), "doc_id", "semi")
+    within_bound = so_far.where(F.col("bytes") <= bound.text_bytes)
+    return found.join(F.broadcast(within_bound), "doc_id", "semi")
 
 
 def _fit(sample: DataFrame, known: DataFrame, settings: Settings) -> TextCnn:

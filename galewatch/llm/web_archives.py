@@ -119,9 +119,11 @@ def _record_id(*parts: Column | str) -> Column:
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The `record_id` of each revisit, with the record and URL that it refers to."""
     large = rows.where(F.isnotnull("page_id") & (F.octet_length("text") >= min_bytes))
-    keyed = checkpoint(large.select("page_id", "record_id", "url", F.sha2("text", 256).alias("key")))
+    key = F.sha2("text", 256).alias("key")
+    keyed = checkpoint(large.select("page_id", "record_id", "url", key))
     responses = keyed.groupBy("key").agg(
-        F.max(F.struct("page_id", "record_id", "url")).alias("response"), F.count("*").alias("pages")
+        F.max(F.struct("page_id", "record_id", "url")).alias("response"),
+        F.count("*").alias("pages"),
     )
     copies = lookup(keyed, responses.where("pages > 1"), ["key"], spread_by=["page_id"])
     return copies.where("page_id < response.page_id").select("record_id", "response").distinct()
@@ -218,7 +220,8 @@ def _per_package(spark: SparkSession, path: str, describe, schema: pa.Schema) ->
         for package in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             with _opened(package) as file:
                 for rows in batched(describe(file), 10_000):
-                    yield pa.RecordBatch.from_pylist([r | {"package": package} for r in rows], schema)
+                    named = [row | {"package": package} for row in rows]
+                    yield pa.RecordBatch.from_pylist(named, schema)
 
     listed = spark.read.format("binaryFile").load(path).select("path")
     return listed.mapInArrow(run, from_arrow_schema(schema))
