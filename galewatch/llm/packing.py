@@ -6,9 +6,10 @@ best. Every task packs the documents that it reads, so nothing is shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate, chain
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
+from galewatch.llm.arrays import Ragged
 from galewatch.llm.texts import text_slices, utf8
 from galewatch.llm.words import WordCache
 
@@ -178,16 +180,25 @@ def _load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = "It's one  of the 12 Ünicode tests,\n in the end. "
+    probe = "It's one  of the 12 Ünicode tests,\n in the end.\nA f(x)=y_z; "
     by_words = _word_tokenizer(tokenizer)([probe.encode()]).values.tolist()
     if by_words != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokeniser in {path} does not encode each word by itself")
     return tokenizer
 
 
-def _word_tokenizer(tokenizer: Tokenizer) -> WordCache:
+def _word_tokenizer(tokenizer: Tokenizer) -> Callable[[list[bytes]], Ragged]:
     tokenizer.encode_special_tokens = True
-    return WordCache(partial(_encode_words, tokenizer))
+    tokenize = WordCache(partial(_encode_words, tokenizer))
+    normalizer = tokenizer.normalizer
+    if normalizer is None or normalizer.normalize_str(ascii_uppercase) != ascii_lowercase:
+        return tokenize
+
+    # Capitals may go early, and so share the cache, unless a combining accent could follow one.
+    def folded(text: bytes) -> bytes:
+        return text if b"\xcc" in text or b"\xcd" in text else text.lower()
+
+    return lambda texts: tokenize(list(map(folded, texts)))
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase, punctuation, whitespace
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -68,10 +68,11 @@ def ngram_hashes(words: Ragged, width: int) -> Ragged:
 class WordCache:
     """Tokenises texts by tokenising each distinct word once.
 
-    Texts are cut before every space that stands alone between two other characters, so a word
-    keeps its leading space. That is exact for tokenisers whose tokens never reach across such a
-    cut. `encode` returns the int32 ids of each word as one buffer. At most `capacity` short words
-    are remembered between calls; the others are encoded again when they recur.
+    Texts are cut before a lone space, so a word keeps its leading space; between an ASCII letter
+    and punctuation or a line break; and between a lone line break and an ASCII letter. That is
+    exact for tokenisers whose tokens never reach across such cuts. `encode` returns the int32 ids
+    of each word as one buffer. At most `capacity` short words are remembered between calls; the
+    others are encoded again when they recur.
     """
 
     LONGEST_REMEMBERED = 48
@@ -83,7 +84,7 @@ class WordCache:
 
     def __call__(self, texts: list[bytes]) -> Ragged:
         """The token ids of each text."""
-        words = _cut_at_lone_spaces(texts)
+        words = _cut_between_tokens(texts)
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         missing = [at for at, found in enumerate(ids) if found is None]
@@ -95,19 +96,31 @@ class WordCache:
         return words.indexes.expand(Ragged.of_bytes(ids, np.int32))
 
 
-# The first bytes of the UTF-8 forms of all Unicode white space, and the control characters.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
-
-
-def _cut_at_lone_spaces(texts: list[bytes]) -> Words:
-    joined = Ragged.of_bytes(texts, np.uint8)
-    data = joined.values
-    spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[(data[spaces - 1] > SPACE) & ~_MAY_START_SPACE[data[spaces + 1]]]] = True
-    cuts[joined.offsets] = True
+# Kinds of bytes. Control characters and the first bytes of wide spaces may be white space.
+_OTHER, _LETTER, _PUNCTUATION, _LINE_BREAK, _SPACE, _MAYBE_SPACE = range(6)
+_KINDS = {
+    **dict.fromkeys([*range(SPACE), 0xC2, 0xE1, 0xE2, 0xE3], _MAYBE_SPACE),
+    **dict.fromkeys(ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(punctuation.encode(), _PUNCTUATION),
+    ord("\n"): _LINE_BREAK,
+    SPACE: _SPACE,
+}
+_KIND_OF_BYTE = bytes(_KINDS.get(byte, _OTHER) for byte in range(256))
+
+
+def _cut_between_tokens(texts: list[bytes]) -> Words:
+    joined, starts = b"".join(texts), running_total(list(map(len, texts)))
+    kinds = np.frombuffer(joined.translate(_KIND_OF_BYTE), np.uint8)
+    before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
+    cuts = np.zeros(len(kinds) + 1, bool)
+    cuts[1:-2] = (here == _SPACE) & (before <= _PUNCTUATION) & (after <= _PUNCTUATION)
+    cuts[1:-2] |= (before == _LETTER) & ((here == _PUNCTUATION) | (here == _LINE_BREAK))
+    visible = (before == _LETTER) | (before == _PUNCTUATION)
+    cuts[2:-1] |= visible & (here == _LINE_BREAK) & (after == _LETTER)
+    cuts[starts] = True
     offsets = np.flatnonzero(cuts)
-    return _indexed(Ragged(data, offsets), np.searchsorted(offsets, joined.offsets))
+    words = Ragged(np.frombuffer(joined, np.uint8), offsets)
+    return _indexed(words, np.searchsorted(offsets, starts))
 
 
 def _indexed(words: Ragged, text_offsets: np.ndarray) -> Words:
