@@ -16,13 +16,15 @@ ODD_TEXTS = [
     " \t\n",
     "one",
     "It's  Two,\r\nlines.\n\nThe end \n",
-    "ÉΣ 漢字 🙂 x  y É \x00\x01 z",
+    "ÉΣ 漢字 🙂\u00a0x \u2003y E\u0301 \x00\x01 z",
     "a <|endoftext|> b",
     "x" * 3000,
 ]
 
 # Short texts that are dense in the characters at which tokenisers cut.
-tricky_texts = strategies.text("aetHsE'.,_!1 \n\r\t\x01\x1c\x85  ́éİ×漢🙂", max_size=24)
+tricky_texts = strategies.text(
+    "aetHsE'.,_!1 \n\r\t\x01\x1c\x85\u00a0\u2003\u0301éİ×漢🙂", max_size=24
+)
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
