@@ -43,10 +43,12 @@ class TemperatureCorrection:
     drifts: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "TemperatureCorrection":
+    def fit(
+        cls, examples: DataFrame, max_revision: float = MAX_REVISION
+    ) -> "TemperatureCorrection":
         """Learn from the examples that have a final temperature."""
         revision = F.col("final_temperature") - F.col("raw_temperature")
-        bounded = F.signum(revision) * F.least(F.abs(revision), F.lit(MAX_REVISION))
+        bounded = F.signum(revision) * F.least(F.abs(revision), F.lit(max_revision))
         sums = checkpoint(
             examples.where(revision.isNotNull())
             .groupBy("city", "lead_days")

@@ -10,48 +10,54 @@ from pyspark.sql import functions as F
 from galewatch.forecasts.city_days import PLAUSIBLE_MAGNITUDE
 from galewatch.schemas import MEASURES
 
-# WMO weather codes run from 0 to 99, so more classes than this can only be junk.
-MAX_CODES = 100
+# WMO codes run from 0 to 99. Any other shares the class of its remainder while splits are chosen.
+SPLIT_CLASSES = 100
 TREE_DEPTH = 7
 
 
-def _features() -> Column:
+def _features(magnitude: float) -> Column:
     """The measures as a vector, with NaN, infinities and sentinels pulled into range."""
-    low, high = F.lit(-PLAUSIBLE_MAGNITUDE), F.lit(PLAUSIBLE_MAGNITUDE)
-    bounded = (F.greatest(F.least(name, high), low) for name in MEASURES)
+    bounded = (F.greatest(F.least(name, F.lit(magnitude)), F.lit(-magnitude)) for name in MEASURES)
     return array_to_vector(F.array(*bounded)).alias("features")
 
 
 @dataclass(frozen=True)
 class WeatherCodeModel:
-    """A tree whose classes are places in `codes`. There is none without training rows."""
+    """A tree, and the commonest code in each of its leaves. There is none without training rows."""
 
-    codes: list[int]
     tree: DecisionTreeClassificationModel | None
+    leaf_codes: list[int]
+    magnitude: float
 
     @classmethod
-    def fit(cls, silver: DataFrame) -> "WeatherCodeModel":
-        """Learn from all rows that have a code."""
-        frequencies = silver.where("weather_code IS NOT NULL").groupBy("weather_code").count()
-        commonest = frequencies.orderBy(F.desc("count"), "weather_code").take(MAX_CODES)
-        codes = [row.weather_code for row in commonest]
-        if len(codes) < 2:
-            return cls(codes, None)
+    def fit(
+        cls, silver: DataFrame, depth: int = TREE_DEPTH, magnitude: float = PLAUSIBLE_MAGNITUDE
+    ) -> "WeatherCodeModel":
+        """Learn from all rows that have a code, however many different codes there are.
+
+        A measure beyond plus or minus `magnitude` counts as that much.
+        """
+        examples = silver.dropna(subset="weather_code").select("weather_code", _features(magnitude))
+        if examples.isEmpty():
+            return cls(None, [], magnitude)
         # Declaring the number of classes saves the classifier a pass over the rows.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(codes)}}
-        label = (F.array_position(F.lit(codes), F.col("weather_code")) - 1).cast("double")
-        examples = silver.where(F.col("weather_code").isin(codes)).select(
-            _features(), label.alias("label", metadata=classes)
+        classes = {"ml_attr": {"type": "nominal", "num_vals": SPLIT_CLASSES}}
+        label = F.pmod("weather_code", F.lit(SPLIT_CLASSES)).cast("double")
+        tree = DecisionTreeClassifier(maxDepth=depth, seed=0, leafCol="leaf").fit(
+            examples.select("features", label.alias("label", metadata=classes))
         )
-        return cls(codes, DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=0).fit(examples))
+        votes = tree.transform(examples).groupBy("leaf", "weather_code").count()
+        commonest = F.min_by("weather_code", F.struct(-F.col("count"), "weather_code"))
+        codes = dict(votes.groupBy("leaf").agg(commonest).collect())
+        return cls(tree, [codes[leaf] for leaf in sorted(codes)], magnitude)
 
     def predict(self, silver: DataFrame) -> DataFrame:
         """Add `predicted_code`, always one seen in training, or null if nothing was."""
         if self.tree is None:
-            only_code = self.codes[0] if self.codes else None
-            return silver.withColumn("predicted_code", F.lit(only_code).cast("int"))
-        code = F.get(F.lit(self.codes), F.col("prediction").cast("int")).alias("predicted_code")
-        return self.tree.transform(silver.select("*", _features())).select(*silver.columns, code)
+            return silver.withColumn("predicted_code", F.lit(None).cast("int"))
+        code = F.get(F.lit(self.leaf_codes), F.col("leaf").cast("int")).alias("predicted_code")
+        placed = self.tree.transform(silver.select("*", _features(self.magnitude)))
+        return placed.select(*silver.columns, code)
 
     def repair(self, silver: DataFrame) -> DataFrame:
         """The same rows with every missing code predicted, so that it no longer blocks a load."""
