@@ -29,9 +29,9 @@ def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged replies that hold a usable forecast."""
+    """The logged replies that hold a usable forecast; one that was logged twice counts once."""
     usable = outcomes.successes(outcomes.classify_replies(Tables(spark, data_dir).replies))
-    return usable.select("reply_id", "lat", "lng", "received_at", "n_days", "body")
+    return usable.select("reply_id", "lat", "lng", "received_at", "n_days", "body").distinct()
 
 
 def bronze_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

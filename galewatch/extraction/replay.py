@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.extraction.outcomes import (
+    BACKOFF_SECONDS,
     MAX_ATTEMPTS,
     NO_ANSWER,
+    THROTTLING_STATUSES,
     TIMEOUT_SECONDS,
     classify_replies,
     is_retryable,
@@ -40,27 +42,65 @@ class RecordedService:
             }
         )
 
+    def retry_waits(self, cities: DataFrame) -> DataFrame:
+        """The wait before each retry of each city, worked out and not spent.
+
+        The replies need a column `retry_after` with that header.
+        """
+        replies = self.replies.dropna(subset=PLACE).select(
+            "reply_id", *PLACE, "status", _requested_wait().alias("asked")
+        )
+        entries = F.collect_list(F.struct("turn", F.struct("status", "asked")))
+        by_turn = F.map_from_entries(entries).alias("replies")
+        places = _attempts(replies).groupBy(*PLACE, "attempts").agg(by_turn)
+        asked = lookup(cities, places, PLACE, "left", spread_by=["src_pos"])
+        retries = asked.withColumn("retry_no", F.explode(F.lit(list(range(1, MAX_ATTEMPTS)))))
+        reply = F.try_element_at("replies", F.col("retry_no"))
+        throttled = reply["asked"] > 0
+        backoff = F.element_at(F.lit(list(BACKOFF_SECONDS)), F.col("retry_no"))
+        made = retries.where(F.col("retry_no") < F.coalesce("attempts", F.lit(MAX_ATTEMPTS)))
+        return made.select(
+            "src_pos",
+            "retry_no",
+            reply["status"].alias("status"),
+            F.when(throttled, "retry_after").otherwise("backoff").alias("reason"),
+            F.when(throttled, reply["asked"]).otherwise(backoff).alias("wait_seconds"),
+        )
+
     def _answers(self) -> DataFrame:
         """How a request ends at each place, worked out once however many cities are there."""
         classified = classify_replies(self.replies.dropna(subset=PLACE))
         kept = ["status", "received_at", "outcome", "n_days", *(["body"] * self.keep_bodies)]
-        distinct = classified.select("reply_id", *PLACE, "elapsed_ms", *kept).distinct()
-
-        # Spark applies the filter on the row number before the shuffle too, so no place is hot.
-        place = Window.partitionBy(*PLACE)
-        turn = F.col("turn")
-        reachable = distinct.withColumn("turn", F.row_number().over(place.orderBy("reply_id")))
-        reachable = reachable.where(turn <= MAX_ATTEMPTS)
-
-        settled_at = F.min(F.when(~is_retryable(F.col("status")), turn)).over(place)
-        used = reachable.withColumn("attempts", F.coalesce(settled_at, F.lit(MAX_ATTEMPTS)))
         unanswered = F.col("attempts") - F.count("*")
         return (
-            used.where("turn <= attempts")
+            _attempts(classified.select("reply_id", *PLACE, "elapsed_ms", *kept))
             .groupBy(*PLACE, "attempts")
             .agg(
                 (F.sum("elapsed_ms") + unanswered * TIMEOUT_MS).alias("elapsed_ms"),
-                F.max(F.when(turn == F.col("attempts"), F.struct(*kept))).alias("last"),
+                F.max(F.when(F.col("turn") == F.col("attempts"), F.struct(*kept))).alias("last"),
             )
             .select(*PLACE, "attempts", "elapsed_ms", "last.*")
         )
+
+
+def _attempts(replies: DataFrame) -> DataFrame:
+    """The replies that a request uses up, each with its `turn` and the place's `attempts`."""
+    # Spark applies the filter on the row number before the shuffle too, so no place is hot.
+    place = Window.partitionBy(*PLACE)
+    turn = F.col("turn")
+    numbered = replies.distinct().withColumn("turn", F.row_number().over(place.orderBy("reply_id")))
+    reachable = numbered.where(turn <= MAX_ATTEMPTS)
+    settled_at = F.min(F.when(~is_retryable(F.col("status")), turn)).over(place)
+    used = reachable.withColumn("attempts", F.coalesce(settled_at, F.lit(MAX_ATTEMPTS)))
+    return used.where("turn <= attempts")
+
+
+def _requested_wait() -> Column:
+    """The seconds that a throttling reply's `retry_after` asks for, as a number or an HTTP date."""
+    header = F.when(F.col("status").isin(*THROTTLING_STATUSES), F.trim("retry_after"))
+    # The date is parsed as an instant and `received_at` is UTC, so the session's zone has no part.
+    until = F.try_to_timestamp(F.substring(header, 6, 24), F.lit("dd MMM yyyy HH:mm:ss z"))
+    received = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    seconds = F.when(header.rlike(r"\A\d+\z"), header.cast("double"))
+    is_date = header.rlike(r"\A\w{3}, \d\d \w{3} \d{4} \d\d:\d\d:\d\d GMT\z")
+    return seconds.when(is_date, (F.unix_micros(until) - received) / 1e6)

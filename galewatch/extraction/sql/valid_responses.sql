@@ -1,3 +1,3 @@
-SELECT reply_id, lat, lng, received_at, n_days, body
+SELECT DISTINCT reply_id, lat, lng, received_at, n_days, body
 FROM {{classified_replies}}
 WHERE outcome = 'ok'

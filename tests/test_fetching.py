@@ -8,6 +8,7 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from galewatch.extraction import client, outcomes, queries
 from galewatch.extraction.live import SERVICE_URL_SETTING, LiveService
@@ -91,7 +92,7 @@ def test_live_requests_follow_the_retry_policy_and_are_made_once(spark, tmp_path
     assert fixed_parts == {("auto", "-7.5", 10)}
     assert len(requests[0]["daily"].split(",")) == 7
     times = [r["at"] for r in requests if r["latitude"] == "2.0"]
-    assert all(times[n + 1] - times[n] >= 0.05 * 2**n for n in range(3))
+    assert all(times[n + 1] - times[n] >= 0.05 * wait for n, wait in enumerate((0, 2, 4)))
 
 
 def test_live_requests_stay_under_ten_cities_a_second(spark, tmp_path):
@@ -123,10 +124,10 @@ class Answer(io.BytesIO):
 @pytest.mark.parametrize(
     ("event", "reply"),
     [
-        (Answer("°C".encode()), (200, "°C")),
-        (HTTPError("", 429, "slow down", {}, io.BytesIO()), (429, None)),
-        (URLError("no route"), (None, None)),
-        (TimeoutError(), (None, None)),
+        (Answer("°C".encode()), (200, "°C", None)),
+        (HTTPError("", 429, "slow down", {"Retry-After": "7"}, io.BytesIO()), (429, None, "7")),
+        (URLError("no route"), (None, None, None)),
+        (TimeoutError(), (None, None, None)),
     ],
 )
 def test_http_failures_become_replies(monkeypatch, event, reply):
@@ -137,3 +138,38 @@ def test_http_failures_become_replies(monkeypatch, event, reply):
 
     monkeypatch.setattr(client, "urlopen", urlopen)
     assert client.http_get("https://forecasts.invalid", 10) == reply
+
+
+@pytest.mark.parametrize(
+    ("status", "header", "seconds"),
+    [
+        (429, " 3 ", 3),
+        (503, "Thu, 01 Jan 1970 00:02:00 GMT", 20),
+        (503, "Thu, 01 Jan 1970 00:01:00 GMT", 0),
+        (500, "3", 0),
+        (429, "soon", 0),
+        (429, None, 0),
+    ],
+)
+def test_only_a_throttling_reply_can_ask_for_a_wait(status, header, seconds):
+    assert client.requested_wait(client.Reply(status, None, header), now=100) == seconds
+
+
+def test_a_live_retry_waits_as_asked_even_if_the_backoff_is_longer(monkeypatch):
+    script = iter([(429, None, "7"), (429, None, "0"), (503, None, "1"), (503, None, "9")])
+    waits = []
+    monkeypatch.setattr(client.time, "sleep", waits.append)
+    assert client.PacedClient("", 0, 1, lambda *_: next(script))._fetch(1, 2)["attempts"] == 4
+    assert waits == [7, 2, 1]
+
+
+def test_a_replay_logs_the_waits_of_every_city(spark):
+    replies = rows.replies(spark, *({"status": status} for status in (429, 500, 503, 429)))
+    header = F.expr("if(reply_id = 3, 'Mon, 01 Jul 2024 06:00:30 GMT', '3')")
+    service = RecordedService(replies.withColumn("retry_after", header))
+    assert rows.values(service.retry_waits(rows.city_list(spark, {}, {"lat": None}))) == [
+        (1, 1, 429, "retry_after", 3),
+        (1, 2, 500, "backoff", 2),
+        (1, 3, 503, "retry_after", 30),
+        *((2, retry, None, "backoff", wait) for retry, wait in ((1, 0), (2, 2), (3, 4))),
+    ]
