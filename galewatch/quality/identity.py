@@ -9,13 +9,16 @@ from galewatch.plans.checkpoints import checkpoint
 
 
 def folded_name(name: Column) -> Column:
-    """`name` without accents, case or outer spaces. Only the decomposition needs Python."""
+    """`name` without accents, case or outer spaces; a dotless i counts as i.
+
+    Spark has neither Unicode decomposition nor full case folding, so those two need Python.
+    """
 
     @F.pandas_udf("string")
-    def decomposed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD")
+    def caseless(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFD").str.casefold()
 
-    return F.trim(F.lower(F.regexp_replace(decomposed(name), r"\p{M}", "")))
+    return F.trim(F.translate(F.regexp_replace(caseless(name), r"\p{M}", ""), "ı", "i"))
 
 
 def name_variants(cities: DataFrame) -> DataFrame:
