@@ -20,7 +20,8 @@ from galewatch.extraction.replay import RecordedService
 from galewatch.functions.risk import CutOffs
 from galewatch.functions.times import utc_now
 from galewatch.jobs import imports, publish, stages
-from galewatch.jobs.refresh import run_refresh
+from galewatch.jobs.delivery import run_delivery
+from galewatch.jobs.refresh import RefreshFailed, run_refresh
 from galewatch.schemas import CITY_LIST, REPLIES, SELECTIONS
 from galewatch.session import build_session
 from galewatch.sources.database import Database
@@ -29,11 +30,19 @@ from galewatch.sources.landing import stream_bronze, stream_replies, stream_silv
 from galewatch.sources.layer_files import write_parquet
 from galewatch.streaming import escalations, latest, outages, volume
 from galewatch.streaming.bronze import append_distinct, append_gold, refresh_warehouse
+from galewatch.warehouse.backfill import backfill
+from galewatch.warehouse.compaction import TARGET_FILE_BYTES, compact_facts
 from galewatch.warehouse.export import export_warehouse, read_exported
 from galewatch.warehouse.ledger import load_new_runs
-from galewatch.warehouse.load import load_good_rows, load_runs
+from galewatch.warehouse.load import LoadedRuns, load_good_rows, load_runs
 from galewatch.warehouse.rescore import rescore
 from galewatch.warehouse.store import Warehouse
+from galewatch.warehouse.sync import sync_warehouse
+
+# What a command returns: why it failed, or None.
+Failure = str | None
+
+log = logging.getLogger("galewatch")
 
 LOADS = {"runs": load_runs, "new-runs": load_new_runs, "good-rows": load_good_rows}
 
@@ -49,47 +58,73 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit status."""
+    """Run one command. The exit status is 1 if input is missing or any run was not taken."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("galewatch").setLevel(logging.INFO)
-    args.run(build_session(dict(setting.split("=", 1) for setting in args.conf)), args)
-    return 0
+    log.setLevel(logging.INFO)
+    try:
+        failure = args.run(build_session(dict(pair.split("=", 1) for pair in args.conf)), args)
+    except (FileNotFoundError, RefreshFailed) as error:
+        failure = str(error)
+    if failure:
+        log.error("%s failed: %s", args.command, failure)
+    return 1 if failure else 0
 
 
-def _bronze(spark: SparkSession, args: Namespace) -> None:
+def _bronze(spark: SparkSession, args: Namespace) -> Failure:
     """Fetch a forecast for every listed city."""
-    service = _service(spark, args)
-    stages.run_bronze(spark, args.city_list, args.bronze, args.failures, service, args.run_id)
+    paths = args.city_list, args.bronze, args.failures
+    counts = stages.run_bronze(spark, *paths, _service(spark, args), args.run_id)
+    return None if counts.succeeded else "no city could be fetched"
 
 
-def _silver(spark: SparkSession, args: Namespace) -> None:
+def _silver(spark: SparkSession, args: Namespace) -> Failure:
     """Flatten and clean bronze into silver CSV and Parquet."""
-    stages.run_silver(spark, args.bronze, args.silver)
+    n_rows, n_failed_runs = stages.run_silver(spark, args.bronze, args.silver)
+    if n_failed_runs:
+        return f"{n_failed_runs} run(s) hold a malformed date or time"
+    return None if n_rows else "no response holds a forecast day"
 
 
-def _gold(spark: SparkSession, args: Namespace) -> None:
+def _gold(spark: SparkSession, args: Namespace) -> Failure:
     """Score silver, write gold and load it into the warehouse."""
-    cut_offs = _cut_offs(args)
-    stages.run_gold(spark, args.silver, args.gold, args.warehouse, args.format, cut_offs=cut_offs)
+    paths = args.silver, args.gold, args.warehouse
+    return _refusal(stages.run_gold(spark, *paths, args.format, cut_offs=_cut_offs(args)))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run all three stages, or go on with a run that stopped."""
-    service = _service(spark, args)
-    run_refresh(spark, args.city_list, args.run_folder, args.warehouse, service, args.run_id)
+    paths = args.city_list, args.run_folder, args.warehouse
+    run_refresh(spark, *paths, _service(spark, args), args.run_id, must_load=True)
+
+
+def _deliver(spark: SparkSession, args: Namespace) -> Failure:
+    """Clean, score and load one delivery of bronze, as a scheduled task."""
+    result = run_delivery(spark, args.bronze, args.run_folder, args.warehouse)
+    return f"{result.outcome}: {result.cause}" if result.exit_status else None
 
 
-def _load(spark: SparkSession, args: Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> Failure:
     """Score silver and load it, without writing gold."""
     gold = stages.read_scored(spark, args.silver, args.format, _cut_offs(args))
-    LOADS[args.mode](Warehouse(spark, args.warehouse), gold, utc_now())
+    loaded = LOADS[args.mode](Warehouse(spark, args.warehouse), gold, utc_now())
+    if isinstance(loaded, LoadedRuns):
+        return _refusal(loaded)
+    return "no row could be stored" if loaded.isEmpty() else None
 
 
-def _follow(spark: SparkSession, args: Namespace) -> None:
+def _refusal(loaded: LoadedRuns) -> Failure:
+    refused = loaded.refused_runs.count()
+    return f"{refused} run(s) refused; see the warehouse's refused_rows" if refused else None
+
+
+def _follow(spark: SparkSession, args: Namespace) -> Failure:
     """Load the bronze deliveries that are new in a landing folder."""
-    deliveries = stream_bronze(spark, args.landing)
-    refresh_warehouse(deliveries, args.warehouse, args.folder, args.every).awaitTermination()
+    deliveries, lost = stream_bronze(spark, args.landing), []
+    refresh_warehouse(
+        deliveries, args.warehouse, args.folder, args.every, on_lost_runs=lost.append
+    ).awaitTermination()
+    return f"{sum(lost)} run(s) failed in cleaning or were refused" if lost else None
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +169,28 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _rescore(spark: SparkSession, args: Namespace) -> None:
     """Score the stored facts again with other cut-offs."""
-    _show(rescore(Warehouse(spark, args.warehouse).facts, _cut_offs(args), utc_now()))
+    now = utc_now()
+    changes = args.output or f"{args.warehouse}/rescores/{now:%Y%m%dT%H%M%S.%f}"
+    _show(rescore(Warehouse(spark, args.warehouse).facts, _cut_offs(args), now, changes))
+    log.info("All changes are listed in %s", changes)
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Fill holes in the history from archived bronze arrays and silver CSV files."""
+    archives = (
+        with_file_ids(read_whole_files(spark, path, "archive"))
+        for path in (args.arrays, args.silver)
+    )
+    filled = backfill(Warehouse(spark, args.warehouse), *archives, utc_now())
+    filled.refused_files.write.json(args.refusals, mode="append")
+    _show(filled.city_days.groupBy("action").count())
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy a warehouse's two tables to a new one whose facts lie in few files per date."""
+    old, new = Warehouse(spark, args.warehouse), Warehouse(spark, args.new_warehouse)
+    log.info("%s", compact_facts(spark, old.facts.path, new.facts.path, args.file_bytes))
+    new.cities.write(old.cities.read(), "errorifexists")
 
 
 def _import_bronze(spark: SparkSession, args: Namespace) -> None:
@@ -154,6 +210,11 @@ def _export_database(spark: SparkSession, args: Namespace) -> None:
     export_warehouse(Warehouse(spark, args.warehouse), Database.from_settings(spark, args.url))
 
 
+def _sync_database(spark: SparkSession, args: Namespace) -> None:
+    """Send a relational database the cities and facts that are new or changed."""
+    sync_warehouse(Warehouse(spark, args.warehouse), Database.from_settings(spark, args.url))
+
+
 def _service(spark: SparkSession, args: Namespace) -> Service:
     if args.replies:
         return RecordedService(spark.read.schema(REPLIES).parquet(args.replies))
@@ -174,7 +235,7 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("galewatch", description="Weather-risk analytics on Spark.")
     parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="command")
 
     def command(name: str, run: Callable, *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -188,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     command("silver", _silver, "bronze", "silver")
     gold = command("gold", _gold, "silver", "gold", "warehouse")
     refresh = command("refresh", _refresh, "city_list", "run_folder", "warehouse")
+    command("deliver", _deliver, "bronze", "run_folder", "warehouse")
     load = command("load", _load, "silver", "warehouse")
     follow = command("follow", _follow, "landing", "warehouse", "folder")
     stream = command("stream", _stream, "landing", "folder")
@@ -196,23 +258,26 @@ def _parser() -> argparse.ArgumentParser:
     indicators = command("indicators", _indicators, "warehouse")
     sql = command("sql", _sql, "warehouse", "statement")
     query = command("query", _query, "data_dir")
-    backfill = command("rescore", _rescore, "warehouse")
+    rescoring = command("rescore", _rescore, "warehouse")
+    command("backfill", _backfill, "arrays", "silver", "warehouse", "refusals")
+    compact = command("compact", _compact, "warehouse", "new_warehouse")
     command("import-bronze", _import_bronze, "arrays", "bronze", "refusals")
     command("import-database", _import_database, "url", "warehouse")
     command("export-database", _export_database, "warehouse", "url")
+    command("sync-database", _sync_database, "warehouse", "url")
 
     for fetching in (bronze, refresh):
-        fetching.add_argument("--run-id", type=int, default=0)
+        fetching.add_argument("--run-id", type=int, help="by default taken from the clock")
         fetching.add_argument("--url", default=PUBLIC_SERVICE_URL)
         fetching.add_argument(
             "--cities-per-second", type=float, default=LiveService.cities_per_second
         )
         fetching.add_argument("--replies", help="replay these logged replies instead of asking")
-    for scoring in (gold, load, backfill):
+    for scoring in (gold, load, rescoring):
         for field in fields(CutOffs):
             flag = "--" + field.name.replace("_", "-")
             scoring.add_argument(flag, type=float, default=field.default)
-    for reading in (sql, query):
+    for reading in (sql, query, rescoring):
         reading.add_argument("--output", help="write all rows here as Parquet")
     for loading in (gold, load):
         loading.add_argument("--format", choices=stages.SILVER_READERS, default="csv")
@@ -224,6 +289,7 @@ def _parser() -> argparse.ArgumentParser:
         default="runs",
         help="whole valid runs, only those not loaded before, or all valid rows with a quarantine",
     )
+    compact.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--city-list", help="the city list as Parquet, for the regions job")
     for choice in ("--city", "--level"):

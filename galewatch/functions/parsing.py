@@ -33,6 +33,14 @@ def number_or_nan(text: Column) -> Column:
     return F.when(text.isNotNull(), F.coalesce(_cast_if(text, _DECIMAL, "double"), F.lit(math.nan)))
 
 
+def written_double(text: Column) -> Column:
+    """A double as any tool writes it, `inf` and `Infinity` included; NaN for junk."""
+    # Only a text that ends in a letter can be junk that the cast would still accept.
+    plain = (F.right(text, F.lit(1)).between("0", "9")) | ~text.rlike(r"[\d.][dDfF]")
+    number = F.coalesce(F.when(plain, text.try_cast("double")), F.lit(math.nan))
+    return F.when(text.isNotNull(), number)
+
+
 def whole_number(text: Column, kind: str = "int") -> Column:
     """A number without a fraction that fits the integer type `kind`; `3.0` counts as 3."""
     value = F.coalesce(text.try_cast(kind), text.try_cast("double").try_cast(kind))

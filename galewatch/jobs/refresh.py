@@ -21,7 +21,7 @@ from galewatch.sources.layer_files import (
     write_csv,
     write_parquet,
 )
-from galewatch.warehouse.load import load_runs
+from galewatch.warehouse.load import load_runs, refused_rows
 from galewatch.warehouse.store import Warehouse
 
 LOADED_KEYS = schema(city_name=STRING, forecast_date=DATE)
@@ -29,19 +29,25 @@ LOADED_KEYS = schema(city_name=STRING, forecast_date=DATE)
 log = logging.getLogger(__name__)
 
 
+class RefreshFailed(RuntimeError):
+    """A refresh ran to its end without loading anything."""
+
+
 def run_refresh(
     spark: SparkSession,
     city_list_path: str,
     run_folder: str,
     warehouse_folder: str,
     service: Service,
-    run_id: int = 0,
+    run_id: int | None = None,
     loaded_at: datetime | None = None,
+    must_load: bool = False,
 ) -> DataFrame:
     """Fetch, clean, score and load; returns the serving view with this run's rows `refreshed`.
 
     Each stage writes a folder in `run_folder`, and the next one reads it. Calling this again with
     the same folder goes on after the last complete stage, so use a new folder for each new run.
+    With `must_load`, a run that fails, is refused or has no rows raises RefreshFailed.
     """
     bronze, silver, gold, loaded = (
         f"{run_folder}/{name}" for name in ("bronze", "silver", "gold", "loaded")
@@ -66,5 +72,8 @@ def run_refresh(
         files.mark_complete(spark, output)
 
     keys = spark.read.schema(LOADED_KEYS).parquet(loaded).withColumn("refreshed", F.lit(True))
+    if must_load and keys.isEmpty():
+        causes = f"{failures}, {silver}/failed_runs and {refused_rows(warehouse).path}"
+        raise RefreshFailed(f"Nothing was loaded; see {causes}")
     view = serving_view(warehouse.cities.read(), warehouse.facts.read())
     return view.join(keys, LOADED_KEYS.names, "left").fillna({"refreshed": False})

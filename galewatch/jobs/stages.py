@@ -1,18 +1,20 @@
 """The three stages of a refresh, each of which can also be run by itself."""
 
 import logging
+import time
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from galewatch.extraction.outcomes import Service, failures, fetch_counts, to_bronze
 from galewatch.functions.risk import STANDARD_CUT_OFFS, CutOffs
 from galewatch.functions.times import utc_now
-from galewatch.layers.arrival import with_lineage
+from galewatch.layers.arrival import as_one_run, derived_run_id
 from galewatch.layers.cleaning import FILL_VALUE, clean_runs
 from galewatch.layers.scoring import to_gold
 from galewatch.notices import report
-from galewatch.plans.checkpoints import checkpoint
+from galewatch.plans.checkpoints import checkpoint, stage
 from galewatch.plans.execution import concurrently
 from galewatch.sources import layer_files
 from galewatch.sources.bronze_json import read_bronze, write_bronze
@@ -25,18 +27,28 @@ SILVER_READERS = {"csv": layer_files.read_silver_csv, "parquet": layer_files.rea
 log = logging.getLogger(__name__)
 
 
+class SilverCounts(NamedTuple):
+    """The rows that the silver stage wrote, and the runs that it failed."""
+
+    n_rows: int
+    n_failed_runs: int
+
+
 def run_bronze(
     spark: SparkSession,
     city_list_path: str,
     bronze_path: str,
     failures_path: str,
     service: Service,
-    run_id: int = 0,
+    run_id: int | None = None,
 ) -> Row:
     """Fetch every listed city once and overwrite bronze with the usable responses.
 
     A city that fails is listed in `failures_path` and does not stop the run. Returns the counts.
+    Without a `run_id`, the run gets one from the clock.
     """
+    if run_id is None:
+        run_id = derived_run_id(*divmod(time.time_ns() // 1000, 10**6))
     fetched = checkpoint(service(read_city_list(spark, city_list_path)))
     counts, *_ = concurrently(
         spark,
@@ -50,21 +62,21 @@ def run_bronze(
 
 def run_silver(
     spark: SparkSession, bronze_path: str, silver_folder: str, fill: float = FILL_VALUE
-) -> int:
-    """Clean bronze and overwrite `csv` and `parquet` in `silver_folder`; returns the row count.
+) -> SilverCounts:
+    """Clean bronze and overwrite `csv` and `parquet` in `silver_folder`.
 
     A run that fails is listed in `failed_runs` there and does not stop the others.
     """
     cleaned = clean_runs(read_bronze(spark, bronze_path), fill)
     failed_path = f"{silver_folder}/failed_runs"
-    n_rows, *_ = concurrently(
+    n_rows, _, failed = concurrently(
         spark,
         lambda: layer_files.write_parquet(cleaned.silver, f"{silver_folder}/parquet"),
         lambda: layer_files.write_csv(cleaned.silver, f"{silver_folder}/csv"),
         lambda: report(cleaned.failed_runs, "Runs with a malformed date or time", failed_path),
     )
     log.info("Wrote %d silver rows to %s", n_rows, silver_folder)
-    return n_rows
+    return SilverCounts(n_rows, failed.count)
 
 
 def run_gold(
@@ -85,6 +97,11 @@ def run_gold(
 def read_scored(
     spark: SparkSession, silver_path: str, silver_format: str, cut_offs: CutOffs
 ) -> DataFrame:
-    """Silver files as gold rows that a load can read several times; text is parsed only once."""
-    silver = with_lineage(SILVER_READERS[silver_format](spark, silver_path))
-    return to_gold(checkpoint(silver) if silver_format == "csv" else silver, cut_offs)
+    """Silver files as gold rows that a load can read several times; text is parsed only once.
+
+    Rows that name no run form one, in the order of their files' names and their places there.
+    """
+    silver = SILVER_READERS[silver_format](spark, silver_path, numbered=True)
+    if silver_format == "csv":
+        silver = stage(silver, "silver")
+    return to_gold(silver if "run_id" in silver.columns else as_one_run(silver), cut_offs)

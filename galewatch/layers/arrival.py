@@ -3,6 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A derived run id is a time in seconds, followed by this many values to tell runs of it apart.
+RUNS_PER_SECOND = 2**25
+_LAST_SECOND = 2**38 - 1
+
+
+def derived_run_id(seconds: Column | int, distinction: Column | int) -> Column | int:
+    """The id of a run that brings none. Ids rise with time; `distinction` is not negative."""
+    return seconds * RUNS_PER_SECOND + distinction % RUNS_PER_SECOND
+
 
 def place_columns(rows: DataFrame) -> list[str]:
     """The lineage columns that order `rows` inside a run."""
@@ -20,12 +29,19 @@ def arrival_order(rows: DataFrame) -> Column:
     return F.struct("run_id", *place_columns(rows))
 
 
-def with_lineage(rows: DataFrame) -> DataFrame:
-    """Rows as they are if they have lineage, and otherwise as run 0 in the order they were read.
+def as_one_run(rows: DataFrame) -> DataFrame:
+    """Rows that have a place but no run, with a `run_id` made from their content.
 
-    Pass rows straight from their files, since a shuffle loses that order.
+    It rises with the latest extraction time. The same rows always get the same id, so a ledger
+    knows them again, and takes no other delivery for them.
     """
-    if "run_id" in rows.columns:
-        return rows
-    seq, run_id = F.monotonically_increasing_id(), F.lit(0).cast("long")
-    return rows.select(seq.alias("seq"), run_id.alias("run_id"), "*")
+    elapsed = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', max(extracted_at))")
+    seconds = F.least(F.greatest(elapsed, F.lit(0)), F.lit(_LAST_SECOND))
+    [run_id] = rows.agg(derived_run_id(seconds, content_digest(*rows.columns))).first()
+    places, run = place_columns(rows), F.lit(run_id).cast("long").alias("run_id")
+    return rows.select(*places, run, *rows.drop(*places).columns)
+
+
+def content_digest(*columns: str) -> Column:
+    """An aggregate, not negative, that changes with any value; one of `columns` must be unique."""
+    return F.shiftrightunsigned(F.bit_xor(F.xxhash64(*columns)), 1)

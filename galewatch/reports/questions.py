@@ -24,7 +24,9 @@ def risk_order() -> list[Column | str]:
 
 def hottest_days(cities: DataFrame, facts: DataFrame, count: int = HOTTEST_COUNT) -> DataFrame:
     """The hottest city-days. A city can be among them more than once."""
-    named = with_city_names(facts, cities).select("temp_max", "city_name")
+    days = Window.partitionBy("city_id").orderBy(F.desc_nulls_first("temp_max"))
+    contenders = facts.withColumn("place", F.row_number().over(days)).where(F.col("place") <= count)
+    named = with_city_names(contenders, cities).select("temp_max", "city_name")
     return named.orderBy(*highest_first("temp_max")).limit(count)
 
 

@@ -1,28 +1,33 @@
 """Bronze files: one JSON record per line, and the older form of one JSON array per run."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import zlib
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from galewatch.functions.parsing import decimal_number
 from galewatch.functions.responses import STRICT_JSON, is_json, nan_as_null
+from galewatch.layers.arrival import derived_run_id
 from galewatch.plans.checkpoints import checkpoint
 from galewatch.plans.execution import fill_cores
 from galewatch.schemas import BRONZE
-from galewatch.sources.files import require
+from galewatch.sources.files import absolute, last_modified, require
 from galewatch.sources.uploads import Imported, one_row_per_record
 
 _ARRAY_OF_RECORDS = (
     "array<struct<city: string, lat: string, lng: string, admin_name: string,"
-    " raw_response: variant, extracted_at: string>>"
+    " raw_response: string, extracted_at: string>>"
 )
+_ARRAY_OF_RESPONSES = "array<struct<raw_response: variant>>"
 
 
 def bronze_lines(records: DataFrame) -> DataFrame:
     """Each record as one line of JSON, with nulls kept and non-ASCII text unescaped.
 
-    A valid response is nested as it came, not parsed and printed again, so no digit changes. Its
-    line breaks can only be white space. A broken one is kept as a JSON string.
+    An object or array is nested as it came, not parsed and printed again, so no digit changes. Its
+    line breaks can only be white space. Any other response is kept as a JSON string: nested, a
+    string would be read back without its quotes.
     """
     response = F.col("raw_response")
     envelope = F.struct(*(name for name in BRONZE.names if name != "raw_response"))
@@ -34,7 +39,8 @@ def bronze_lines(records: DataFrame) -> DataFrame:
         F.lit("}"),
     )
     quoted = F.to_json(envelope.withField("raw_response", response), keep_nulls)
-    return records.select(F.when(is_json(response), nested).otherwise(quoted).alias("line"))
+    nestable = response.rlike(r"\A\s*+[\[{]") & is_json(response)
+    return records.select(F.when(nestable, nested).otherwise(quoted).alias("line"))
 
 
 def write_bronze(records: DataFrame, path: str) -> None:
@@ -43,17 +49,23 @@ def write_bronze(records: DataFrame, path: str) -> None:
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a bronze folder, each response as JSON text."""
+    """The records of a bronze folder, each response as JSON text.
+
+    Those that name no run form one, whose id comes from where and when they were delivered.
+    """
     require(spark, path, "bronze records")
-    return fill_cores(load_bronze(spark.read, path), "record_id")
+    landed_ms = last_modified(spark, path)
+    delivery = zlib.crc32(f"{absolute(spark, path)} {landed_ms}".encode())
+    run_id = F.coalesce("run_id", F.lit(derived_run_id(landed_ms // 1000, delivery)))
+    return fill_cores(load_bronze(spark.read, path).withColumn("run_id", run_id), "record_id")
 
 
 def load_bronze(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read bronze lines as a batch or a stream. Records that name no run belong to run 0.
+    """Read bronze lines as a batch or a stream.
 
     A line that is not a record fails the job, as skipping it would lose forecasts unnoticed.
     """
-    return reader.schema(BRONZE).json(path, mode="FAILFAST").fillna({"run_id": 0})
+    return reader.schema(BRONZE).json(path, mode="FAILFAST")
 
 
 def import_bronze_arrays(files: DataFrame) -> Imported:
@@ -65,12 +77,12 @@ def import_bronze_arrays(files: DataFrame) -> Imported:
     text = F.col("text")
     is_array = text.rlike(r"\A\s*+\[") & is_json(text)
     repaired = files.withColumn("text", nan_as_null(F.col("content").cast("string")))
-    records = F.when(is_array, F.from_json(text, _ARRAY_OF_RECORDS, STRICT_JSON))
+    readings = (F.from_json(text, s, STRICT_JSON) for s in (_ARRAY_OF_RECORDS, _ARRAY_OF_RESPONSES))
+    records = F.when(is_array, _with_json_responses(*readings))
     parsed = checkpoint(repaired.select("file_id", "file_name", records.alias("records")))
     accepted = F.coalesce(F.forall("records", lambda record: record.isNotNull()), F.lit(False))
 
     record = F.col("record")
-    response = F.when(~F.is_variant_null(record["raw_response"]), F.to_json(record["raw_response"]))
     rows = one_row_per_record(parsed.where(accepted), "record_id").select(
         F.col("record_id").cast("long"),
         F.col("file_id").alias("run_id"),
@@ -78,8 +90,19 @@ def import_bronze_arrays(files: DataFrame) -> Imported:
         decimal_number(record["lat"]).alias("lat"),
         decimal_number(record["lng"]).alias("lng"),
         "record.admin_name",
-        response.alias("raw_response"),
+        "record.raw_response",
         "record.extracted_at",
     )
     reason = F.lit("not one complete JSON array of objects").alias("reason")
     return Imported(rows, parsed.where(~accepted).select("file_id", "file_name", reason))
+
+
+def _with_json_responses(records: Column, variants: Column) -> Column:
+    """Read as text a string loses its quotes, and as a variant a repeated key fails; use both."""
+
+    def combined(record: Column, parsed: Column) -> Column:
+        text, variant = record["raw_response"], parsed["raw_response"]
+        response = F.when(text.isNotNull(), F.coalesce(F.to_json(variant), text))
+        return record.withField("raw_response", response)
+
+    return F.zip_with(records, F.coalesce(variants, F.array()), combined)

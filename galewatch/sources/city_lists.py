@@ -1,5 +1,8 @@
 """City lists: CSV files of any column order, each in UTF-8 or Latin-1."""
 
+import csv
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,8 @@ from galewatch.functions import csv_text
 from galewatch.functions.parsing import decimal_number, whole_number
 from galewatch.operators.ordering import number_rows
 from galewatch.schemas import CITY_LIST, DOUBLE, LONG
-from galewatch.sources.files import read_whole_files
+from galewatch.sources.csv_files import files_by_layout, place_in_files, scan_as_text
+from galewatch.sources.files import require
 from galewatch.sources.uploads import Imported, one_row_per_record, split_csv
 
 REQUIRED_COLUMNS = ["city", "lat", "lng"]
@@ -76,22 +80,24 @@ def read_city_list(spark: SparkSession, path: str) -> DataFrame:
     `src_pos` is the row's place in the list, by file name and then by line, unless every file
     brings its own. A missing path raises FileNotFoundError and a missing column ValueError.
     """
-    files = read_whole_files(spark, path, "city list").withColumn("file_id", F.col("file_name"))
-    verdict = (
-        _inspected(files)
-        .agg(
-            F.bool_and("accepted").alias("accepted"),
-            F.min(F.when(~F.col("accepted"), F.col("file_name"))).alias("refused_file"),
-            F.bool_and(F.array_contains("header", "src_pos")).alias("numbered"),
-        )
-        .first()
-    )
-    if not verdict.accepted:
+    require(spark, path, "city list")
+    groups = files_by_layout(spark, path)
+    headers = {layout: next(csv.reader(layout.header.split("\r"))) for layout in groups}
+    refused = [min(groups[key]) for key in groups if not set(REQUIRED_COLUMNS) <= set(headers[key])]
+    if refused or not groups:
         required = ", ".join(REQUIRED_COLUMNS)
-        raise ValueError(f"{verdict.refused_file or path} must have the columns {required}")
-    if verdict.numbered:
-        cities = import_city_files(files, ("src_pos", *FETCH_COLUMNS)).rows
-    else:
-        unnumbered = import_city_files(files, FETCH_COLUMNS).rows
-        cities = number_rows(unnumbered, ["file_id", "row_no"], "src_pos")
+        raise ValueError(f"{min(refused, default=path)} must have the columns {required}")
+
+    scans = []
+    for layout, header in headers.items():
+        fields = {
+            name: F.col(f"field{header.index(name)}") if name in header else F.lit("")
+            for name in ("src_pos", *FETCH_COLUMNS)
+        }
+        typed = [_typed(name, field).alias(name) for name, field in fields.items()]
+        scan = scan_as_text(spark, layout, groups[layout], len(header))
+        scans.append(scan.select(*typed, place_in_files().alias("place")))
+    cities = reduce(DataFrame.union, scans)
+    if not all("src_pos" in header for header in headers.values()):
+        cities = number_rows(cities.drop("src_pos"), ["place"], "src_pos")
     return cities.select("src_pos", *FETCH_COLUMNS)

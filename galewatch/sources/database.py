@@ -1,5 +1,7 @@
 """Tables in a relational database, reached over JDBC."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,25 @@ class Database:
                 return source.count
         raise RuntimeError(f"{table} does not hold the {source.count} rows that were sent to it")
 
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert `rows` into `table`, which is created if it is absent."""
+        options = self._options(dbtable=table, batchsize=10_000, numPartitions=self.connections)
+        rows.write.format("jdbc").mode("append").options(**options).save()
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Have the database run `statements` in one transaction: all of them, or none."""
+        with self._connection(spark) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the connection's schema has a table that goes by this name without quotes."""
+        with self._connection(spark) as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            return catalog.getTables(None, connection.getSchema(), name, None).next()
+
     def read(self, spark: SparkSession, table: str, key: str) -> DataFrame:
         """A whole table, fetched in parallel ranges of its integer column `key`."""
         quoted = f"`{key}`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{key}"'
@@ -84,6 +105,20 @@ class Database:
         """The result of a statement that the database runs, fetched over one connection."""
         return spark.read.format("jdbc").options(**self._options(query=sql)).load()
 
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        """A JDBC connection whose uncommitted work is undone when it closes."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        manager = spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()
+
     def _options(self, **specific: object) -> dict[str, object]:
         defaults = {"url": self.url, "preferTimestampNTZ": True, "fetchsize": 10_000}
         return {**defaults, **specific, **self.options}

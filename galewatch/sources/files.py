@@ -1,5 +1,8 @@
 """Small file-system operations, on any storage that Spark can reach."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,25 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"No {what} at {path}")
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders in `folder`, less those that Spark's readers skip."""
+    system, location = _locate(spark, folder)
+    names = (entry.getPath().getName() for entry in system.listStatus(location))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def last_modified(spark: SparkSession, path: str) -> int:
+    """When anything that `path` matches was last changed, in milliseconds since 1970."""
+    system, location = _locate(spark, path)
+    matches = (system.listStatus(match.getPath()) for match in system.globStatus(location))
+    return max((entry.getModificationTime() for match in matches for entry in match), default=0)
+
+
+def literal_path(uri: str) -> str:
+    """A file's URI, as scans report it, in the form in which readers take exactly that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri).replace(":///", ":/", 1))
+
+
 def mark_complete(spark: SparkSession, folder: str, marker: str = "_COMPLETE") -> None:
     """Leave an empty marker file in a folder. Overwriting the folder clears it."""
     system, location = _locate(spark, f"{folder}/{marker}")

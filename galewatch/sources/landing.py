@@ -7,10 +7,13 @@ therefore sees all files of a run at once, however many there are, and never hal
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from galewatch.schemas import REPLIES, SILVER_RUNS
+from galewatch.layers.arrival import derived_run_id
+from galewatch.operators.joins import lookup
+from galewatch.schemas import BRONZE, REPLIES, SILVER_RUNS
 from galewatch.sources import files
 from galewatch.sources.bronze_json import load_bronze
 from galewatch.sources.layer_files import write_parquet
@@ -29,8 +32,28 @@ def deliver(
 
 
 def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
-    """Deliveries of bronze JSON as a stream."""
-    return load_bronze(_follower(spark, landing), landing)
+    """Deliveries of bronze JSON as a stream, each record with its `delivery` and `landed_at`."""
+    depth = files.absolute(spark, landing).count("/") + 2
+    path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    return load_bronze(_follower(spark, landing), landing).select(
+        "*",
+        F.substring_index(path, "/", depth).alias("delivery"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
+def with_run_ids(records: DataFrame) -> DataFrame:
+    """A batch of `stream_bronze` as bronze records that all name a run.
+
+    A delivery whose records name none is a run by itself, ordered by when it landed.
+    """
+    unnamed = records.where("run_id IS NULL").groupBy("delivery")
+    landings = unnamed.agg(F.max("landed_at").alias("landed_at"))
+    second = F.unix_seconds("landed_at")
+    turn = F.row_number().over(Window.partitionBy(second).orderBy("landed_at", "delivery"))
+    ids = landings.select("delivery", derived_run_id(second, turn).alias("derived_id"))
+    named = lookup(records, ids, ["delivery"], "left", spread_by=["record_id"])
+    return named.withColumn("run_id", F.coalesce("run_id", "derived_id")).select(*BRONZE.names)
 
 
 def stream_silver(spark: SparkSession, landing: str) -> DataFrame:

@@ -1,24 +1,31 @@
 """Silver and gold files, as CSV and Parquet."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from galewatch.functions import csv_text, parsing
-from galewatch.schemas import DATE, DOUBLE, GOLD, INT, LINEAGE, SILVER, STRING, TIME, schema
+from galewatch.operators.ordering import number_rows
+from galewatch.schemas import DATE, DOUBLE, GOLD, INT, LINEAGE, LONG, SILVER, STRING, TIME, schema
+from galewatch.sources.csv_files import DIALECT, place_in_files, safe_scans
 from galewatch.sources.files import require
+from galewatch.sources.parquet_files import files_by_schema
 from galewatch.sources.uploads import Imported, one_row_per_record, split_csv
 
-# A quoted name may hold a line break, so a CSV file is read by one task. This bounds that task.
+# A CSV file in which a quoted name holds a line break is read by one task. This bounds that task.
 ROWS_PER_CSV_FILE = 1_000_000
 
-_CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Makes Spark read nanosecond timestamps, which it would otherwise refuse, as integers.
+_NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a CSV folder, keeping the outer spaces and microseconds that Spark would cut."""
     rows.write.mode("overwrite").options(
-        **_CSV_DIALECT,
+        **DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -33,42 +40,87 @@ def write_parquet(rows: DataFrame, path: str) -> int:
     return written.get["n_rows"]
 
 
-def read_silver_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Silver rows from Parquet, with whatever lineage columns they were written with."""
+def read_silver_parquet(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Silver rows from Parquet files of one layout, with whatever lineage columns they have.
+
+    With `numbered`, rows without lineage get a `seq`: by file name, then by place in the file.
+    """
     require(spark, path, "silver rows")
-    rows = spark.read.parquet(path)
-    lineage = [name for name in rows.columns if name in LINEAGE.names]
-    return rows.select(*lineage, *(F.col(field.name).cast(field.dataType) for field in SILVER))
+    return _without_place(_scan_silver_parquet(spark, [path]), numbered)
+
+
+def import_silver_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Silver rows, each with its `file_name`, from Parquet files whose column types may differ.
+
+    Dataframe tools write dates and times in nanoseconds, and codes as doubles if one is missing.
+    A missing path raises FileNotFoundError and a missing column ValueError.
+    """
+    for path in paths:
+        require(spark, path, "silver rows")
+    scans = [
+        _scan_silver_parquet(spark, files).select("place.file_path", *SILVER.names)
+        for files in files_by_schema(spark, paths)
+    ]
+    no_rows = spark.createDataFrame([], schema(schema(file_name=STRING), SILVER)).limit(0)
+    return reduce(DataFrame.union, scans, no_rows)
+
 
+def read_silver_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Silver rows from CSV, with whatever lineage columns lead its header.
 
-def read_silver_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Silver rows from CSV, with whatever lineage columns lead its header."""
-    return _read_layer_csv(spark, path, SILVER, "silver rows")
+    With `numbered`, rows without lineage get a `seq`: by file name, then by line.
+    """
+    return _without_place(_scan_layer_csv(spark, path, SILVER, "silver rows"), numbered)
 
 
 def read_gold_csv(spark: SparkSession, path: str) -> DataFrame:
     """Gold rows from CSV, with whatever lineage columns lead its header."""
-    return _read_layer_csv(spark, path, GOLD, "gold rows")
+    return _scan_layer_csv(spark, path, GOLD, "gold rows").drop("place")
+
+
+def _without_place(rows: DataFrame, numbered: bool) -> DataFrame:
+    if numbered and not {"seq", "record_id"} & set(rows.columns):
+        rows = number_rows(rows, ["place"], "seq")
+    return rows.drop("place")
+
+
+def _scan_silver_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    spark.conf.set(_NANOSECONDS_SETTING, True)
+    rows = spark.read.parquet(*paths)
+    if missing := [name for name in SILVER.names if name not in rows.columns]:
+        raise ValueError(f"{paths[0]} lacks the columns {', '.join(missing)}")
 
+    def converted(name: str, kind: DataType) -> Column:
+        value, stored_as = F.col(name), rows.schema[name].dataType
+        if kind in (DATE, TIME) and stored_as == LONG:
+            micros = f"({name} - pmod({name}, 1000)) DIV 1000"
+            value = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * ({micros})")
+        elif kind == INT and stored_as != INT:
+            value = F.when(value % 1 == 0, value.try_cast(INT))
+        return value.cast(kind).alias(name)
 
-def _read_layer_csv(spark: SparkSession, path: str, layer: StructType, what: str) -> DataFrame:
+    lineage = [name for name in rows.columns if name in LINEAGE.names]
+    values = [converted(field.name, field.dataType) for field in SILVER]
+    return rows.select(*lineage, *values, place_in_files().alias("place"))
+
+
+def _scan_layer_csv(spark: SparkSession, path: str, layer: StructType, what: str) -> DataFrame:
     """Read with the layer's declared types, failing on any file that has another header.
 
-    Tools without nullable integers write a code as `3.0`, so codes are read as text first.
+    Numbers are read as text first. A code may be written `3.0`, and a measure or coordinate that
+    is junk becomes NaN, for which a load refuses its run.
     """
     require(spark, path, what)
-    header = spark.read.options(**_CSV_DIALECT).csv(path).columns
+    header = spark.read.options(**DIALECT).csv(path).columns
     lineage = StructType([LINEAGE[name] for name in header if name in LINEAGE.names])
     if header != lineage.names + layer.names:
         raise ValueError(f"{path} must have the columns {', '.join(layer.names)}")
-    types = {field.name: field.dataType for field in layer} | {"weather_code": STRING}
-    rows = (
-        spark.read.schema(schema(lineage, **types))
-        .options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-        .options(positiveInf="Infinity", negativeInf="-Infinity")
-        .csv(path)
-    )
-    return rows.withColumn("weather_code", parsing.whole_number(F.col("weather_code")))
+    parsers = {DOUBLE: parsing.written_double, INT: parsing.whole_number}
+    numbers = {f.name: parsers[f.dataType](F.col(f.name)) for f in layer if f.dataType in parsers}
+    types = {field.name: STRING if field.name in numbers else field.dataType for field in layer}
+    reader = spark.read.schema(schema(lineage, **types)).options(**DIALECT, enforceSchema=False)
+    scans = [scan.withColumn("place", place_in_files()) for scan in safe_scans(spark, reader, path)]
+    return reduce(DataFrame.union, scans).withColumns(numbers)
 
 
 def import_silver_files(files: DataFrame) -> Imported:

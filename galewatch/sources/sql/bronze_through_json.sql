@@ -1,7 +1,7 @@
--- A valid response is nested, so its white space can change and a JSON null becomes a null.
+-- A valid object or array is nested, so its white space can change. Nothing else does.
 SELECT * REPLACE (
-    CASE WHEN json_valid(raw_response)
-        THEN nullif(trim(regexp_replace(raw_response, '[\r\n]', ' ', 'g')), 'null')
+    CASE WHEN json_valid(raw_response) AND regexp_matches(raw_response, '^\s*[\[{]')
+        THEN trim(regexp_replace(raw_response, '[\r\n]', ' ', 'g'))
         ELSE raw_response END AS raw_response
 )
 FROM bronze_records

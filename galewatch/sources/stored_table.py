@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,13 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
+def on_dates_of(rows: DataFrame, column: str, other: DataFrame, other_column: str) -> DataFrame:
+    """The `rows` on dates that occur in `other`, chosen by a filter that a scan can prune with."""
+    [days] = other.agg(F.collect_set(F.unix_date(other_column))).first()
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return rows.where(f"{column} IN ({dates})" if days else "false")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table with a declared schema, optionally partitioned by a date, and one writer at a time.
@@ -41,7 +48,13 @@ class StoredTable:
         return f"{self.folder}/staging/{self.name}"
 
     def create(self) -> None:
-        """Make the table ready for writing. Rows that it already has are kept."""
+        """Make the table ready for writing. Rows that it already has are kept.
+
+        A table by date with files outside its date folders is refused with ValueError, because
+        readers would stop seeing those files once a date folder is written.
+        """
+        if self.date_column and files.exists(self.spark, self.path):
+            self._date_folders()
         staged = files.is_complete(self.spark, self._staging)
         if staged and not files.is_complete(self.spark, self._staging, _PUBLISHED):
             self._publish()
@@ -54,13 +67,29 @@ class StoredTable:
 
     def read_dates(self, dates: Sequence[date]) -> DataFrame:
         """The rows of some dates, found without listing the files of any other."""
-        paths = [f"{self.path}/{self.date_column}={day}" for day in dates]
-        present = [path for path in paths if files.exists(self.spark, path)]
+        wanted = {f"{self.date_column}={day}" for day in dates}
+        present = [f"{self.path}/{name}" for name in self._date_folders() if name in wanted]
         return self._scan(*present) if present else self._no_rows()
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the dates that occur in `rows`, or the whole table if it has no date column."""
+        self.prepare(rows)
+        self.commit()
+
+    def prepare(self, rows: DataFrame, **figures: Column) -> dict:
+        """Stage `rows` for `commit`, changing nothing yet; returns the aggregates `figures`."""
+        observed = Observation()
+        if figures:
+            rows = rows.observe(observed, *(figure.alias(name) for name, figure in figures.items()))
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._staging)
+        return observed.get if figures else {}
+
+    def prepared(self) -> DataFrame:
+        """The rows that were last staged."""
+        return self.spark.read.schema(self.schema).parquet(self._staging)
+
+    def commit(self) -> None:
+        """Let the prepared rows replace the table's, as `replace` describes."""
         files.mark_complete(self.spark, self._staging)
         self._publish()
 
@@ -98,8 +127,17 @@ class StoredTable:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
+    def _date_folders(self) -> list[str]:
+        names = files.visible_names(self.spark, self.path)
+        if not all(name.startswith(f"{self.date_column}=") for name in names):
+            raise ValueError(
+                f"{self.path} is not partitioned by {self.date_column}; "
+                "make a partitioned copy with `galewatch compact` and load into that"
+            )
+        return names
+
     def _publish(self) -> None:
-        self.write(self.spark.read.schema(self.schema).parquet(self._staging), "overwrite")
+        self.write(self.prepared(), "overwrite")
         files.mark_complete(self.spark, self._staging, _PUBLISHED)
 
     def _scan(self, *paths: str) -> DataFrame:

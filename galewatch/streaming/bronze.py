@@ -14,6 +14,7 @@ from galewatch.notices import report
 from galewatch.plans.checkpoints import checkpoint
 from galewatch.plans.execution import concurrently, fill_cores
 from galewatch.schemas import BRONZE, GOLD, INT, LONG, schema
+from galewatch.sources.landing import with_run_ids
 from galewatch.sources.layer_files import write_parquet
 from galewatch.streaming.running import batch_folder, drop_copies, start
 from galewatch.warehouse.load import load_runs
@@ -28,19 +29,23 @@ def refresh_warehouse(
     folder: str,
     interval: str | None = None,
     clock: Callable[[], datetime] = utc_now,
+    on_lost_runs: Callable[[int], object] | None = None,
 ) -> StreamingQuery:
     """Clean, score and load each landing run, reporting in `folder` those that are refused.
 
     Runs that land together are merged in one pass, with the result of loading them in turn. The
     tables are the only state, and a load can be repeated, so a replayed batch changes nothing.
+    `on_lost_runs` is told how many runs of a batch failed or were refused, if any.
     """
 
     def load(records: DataFrame, batch_id: int) -> None:
-        cleaned = clean_runs(fill_cores(records, "record_id"))
+        cleaned = clean_runs(with_run_ids(fill_cores(records, "record_id")))
         failed = batch_folder(f"{folder}/failed_runs", batch_id)
-        report(cleaned.failed_runs, "Runs with a malformed date or time", failed)
+        n_failed = report(cleaned.failed_runs, "Runs with a malformed date or time", failed).count
         warehouse = Warehouse(records.sparkSession, warehouse_folder)
-        load_runs(warehouse, to_gold(cleaned.silver), clock())
+        refused = load_runs(warehouse, to_gold(cleaned.silver), clock()).refused_runs
+        if on_lost_runs and (n_lost := n_failed + refused.count()):
+            on_lost_runs(n_lost)
 
     return start(bronze.writeStream.foreachBatch(load), folder, interval)
 
@@ -49,7 +54,7 @@ def append_gold(bronze: DataFrame, folder: str, interval: str | None = None) ->
     """Append each scored day to `gold`, or to `rejects` if it has no real date."""
 
     def append(records: DataFrame, batch_id: int) -> None:
-        days = checkpoint(clean_days(fill_cores(records, "record_id")))
+        days = checkpoint(clean_days(with_run_ids(fill_cores(records, "record_id"))))
         gold = to_gold(days.where("date IS NOT NULL")).select(*GOLD_DAYS.names)
         rejects = days.where("date IS NULL").drop("date")
         concurrently(
@@ -73,7 +78,7 @@ def append_distinct(bronze: DataFrame, folder: str, interval: str | None = None)
     """
     identity = F.to_json(F.array("city", "extracted_at", F.sha2("raw_response", 256)))
     records = drop_copies(bronze.withColumn("digest", F.unhex(F.sha2(identity, 256))), "digest")
-    writer = records.drop("digest").writeStream.format("parquet")
+    writer = records.select(*BRONZE.names).writeStream.format("parquet")
     return start(writer.option("path", f"{folder}/records"), folder, interval)
 
 

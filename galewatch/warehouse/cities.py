@@ -55,7 +55,7 @@ def latest_places(gold: DataFrame) -> DataFrame:
 
 
 def merge_cities(cities: DataFrame, gold: DataFrame, ids_above: int = 0) -> DataFrame:
-    """The dimension after `gold`, with each city's `old_city_id` and the `action` taken.
+    """The dimension after `gold`, with each city's `old_city_id`, `action` and whether `changed`.
 
     New names get new ids. Known ones keep their id and take the incoming coordinates, even nulls.
     """
@@ -69,6 +69,7 @@ def merge_cities(cities: DataFrame, gold: DataFrame, ids_above: int = 0) -> Data
             for name in COORDINATES
         ),
         F.when(~known, "inserted").when(arrived, "updated").otherwise("kept").alias("action"),
+        (arrived & ~(known & F.col("place").eqNullSafe(F.struct(*COORDINATES)))).alias("changed"),
     )
     last_id = cities.select(F.greatest(F.max("city_id"), F.lit(ids_above))).scalar()
     return assign_ids(merged, ["city_name"], "city_id", last_id)

@@ -33,6 +33,7 @@ def blocking_rules() -> dict[str, Column]:
         "long_city": F.length("city") > MAX_CITY_NAME_LENGTH,
         "no_date": F.col("date").isNull(),
         "no_code": F.col("weather_code").isNull(),
+        "no_measure": reduce(or_, map(F.isnull, MEASURES)),
         "out_of_range": reduce(or_, (_overflows(*column) for column in stored_types.items())),
     }
 

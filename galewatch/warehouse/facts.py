@@ -63,29 +63,26 @@ def collapse_forecasts(gold: DataFrame, insert_only: Sequence[str] = INSERT_ONLY
     )
 
 
-def revise_facts(
+def merge_facts(
     stored: DataFrame,
     incoming: DataFrame,
     loaded_at: datetime,
+    last_id: int,
     insert_only: Sequence[str] = INSERT_ONLY,
 ) -> DataFrame:
-    """All `stored` facts, those with an `incoming` forecast revised and stamped `loaded_at`."""
-    revisable = [name for name in FACT_VALUES if name not in insert_only]
-    revision = F.struct(*revisable, time_literal(loaded_at).alias("updated_at"))
-    matched = stored.join(incoming.select(*FACT_KEY, revision.alias("new")), FACT_KEY, "left")
-    new = F.col("new")
-    return matched.withColumns(
-        {
-            name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name))
-            for name in (*revisable, "updated_at")
-        }
-    ).select(*FACTS.names)
-
-
-def new_facts(
-    stored: DataFrame, incoming: DataFrame, loaded_at: datetime, last_id: int
-) -> DataFrame:
-    """Facts for the `incoming` forecasts that are not `stored` yet, with ids above `last_id`."""
-    unseen = incoming.join(stored.select(*FACT_KEY), FACT_KEY, "left_anti")
-    numbered = assign_ids(unseen.withColumn("id", F.lit(None)), FACT_KEY, "id", last_id)
-    return numbered.withColumn("updated_at", time_literal(loaded_at)).select(*FACTS.names)
+    """The `stored` facts, revised by the `incoming` forecasts or joined by them with new ids.
+
+    New ids lie above `last_id`. Every revised or new fact is stamped `loaded_at`.
+    """
+    forecast = F.struct(*FACT_VALUES, time_literal(loaded_at).alias("updated_at")).alias("new")
+    with_city = stored.dropna(subset="city_id")
+    matched = with_city.join(incoming.select(*FACT_KEY, forecast), FACT_KEY, "full")
+
+    def merged(name: str) -> Column:
+        takes_new = F.isnull("id") if name in insert_only else F.isnotnull("new")
+        return F.when(takes_new, F.col("new")[name]).otherwise(F.col(name))
+
+    facts = matched.withColumns({name: merged(name) for name in (*FACT_VALUES, "updated_at")})
+    numbered = assign_ids(facts.select(*FACTS.names), FACT_KEY, "id", last_id)
+    # Facts without a city match nothing, and in the join they would all meet in one task.
+    return numbered.union(stored.where("city_id IS NULL"))

@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from galewatch.layers.arrival import place_columns
+from galewatch.layers.arrival import content_digest, place_columns
 from galewatch.operators.joins import exclude
 from galewatch.plans.checkpoints import checkpoint, measure
 from galewatch.plans.execution import concurrently
-from galewatch.schemas import LONG, STRING, schema
+from galewatch.schemas import LONG, MEASURES, STRING, schema
 from galewatch.sources.stored_table import StoredTable, distinct_dates
 from galewatch.warehouse.facts import collapse_forecasts
-from galewatch.warehouse.load import CheckedRuns, check_runs, write_cities, write_facts
+from galewatch.warehouse.load import (
+    CheckedRuns,
+    LoadedRuns,
+    check_runs,
+    keep_refused_rows,
+    write_cities,
+    write_facts,
+)
 from galewatch.warehouse.star import with_city_names
 from galewatch.warehouse.store import Warehouse
 
@@ -27,6 +34,7 @@ LEDGER = schema(
     n_inserted=LONG,
     n_updated=LONG,
     finished=BooleanType(),
+    digest=LONG,
 )
 
 
@@ -40,19 +48,21 @@ class OpenLoad:
     """A load whose runs are in the ledger and whose cities are stored, but not yet its facts."""
 
     warehouse: Warehouse
-    accepted: DataFrame
+    runs: CheckedRuns
 
-    def finish(self, loaded_at: datetime) -> None:
+    def finish(self, loaded_at: datetime) -> LoadedRuns:
         """Store the facts, and only then mark the runs as finished."""
         ledger = run_ledger(self.warehouse.create())
         ledger.create()
-        write_facts(self.warehouse, checkpoint(collapse_forecasts(self.accepted)), loaded_at)
+        forecasts = checkpoint(collapse_forecasts(self.runs.accepted))
+        write_facts(self.warehouse, forecasts, loaded_at)
         ledger.replace(ledger.read().withColumn("finished", F.lit(True)))
+        return LoadedRuns(forecasts, self.runs.refused_runs)
 
 
-def load_new_runs(warehouse: Warehouse, gold: DataFrame, loaded_at: datetime) -> None:
+def load_new_runs(warehouse: Warehouse, gold: DataFrame, loaded_at: datetime) -> LoadedRuns:
     """Load the runs of `gold` that are not finished yet. After a crash, just call it again."""
-    begin_load(warehouse, gold).finish(loaded_at)
+    return begin_load(warehouse, gold).finish(loaded_at)
 
 
 def begin_load(warehouse: Warehouse, gold: DataFrame) -> OpenLoad:
@@ -60,24 +70,29 @@ def begin_load(warehouse: Warehouse, gold: DataFrame) -> OpenLoad:
 
     A run's figures are entered before it changes anything and are never worked out again: after a
     crash its cities would no longer look new. `gold` must include any run that was left open.
+    Other rows under an id that the ledger knows raise ValueError, as skipping them would lose them.
     """
+    digest = content_digest(*place_columns(gold), "city", "date", *MEASURES, "weather_code")
+    sizes = gold.groupBy("run_id").agg(F.count("*").alias("n_rows"), digest.alias("digest"))
     ledger = run_ledger(warehouse.create())
     ledger.create()
     entered, offered = concurrently(
-        warehouse.spark,
-        lambda: checkpoint(ledger.read()),
-        lambda: checkpoint(gold.groupBy("run_id").agg(F.count("*").alias("n_rows"))),
+        warehouse.spark, lambda: checkpoint(ledger.read()), lambda: checkpoint(sizes)
     )
+    again = entered.join(offered.withColumnRenamed("digest", "offered"), "run_id")
+    if reused := again.where("digest != offered").first():
+        raise ValueError(f"Run {reused.run_id} came before with other rows; give it a new id")
     if abandoned := entered.where("NOT finished").join(offered, "run_id", "left_anti").first():
         raise ValueError(f"Run {abandoned.run_id} was cut short and must be offered again")
 
     finished = measure(entered.where("finished").join(offered, "run_id", "left_semi"))
     pending = exclude(gold, finished, "run_id", spread_by=place_columns(gold))
-    runs = check_runs(warehouse, pending)
+    runs = check_runs(pending)
+    keep_refused_rows(warehouse, runs)
     accounts = _accounts(warehouse, offered, runs).join(entered, "run_id", "left_anti")
     ledger.replace(entered.unionByName(accounts.withColumn("finished", F.lit(False))))
     write_cities(warehouse, runs.accepted)
-    return OpenLoad(warehouse, runs.accepted)
+    return OpenLoad(warehouse, runs)
 
 
 def _accounts(warehouse: Warehouse, sizes: DataFrame, runs: CheckedRuns) -> DataFrame:

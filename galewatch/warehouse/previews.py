@@ -7,11 +7,13 @@ from galewatch.forecasts.city_days import CITY_DAY, extraction_order, with_city_
 from galewatch.functions.risk import risk_level, risk_score
 from galewatch.layers.arrival import arrival_order
 from galewatch.schemas import FACTS
+from galewatch.sources.stored_table import on_dates_of
 from galewatch.warehouse.star import with_city_names
 
 
-def _stored_city_days(cities: DataFrame, facts: DataFrame) -> DataFrame:
-    named = with_city_names(facts, cities)
+def _stored_city_days(silver: DataFrame, cities: DataFrame, facts: DataFrame) -> DataFrame:
+    """The named facts that the waiting rows could touch; the rest of history is not read."""
+    named = with_city_names(on_dates_of(facts, "forecast_date", silver, "date"), cities)
     return named.withColumnsRenamed({"city_name": "city", "forecast_date": "date"})
 
 
@@ -24,7 +26,7 @@ def change_feed(silver: DataFrame, cities: DataFrame, facts: DataFrame) -> DataF
         .withColumn("new_level", risk_level("score"))
     )
     stored = F.col("id").isNotNull()
-    return waiting.join(_stored_city_days(cities, facts), CITY_DAY, "left").select(
+    return waiting.join(_stored_city_days(silver, cities, facts), CITY_DAY, "left").select(
         *CITY_DAY,
         F.when(stored, "update").otherwise("insert").alias("action"),
         F.col("id").alias("fact_id"),
@@ -72,7 +74,7 @@ def stale_probabilities(silver: DataFrame, cities: DataFrame, facts: DataFrame)
     stored = F.col("id").isNotNull()
     kept = F.when(stored, probability).otherwise(F.col("first_probability"))
     return (
-        waiting.join(_stored_city_days(cities, facts), CITY_DAY, "left")
+        waiting.join(_stored_city_days(silver, cities, facts), CITY_DAY, "left")
         .where(~kept.eqNullSafe(F.col("last_probability")))
         .select(
             *CITY_DAY,

@@ -7,6 +7,7 @@ from galewatch.layers.scoring import to_gold
 from galewatch.sources.tables import Tables
 from galewatch.warehouse import audit, cities, constraints, previews, star
 from galewatch.warehouse.facts import STORED_NAMES, stored_value
+from galewatch.warehouse.load import check_runs
 from galewatch.warehouse.store import Warehouse
 
 
@@ -46,9 +47,11 @@ def warehouse_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_city_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id that each city among the waiting rows would get if it is not stored yet."""
+    """The cities that loading the waiting runs would add, with the ids that it would give them."""
     tables = Tables(spark, data_dir)
-    merged = cities.merge_cities(tables.cities, cities.with_storable_city(to_gold(tables.silver)))
+    [taken] = tables.facts.agg(F.max("city_id")).first()
+    accepted = check_runs(to_gold(tables.silver)).accepted
+    merged = cities.merge_cities(tables.cities, accepted, ids_above=taken or 0)
     return merged.where("action = 'inserted'").select("city_name", "city_id")
 
 

@@ -13,10 +13,13 @@ from galewatch.schemas import FACTS
 from galewatch.sources.stored_table import StoredTable, distinct_dates
 
 
-def rescore(facts: StoredTable, cut_offs: CutOffs, rescored_at: datetime) -> DataFrame:
+def rescore(
+    facts: StoredTable, cut_offs: CutOffs, rescored_at: datetime, changes_path: str | None = None
+) -> DataFrame:
     """Score every fact again from its stored measures; returns those that changed, old and new.
 
-    Only dates with a change are rewritten, and in them only the changed facts are stamped.
+    Only dates with a change are rewritten, and in them only the changed facts are stamped. All
+    changes are written to the new folder `changes_path` first, while the old scores still exist.
     """
     facts.create()
     changes = checkpoint(
@@ -32,6 +35,8 @@ def rescore(facts: StoredTable, cut_offs: CutOffs, rescored_at: datetime) -> Dat
             "new_level",
         )
     )
+    if changes_path:
+        changes.write.parquet(changes_path)
     if dates := distinct_dates(changes, "forecast_date"):
         stamp = F.when(F.col("changed"), time_literal(rescored_at)).otherwise(F.col("updated_at"))
         facts.replace(

@@ -1,6 +1,6 @@
 """Where a warehouse's tables are kept."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from galewatch.plans.execution import concurrently
@@ -13,6 +13,13 @@ FACTS_TABLE = "fact_weather_forecasts"
 
 USED_IDS = schema(id=LONG, city_id=LONG)
 
+# Each load that inserts facts adds a file to the record of used ids; beyond this they are merged.
+MAX_ID_ENTRIES = 32
+
+
+def _highest_ids() -> list[Column]:
+    return [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in USED_IDS.names]
+
 
 class Warehouse:
     """A folder with the city dimension and the forecast fact, the latter partitioned by date.
@@ -46,22 +53,23 @@ class Warehouse:
         """The stored facts that have a city, with its name."""
         return with_city_names(self.facts.read(), self.cities.read())
 
-    def highest_in_facts(self, column: str) -> int:
-        """The highest `id` or `city_id` that any fact has had, or 0.
+    def highest_in_facts(self) -> Row:
+        """The highest `id` and `city_id` that any fact has had, or 0.
 
-        It is on record so that a load need not scan all history. Facts without a record, which
+        They are on record so that a load need not scan all history. Facts without a record, which
         were not stored through this class, are scanned once.
         """
-        recorded = self._used_ids.read().agg(F.max(column)).first()[0]
-        if recorded is not None:
-            return recorded
-        self.reserve_ids(self.facts.read())
-        return self.highest_in_facts(column)
+        recorded = self._used_ids.read().agg(*_highest_ids(), F.count("*").alias("entries")).first()
+        if not recorded.entries:
+            self.reserve_ids(self.facts.read())
+            return self.highest_in_facts()
+        if recorded.entries > MAX_ID_ENTRIES:
+            self._used_ids.replace(self._used_ids.read().agg(*_highest_ids()))
+        return recorded
 
     def reserve_ids(self, facts: DataFrame) -> None:
         """Record that the ids in `facts` are taken. Call this before they are stored."""
-        highest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in USED_IDS.names)
-        self._used_ids.write(facts.agg(*highest).to(USED_IDS), "append")
+        self._used_ids.write(facts.agg(*_highest_ids()).to(USED_IDS), "append")
 
     def register(self, database: str) -> None:
         """Declare both tables in a catalog database for other tools; repeat it to add new dates."""

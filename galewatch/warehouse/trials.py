@@ -17,10 +17,12 @@ from galewatch.schemas import CITIES, FACTS
 from galewatch.sources.database import Database
 from galewatch.sources.tables import Tables
 from galewatch.warehouse import cities, export, ledger
+from galewatch.warehouse.backfill import backfill
 from galewatch.warehouse.facts import FACT_VALUES
 from galewatch.warehouse.load import load_good_rows, load_runs
 from galewatch.warehouse.rescore import rescore
 from galewatch.warehouse.store import Warehouse
+from galewatch.warehouse.sync import sync_warehouse
 
 # Trials stamp this time instead of the clock's, so that two of them can be compared.
 TRIAL_TIME = datetime(2024, 6, 15)
@@ -114,7 +116,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reopened = Warehouse(spark, warehouse.folder)
     ledger.load_new_runs(reopened, gold, TRIAL_TIME)
-    return ledger.run_ledger(reopened).read().drop("finished")
+    return ledger.run_ledger(reopened).read().drop("finished", "digest")
 
 
 def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +125,7 @@ def upsert_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension = Warehouse(spark, scratch_folder(spark, "warehouse")).cities
     dimension.write(tables.cities, "errorifexists")
     incoming = cities.with_storable_city(to_gold(tables.silver))
-    merged = checkpoint(cities.merge_cities(dimension.read(), incoming))
+    merged = checkpoint(cities.merge_cities(dimension.read(), incoming).drop("changed"))
     dimension.replace(merged)
     changes = merged.drop(*CITIES.names[1:])
     return dimension.read().join(changes, "city_id").select(*merged.columns)
@@ -137,6 +139,28 @@ def rescore_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore(facts, cut_offs, TRIAL_TIME)
 
 
+def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact of every archived city-day, after the missing ones are filled in."""
+    tables = Tables(spark, data_dir)
+    warehouse = trial_warehouse(tables)
+    city_days = backfill(warehouse, tables.bronze_files, tables.silver_files, TRIAL_TIME).city_days
+    key, values = ["city_name", "forecast_date"], F.struct(*FACT_VALUES, "updated_at")
+    facts = warehouse.named_facts().join(city_days, key).groupBy(*city_days.columns)
+    return facts.agg(F.min_by(values, "id").alias("fact")).select(*city_days.columns, "fact.*")
+
+
+def warehouse_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The database's named facts after a sync, a load and a second sync, and what that one did."""
+    tables, database = Tables(spark, data_dir), Database.from_settings(spark)
+    warehouse = trial_warehouse(tables)
+    sync_warehouse(warehouse, database)
+    load_runs(warehouse, to_gold(tables.silver), TRIAL_TIME)
+    actions = sync_warehouse(warehouse, database).facts.rows.select("id", "action")
+    dimension, facts = export.read_exported(spark, database)
+    named = facts.join(dimension, "city_id").join(actions, "id", "left").fillna({"action": "kept"})
+    return named.select("id", *CITIES.names, *FACTS.names[2:], "action")
+
+
 def warehouse_database_export(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

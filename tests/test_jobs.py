@@ -55,7 +55,7 @@ def test_the_silver_job_writes_the_same_rows_twice_and_reports_failed_runs(spark
     records = rows.bronze(spark, {"raw_response": STORMY}, {"run_id": 2, "extracted_at": "noon"})
     write_bronze(records, str(tmp_path / "bronze"))
     silver = tmp_path / "silver"
-    assert stages.run_silver(spark, str(tmp_path / "bronze"), str(silver)) == 2
+    assert stages.run_silver(spark, str(tmp_path / "bronze"), str(silver)) == (2, 1)
     from_csv = rows.values(layer_files.read_silver_csv(spark, str(silver / "csv")))
     assert from_csv == rows.values(layer_files.read_silver_parquet(spark, str(silver / "parquet")))
     assert rows.values(spark.read.json(str(silver / "failed_runs")), "run_id") == [2]

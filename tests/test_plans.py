@@ -39,7 +39,10 @@ def plan(spark, odd_dir, capsys):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_nested_loops_and_no_row_by_row_python(plan, name):
+def test_no_nested_loops_and_no_row_by_row_python(spark, plan, monkeypatch, name):
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(name))
 
 
@@ -68,6 +71,15 @@ def test_the_hottest_days_are_found_without_a_full_sort(plan):
     assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
 
 
+def test_the_hottest_days_are_cut_down_before_the_join(plan, no_broadcasts):
+    assert re.search("(?s)Join .*WindowGroupLimit [^\n]* Partial", plan("hottest_forecasts"))
+
+
+@pytest.mark.parametrize("name", ["forecast_change_feed", "stale_probability_report"])
+def test_previews_read_only_the_dates_that_are_waiting(plan, name):
+    assert re.search(r"PushedFilters: \[[^\n]*In\(forecast_date", plan(name))
+
+
 def test_peak_days_are_picked_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit .* Partial", plan("peak_risk_day_per_city"))
 

@@ -277,5 +277,10 @@ def test_merged_cities_match_sql_and_keep_old_ids(spark, data_dir):
     merged = trials.upsert_cities(spark, data_dir)
     check_except_ids(merged, data_dir, "merged_cities", "city_id")
     assert merged.where("city_id != old_city_id").isEmpty()
-    inserted = rows.values(merged.where("action = 'inserted'"), "city_name", "city_id")
-    assert rows.values(queries.new_city_ids(spark, data_dir)) == inserted != []
+
+
+def test_previewed_city_ids_are_those_that_the_load_gives(spark, data_dir):
+    loaded = trials.cities_after_load(spark, data_dir)
+    added = loaded.join(Tables(spark, data_dir).cities, "city_id", "anti")
+    previewed = rows.values(queries.new_city_ids(spark, data_dir))
+    assert previewed == rows.values(added, "city_name", "city_id") != []
