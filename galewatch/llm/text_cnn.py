@@ -28,12 +28,15 @@ class Settings:
     """The shape of the network and how it is trained.
 
     Only `embedded_buckets` hash buckets get a vector: those most associated with the positive
-    class, by a G statistic of at least `least_association`. All others are zero, which stops the
-    network from memorising texts by their rare words.
+    class, by a G statistic and a log odds ratio that reach the two minimums. All others are zero,
+    which stops the network from memorising texts by their rare words. One text vouches for a stem
+    with up to `forms_per_text` different words.
     """
 
     embedded_buckets: int = 2048
     least_association: float = 15.0
+    least_log_odds: float = 2.5
+    forms_per_text: int = 6
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 4
@@ -166,13 +169,11 @@ def train(
 ) -> TextCnn:
     """A network fitted to texts with labels 0 and 1. Without both, all texts get one score."""
     runs = bounded_runs(np.array([len(text) for text in texts]), SLICE_BYTES)
-    texts_with = np.zeros((2, 2**HASH_BITS), np.int32)
+    counts = np.zeros((2, 2**HASH_BITS), np.int32)
     for run in runs:
-        words, buckets = hashed_words(texts[run])
-        found = np.sort((words.owners << HASH_BITS)[:, None] + buckets[words.values], axis=None)
-        text, bucket = np.divmod(found[run_starts(found)], 2**HASH_BITS)
-        np.add.at(texts_with.ravel(), (labels[run][text] << HASH_BITS) + bucket, np.int32(1))
-    network = TextCnn(*_associated(texts_with, settings), settings)
+        text, bucket = _sightings(texts[run], settings.forms_per_text)
+        np.add.at(counts.ravel(), (labels[run][text] << HASH_BITS) + bucket, np.int32(1))
+    network = TextCnn(*_associated(counts, settings), settings)
     if texts:
         parts = [network.windows(texts[run]) for run in runs]
         windows = Ragged.of_sizes(
@@ -183,16 +184,28 @@ def train(
     return network
 
 
-def _associated(texts_with: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+def _sightings(texts: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and a bucket, once for each of up to `most` different words that have it."""
+    words, buckets = hashed_words(texts)
+    stride = len(buckets) + 1
+    occurrences = np.sort(words.owners * stride + words.values)
+    text, word = np.divmod(occurrences[run_starts(occurrences)], stride)
+    pairs = np.sort((text << HASH_BITS)[:, None] + buckets[word], axis=None)
+    surplus = np.flatnonzero(pairs[most:] == pairs[:-most]) + most
+    return np.divmod(np.delete(pairs, surplus), 2**HASH_BITS)
+
+
+def _associated(counts: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that mark positive texts, with a quarter of their log odds ratio."""
-    share = (texts_with[1].sum() + 1) / (texts_with.sum() + 2)
-    buckets = np.flatnonzero(texts_with[1] > 1)
-    negative, positive = texts_with[:, buckets]
+    share = (counts[1].sum() + 1) / (counts.sum() + 2)
+    buckets = np.flatnonzero(counts[1] > 1)
+    negative, positive = counts[:, buckets]
     total = negative + positive
     association = 2 * positive * np.log(positive / (total * share))
     association += 2 * negative * np.log(negative.clip(min=1) / (total * (1 - share)))
     log_odds = np.log((positive / share + 1) / (negative / (1 - share) + 1))
-    marked = np.flatnonzero((log_odds > 1) & (association >= settings.least_association))
+    strong = (log_odds >= settings.least_log_odds) & (association >= settings.least_association)
+    marked = np.flatnonzero(strong)
     best = marked[np.argsort(-association[marked], kind="stable")[: settings.embedded_buckets]]
     return buckets[best], log_odds[best] / 4
 
