@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from galewatch.dashboard.view import VIEW_COLUMNS, date_range
 from galewatch.functions.times import date_literal
 from galewatch.operators.joins import lookup
-from galewatch.plans.checkpoints import measure
+from galewatch.plans.checkpoints import Measured, measure
 from galewatch.plans.execution import concurrently
 from galewatch.schemas import SELECTIONS
 from galewatch.warehouse.star import with_city_names
@@ -50,24 +50,33 @@ def apply_selections(cities: DataFrame, facts: DataFrame, selections: DataFrame)
     selections = selections.to(SELECTIONS).withColumns(
         {end: F.when(dated, F.col(end)) for end in ("start_date", "end_date")}
     )
-    chosen_cities, chosen_months = concurrently(
+    chosen_cities, chosen_months, facts = concurrently(
         facts.sparkSession,
         lambda: measure(_by_city(selections, cities)),
         lambda: measure(_by_month(selections.where(_is_open("cities")), facts)),
+        lambda: _in_any_period(facts, selections),
     )
     monthly = with_city_names(facts, cities).withColumn("month", F.trunc("forecast_date", "month"))
-    candidates = (
-        lookup(facts, chosen_cities, ["city_id"], spread_by=["id"]),
-        lookup(monthly, chosen_months, ["month"], spread_by=["id"]),
-    )
-
     in_period = ~dated | F.col("forecast_date").between(F.col("start_date"), F.col("end_date"))
     at_level = _is_open("risk_levels") | F.array_contains("risk_levels", F.col("risk_level"))
-    named, unnamed = (
-        rows.where(in_period & at_level).select("selection_id", *VIEW_COLUMNS)
-        for rows in candidates
-    )
-    return named.union(unnamed)
+
+    def kept(rows: DataFrame, chosen: Measured, key: str) -> DataFrame:
+        needed = rows if chosen.count else rows.limit(0)
+        candidates = lookup(needed, chosen, [key], spread_by=["id"])
+        return candidates.where(in_period & at_level).select("selection_id", *VIEW_COLUMNS)
+
+    return kept(facts, chosen_cities, "city_id").union(kept(monthly, chosen_months, "month"))
+
+
+def _in_any_period(facts: DataFrame, selections: DataFrame) -> DataFrame:
+    """If every selection has a period, only the facts from the first start to the last end."""
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    span = selections.agg(F.bool_and(start.isNotNull()), F.min(start), F.max(end))
+    all_dated, *days = span.first()
+    if not all_dated:
+        return facts
+    first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
+    return facts.where(F.col("forecast_date").between(first, last))
 
 
 def _by_city(selections: DataFrame, cities: DataFrame) -> DataFrame:

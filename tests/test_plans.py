@@ -9,12 +9,13 @@ import pytest
 from pyspark import cloudpickle
 
 from galewatch.catalog import catalog
-from galewatch.dashboard.filters import Selection
+from galewatch.dashboard.filters import Selection, apply_selections
 from galewatch.dashboard.view import serving_view
 from galewatch.extraction.client import PacedClient
 from galewatch.operators import components
 from galewatch.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
 from galewatch.plans.checkpoints import CHECKPOINT_SETTING, measure, scratch_folder, shared_folder
+from galewatch.schemas import SELECTIONS
 from galewatch.sources.tables import Tables
 from galewatch.warehouse.trials import trial_warehouse
 from tests import rows
@@ -102,6 +103,14 @@ def test_a_selection_prunes_partitions_and_reaches_the_files(spark, odd_dir, pla
     assert "In(city_name" in text and "In(risk_level" in text
 
 
+def test_saved_selections_that_all_have_periods_read_only_those_dates(spark, odd_dir, plan):
+    tables = Tables(spark, odd_dir)
+    saved = [{"selection_id": 1, "start_date": rows.day(-30), "end_date": rows.day(-25)}]
+    text = plan(apply_selections(tables.cities, tables.facts, rows.frame(spark, SELECTIONS, saved)))
+    [scan] = re.findall("FileScan .*fact_weather_forecasts.*", text)
+    assert "GreaterThanOrEqual(forecast_date,2024-05-31)" in scan
+
+
 def test_sizes_are_measured_in_bytes_not_rows(spark):
     short, long = (measure(rows.cities(spark, name, name)) for name in ("a", "é" * 1000))
     assert short.count == long.count == 2
