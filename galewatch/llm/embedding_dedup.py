@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.llm.arrays import Ragged
-from galewatch.llm.tiles import paired_tiles
+from galewatch.llm.tiles import paired_tiles, tile_members
 from galewatch.operators.components import connected_components, lowest_connected
 from galewatch.operators.joins import lookup
 from galewatch.operators.ordering import number_rows
@@ -180,11 +180,10 @@ def _compare_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """For each vector with links in a pair of tiles: their number, and one edge into its group."""
     for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            members = pa.concat_arrays([side.values for side in (left, right) if side.is_valid])
+        for members, split in tile_members(batch):
             numbers, nodes, rows = (members.field(n).to_numpy() for n in ("number", "node", "rows"))
-            vectors, first = _matrix(members.field("vector")), len(left) if right.is_valid else 0
-            a, b = linked_pairs(vectors[: len(left)], vectors[first:], axes, threshold)
+            vectors, first = _matrix(members.field("vector")), split if split < len(rows) else 0
+            a, b = linked_pairs(vectors[:split], vectors[first:], axes, threshold)
             a, b = a[a < b + first], b[a < b + first] + first
             links = np.bincount(a, rows[b], len(rows)) + np.bincount(b, rows[a], len(rows))
             roots = nodes[lowest_connected(len(nodes), a, b)]

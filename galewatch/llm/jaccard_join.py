@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from galewatch.llm.arrays import Ragged
-from galewatch.llm.parity_sketches import JaccardRule, Sketches
+from galewatch.llm.parity_sketches import JaccardRule, Sketches, TileComparison
 from galewatch.llm.tally import BLOCK_BYTES, MESSAGES, Tally, deal_into_blocks
 from galewatch.llm.texts import text_slices, utf8
-from galewatch.llm.tiles import paired_tiles
+from galewatch.llm.tiles import paired_tiles, tile_members
 from galewatch.operators.components import connected_components
 from galewatch.operators.joins import lookup
 from galewatch.plans.checkpoints import Measured, checkpoint, measure, stage
@@ -73,17 +73,47 @@ def near_duplicate_groups(
     buckets = _buckets(candidates.join(firsts.rows, F.col("doc_id") == F.col("first"), "semi"))
 
     labels = checkpoint(connected_components(_anchor_links(buckets, candidates, rule)))
-    links = (
-        copies.select("doc_id", "first")
-        .union(labels)
-        .union(_remaining_links(buckets, labels, candidates, rule, tile_shingles))
+    labelled = buckets.join(labels, F.col("doc_id") == F.col("node"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("label")
     )
+    links = copies.select("doc_id", "first").union(labels)
+    if (work := _unsettled_tiles(labelled, candidates, ["label"], tile_shingles)) is not None:
+        links = links.union(work.mapInArrow(partial(_compare_tiles, rule=rule), "a long, b long"))
     components = connected_components(measure(links.toDF("a", "b").where("a != b")))
     return sketched.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
+def link_counts(
+    documents: DataFrame,
+    rule: JaccardRule = JaccardRule(),
+    block_bytes: int = BLOCK_BYTES,
+    tile_shingles: int = TILE_SHINGLES,
+) -> DataFrame:
+    """Each row's `doc_id` and `n_links`: how many other rows it links with directly.
+
+    Rows link as in `near_duplicate_groups`, and repeated ones count as each other's links. No test
+    can be skipped here, so a crowd of different near copies costs the square of its size, in tiles.
+    """
+    sketched = _sketch(documents, rule, block_bytes)
+    keyed = sketched.withColumn("digest", F.when(F.isnotnull("doc_id"), F.col("digest")))
+    one_copy = F.any_value(F.struct(*keyed.drop("doc_id", "digest").columns)).alias("set")
+    equal = keyed.dropna(subset="digest").groupBy("digest")
+    distinct = equal.agg(F.count("*").alias("rows"), one_copy)
+    node = F.monotonically_increasing_id().alias("doc_id")
+    sets = stage(distinct.select(node, "digest", "rows", "set.*"), "sets")
+
+    links = sets.select("digest", (F.col("rows") - 1).alias("links"))
+    labelled = _buckets(sets).withColumn("label", F.col("doc_id"))
+    if (work := _unsettled_tiles(labelled, sets, ["digest", "rows"], tile_shingles)) is not None:
+        count = partial(_count_in_tiles, rule=rule)
+        links = links.union(work.mapInArrow(count, "digest binary, links long"))
+    totals = links.groupBy("digest").agg(F.sum("links").alias("n_links"))
+    rows = lookup(keyed, totals, ["digest"], "left", spread_by=["doc_id"])
+    return rows.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def _sketch(documents: DataFrame, rule: JaccardRule, block_bytes: int) -> DataFrame:
     """Every document's size and, if it may have a partner, its text and the keys of its buckets."""
     rows = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
@@ -167,13 +197,10 @@ def _verify_pairs(batches: Iterable[pa.RecordBatch], rule: JaccardRule) -> Itera
         yield pa.record_batch({"a": linked["doc_id"], "b": linked["anchor"]})
 
 
-def _remaining_links(
-    buckets: DataFrame, labels: DataFrame, candidates: DataFrame, rule: JaccardRule, tile_size: int
-) -> DataFrame:
-    """Links between the groups that `labels` leaves apart although they share a bucket."""
-    labelled = buckets.join(labels, F.col("doc_id") == F.col("node"), "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("label")
-    )
+def _unsettled_tiles(
+    labelled: DataFrame, candidates: DataFrame, carry: list[str], tile_size: int
+) -> DataFrame | None:
+    """The pairs of tiles whose sets share a bucket but not a `label`; None if there are none."""
     mixed = measure(
         labelled.groupBy("bucket", "label")
         .count()
@@ -182,7 +209,7 @@ def _remaining_links(
         .where("main.count < members")
     )
     if not mixed.count:
-        return labels.limit(0)
+        return None
     unsettled = lookup(labelled, mixed, ["bucket"], spread_by=["doc_id"])
     outsider = (F.col("label") != F.col("main.label")).alias("outsider")
     unsettled = checkpoint(unsettled.select("bucket", "members", "doc_id", "label", outsider))
@@ -198,10 +225,9 @@ def _remaining_links(
     tile_pairs = seekers.join(present, "bucket").select(
         F.least("seeker", "tile").alias("a"), F.greatest("seeker", "tile").alias("b")
     )
-    members = F.collect_list(F.struct("label", "text"))
+    members = F.collect_list(F.struct(*carry, "text"))
     tiles = placed.join(candidates, "doc_id").groupBy("tile").agg(members)
-    work = paired_tiles(tile_pairs.distinct(), tiles)
-    return work.mapInArrow(partial(_compare_tiles, rule=rule), "a long, b long")
+    return paired_tiles(tile_pairs.distinct(), tiles)
 
 
 def _place_in_tiles(unsettled: DataFrame, candidates: DataFrame, tile_size: int) -> DataFrame:
@@ -221,10 +247,21 @@ def _compare_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = []
-        for left, right in zip(batch["left"], batch["right"]):
-            members = left.as_py() + (right.as_py() or [])
-            sets = rule.shingles([member["text"] for member in members])
-            labels = np.array([member["label"] for member in members])
-            links += rule.joining_links(sets, labels, len(left))
+        for members, comparison in _comparisons(batch, rule):
+            links += comparison.joining_links(members.field("label").to_numpy())
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"a": a, "b": b})
+
+
+def _count_in_tiles(
+    batches: Iterable[pa.RecordBatch], rule: JaccardRule
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for members, comparison in _comparisons(batch, rule):
+            links = comparison.link_weights(members.field("rows").to_numpy())
+            yield pa.record_batch({"digest": members.field("digest"), "links": links})
+
+
+def _comparisons(batch: pa.RecordBatch, rule: JaccardRule) -> Iterator[tuple]:
+    for members, split in tile_members(batch):
+        yield members, TileComparison(rule, rule.shingles(members.field("text").to_pylist()), split)

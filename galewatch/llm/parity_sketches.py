@@ -78,31 +78,6 @@ class JaccardRule:
             Ragged.of_sizes(np.r_[keys.values, finest.values], np.r_[keys.sizes, finest.sizes]),
         )
 
-    def joining_links(self, sets: Ragged, labels: np.ndarray, split: int) -> Iterator[tuple]:
-        """Pairs of labels that a link joins between the sets before `split` and those after it.
-
-        If none come after it, the sets are compared with each other. Sets whose labels are equal,
-        or already joined, are not compared.
-        """
-        labels, sizes, bits = labels.copy(), sets.sizes, parity_bits(sets)
-        distinct, numbers = np.unique(sets.values, return_inverse=True)
-        numbered, marked = sets.holding(numbers), np.zeros(len(distinct), np.int32)
-        for row in range(split):
-            others = np.arange(split if split < len(sets) else row + 1, len(sets))
-            others = others[labels[others] != labels[row]]
-            distance = np.bitwise_count(bits[others] ^ bits[row]).sum(axis=1, dtype=np.int64)
-            others = others[self.allows(distance, sizes[row], sizes[others])]
-            if not len(others):
-                continue
-            marked[numbered[row]] = 1
-            theirs = numbered.take(others)
-            shared = theirs.holding(marked[theirs.values]).sums()
-            marked[numbered[row]] = 0
-            difference = sizes[row] + sizes[others] - 2 * shared
-            linked = np.unique(labels[others[self.allows(difference, sizes[row], sizes[others])]])
-            yield from ((labels[row], label) for label in linked)
-            labels[np.isin(labels, linked)] = labels[row]
-
     def _largest_difference(self, sizes: np.ndarray) -> np.ndarray:
         return sizes * (100 - self.percent) // self.percent
 
@@ -110,6 +85,51 @@ class JaccardRule:
         return np.frexp(PARTS_PER_DIFFERENCE * self._largest_difference(sizes))[1].astype(np.int64)
 
 
+class TileComparison:
+    """Compares the sets before `split` with those after it, or with each other if none follow."""
+
+    def __init__(self, rule: JaccardRule, sets: Ragged, split: int):
+        self._rule, self._split = rule, split
+        self._sizes, self._bits = sets.sizes, parity_bits(sets)
+        distinct, numbers = np.unique(sets.values, return_inverse=True)
+        self._numbered, self._marked = sets.holding(numbers), np.zeros(len(distinct), np.int32)
+
+    def joining_links(self, labels: np.ndarray) -> Iterator[tuple]:
+        """Pairs of labels that a link joins. Sets with equal or joined labels are not compared."""
+        labels = labels.copy()
+        for row, others in self._turns():
+            linked = np.unique(labels[self._linked(row, others[labels[others] != labels[row]])])
+            if len(linked):
+                yield from ((labels[row], label) for label in linked)
+                labels[np.isin(labels, linked)] = labels[row]
+
+    def link_weights(self, weights: np.ndarray) -> np.ndarray:
+        """For each set, the summed weights of those that it links with."""
+        totals = np.zeros_like(weights)
+        for row, others in self._turns():
+            linked = self._linked(row, others)
+            totals[row] += weights[linked].sum()
+            totals[linked] += weights[row]
+        return totals
+
+    def _turns(self) -> Iterator[tuple[int, np.ndarray]]:
+        count = len(self._sizes)
+        for row in range(self._split):
+            yield row, np.arange(self._split if self._split < count else row + 1, count)
+
+    def _linked(self, row: int, others: np.ndarray) -> np.ndarray:
+        allows, sizes, bits = self._rule.allows, self._sizes, self._bits
+        distance = np.bitwise_count(bits[others] ^ bits[row]).sum(axis=1, dtype=np.int64)
+        others = others[allows(distance, sizes[row], sizes[others])]
+        if not len(others):
+            return others
+        self._marked[self._numbered[row]] = 1
+        theirs = self._numbered.take(others)
+        shared = theirs.holding(self._marked[theirs.values]).sums()
+        self._marked[self._numbered[row]] = 0
+        return others[allows(sizes[row] + sizes[others] - 2 * shared, sizes[row], sizes[others])]
+
+
 def parity_bits(sets: Ragged) -> np.ndarray:
     """Equally wide sketches, about four bits per shingle, in which each shingle flips one bit."""
     words = len(sets.values) // (16 * max(len(sets), 1)) + 1

@@ -17,9 +17,9 @@ SLICE_BYTES = 3 * 2**20
 TextWork = Callable[[list[bytes]], Sequence]
 
 
-def utf8(text: Column | str) -> Column:
+def utf8(column: str) -> Column:
     """A text's UTF-8 bytes. A null text is empty, and an invalid byte reads as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit(""))).cast("binary")
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).cast("binary")
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

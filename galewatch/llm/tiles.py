@@ -1,5 +1,8 @@
 """Bringing together pairs of tiles: bounded sets of rows that one task compares."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +22,9 @@ def paired_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
     with_left = lookup(checkpoint(keys), contents.renamed("a", "left"), ["a"], spread_by=["b"])
     with_both = lookup(with_left, contents.renamed("b", "right"), ["b"], spread_by=["a"])
     return with_both.select("left", F.when(F.col("a") != F.col("b"), F.col("right")).alias("right"))
+
+
+def tile_members(pairs: pa.RecordBatch) -> Iterator[tuple[pa.Array, int]]:
+    """For each row of `paired_tiles`, the members of both tiles and how many the left one has."""
+    for left, right in zip(pairs["left"], pairs["right"]):
+        yield pa.concat_arrays([side.values for side in (left, right) if side.is_valid]), len(left)

@@ -8,6 +8,8 @@ from hypothesis import given, settings, strategies
 
 from galewatch.llm import jaccard_join, queries
 from galewatch.llm.parity_sketches import JaccardRule, parity_bits
+from galewatch.statements import statement
+from tests.comparison import assert_same_rows, connect
 from tests.llm.corpus import components, documents, odd_rows, prose
 
 word_sets = strategies.sets(strategies.integers(0, 24), max_size=20)
@@ -85,12 +87,26 @@ def test_crowds_chains_and_shared_passages_in_tiny_blocks_and_tiles(spark, no_br
     assert Counter(map(tuple, groups.collect())) == brute_force(texts, range(len(texts)), rule)
 
 
+def test_every_direct_link_is_counted(spark):
+    chance = random.Random(1)
+    texts = [mutated(prose(3, 60), chance.randrange(4), chance) for _ in range(80)]
+    texts += [None, "", "alone", "twice", "TWICE", texts[0], texts[0]]
+    ids = [*range(len(texts) - 2), 0, None]
+    sets = [shingles(text, 5) if doc_id is not None else set() for text, doc_id in zip(texts, ids)]
+    expected = [sum(4 * len(x & y) >= 3 * len(x | y) for y in sets) - 1 if x else 0 for x in sets]
+    counted = jaccard_join.link_counts(documents(spark, texts, ids), tile_shingles=3_000)
+    assert Counter(map(tuple, counted.collect())) == Counter(zip(ids, expected))
+
+
+def test_a_block_without_words_has_no_keys():
+    rule = JaccardRule()
+    assert not len(rule.sketches(rule.shingles([b"", b" \n"])).keys.values)
+
+
 def test_no_rows_give_none(spark):
     assert jaccard_join.near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_the_sample_corpus_equals_brute_force(spark, sample_dir):
-    corpus = queries.read_table(spark, sample_dir, "documents")
-    ids, texts = zip(*corpus.select("doc_id", "text").collect())
-    found = queries.text_duplicate_groups(spark, sample_dir).collect()
-    assert Counter(map(tuple, found)) == brute_force(texts, ids)
+def test_the_sample_corpus_matches_its_statement(spark, sample_dir):
+    found = queries.text_duplicate_groups(spark, sample_dir).toArrow()
+    assert_same_rows(found, connect(sample_dir).sql(statement("text_duplicate_groups")))

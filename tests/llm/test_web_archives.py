@@ -13,6 +13,8 @@ import pytest
 
 from galewatch.llm import queries, web_archives, zip_directory
 from galewatch.llm.warc_records import parse_records
+from galewatch.statements import statement
+from tests.comparison import assert_same_rows, connect
 from tests.llm.corpus import prose, with_clashing_columns
 
 NOON = datetime(2024, 7, 1, 12)
@@ -118,8 +120,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert queries.archive_round_trip(spark, str(tmp_path)).collect() == []
 
 
-def test_the_sample_pages_keep_their_digests(spark, sample_dir):
-    table = queries.read_table(spark, sample_dir, "pages")
-    html = sorted((page.page_id, page.html.encode()) for page in table.collect())
-    found = sorted(row[:3] for row in queries.archive_round_trip(spark, sample_dir).collect())
-    assert found == [(n, len(data), hashlib.sha1(data).hexdigest()) for n, data in html]
+def test_the_sample_pages_and_some_copies_match_their_statement(spark, sample_dir, tmp_path):
+    sample = queries.read_table(spark, sample_dir, "pages")
+    copies = sample.where("page_id % 3 = 0").selectExpr("-page_id - 1", "url", "html")
+    sample.union(copies).write.parquet(str(tmp_path / "pages.parquet"))
+    found = queries.archive_round_trip(spark, str(tmp_path)).toArrow()
+    assert_same_rows(found, connect(str(tmp_path)).sql(statement("archive_round_trip")))
