@@ -16,7 +16,7 @@ from galewatch.models.weather_codes import WeatherCodeModel
 from galewatch.schemas import SILVER
 from galewatch.sources import bronze_json, city_lists, layer_files
 from galewatch.sources.landing import deliver
-from galewatch.warehouse import ledger, load
+from galewatch.warehouse import ledger, load, store
 from galewatch.warehouse.rescore import rescore
 from galewatch.warehouse.store import Warehouse
 from tests import rows
@@ -112,6 +112,13 @@ def test_an_unchanged_dimension_is_not_rewritten(spark, warehouse):
     assert files[0] == files[1]
 
 
+def test_the_record_of_used_ids_is_merged_when_it_grows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_ID_ENTRIES", 2)
+    for fact_id in (5, 9, 7):
+        warehouse.reserve_ids(rows.facts(spark, {"id": fact_id}))
+    assert [warehouse.highest_in_facts() for _ in range(2)] == [(9, 1, 3), (9, 1, 1)]
+
+
 def test_rescoring_keeps_every_change(spark, warehouse):
     warehouse.seed(rows.cities(spark), rows.facts(spark, *({"city_id": n} for n in range(40))))
     assert cli.main(["rescore", warehouse.folder]) == 0
