@@ -19,7 +19,7 @@ from galewatch.plans.execution import concurrently
 from galewatch.sources import layer_files
 from galewatch.sources.bronze_json import read_bronze, write_bronze
 from galewatch.sources.city_lists import read_city_list
-from galewatch.warehouse.load import LoadedRuns, load_runs
+from galewatch.warehouse.load import LoadedRuns, check_runs, load_checked_runs
 from galewatch.warehouse.store import Warehouse
 
 SILVER_READERS = {"csv": layer_files.read_silver_csv, "parquet": layer_files.read_silver_parquet}
@@ -90,8 +90,11 @@ def run_gold(
 ) -> LoadedRuns:
     """Score silver, overwrite the gold CSV and then load it, so that gold keeps refused runs."""
     gold = read_scored(spark, silver_path, silver_format, cut_offs)
-    layer_files.write_csv(gold, gold_path)
-    return load_runs(Warehouse(spark, warehouse_folder), gold, loaded_at or utc_now())
+    runs, _ = concurrently(
+        spark, lambda: check_runs(gold), lambda: layer_files.write_csv(gold, gold_path)
+    )
+    warehouse = Warehouse(spark, warehouse_folder).create()
+    return load_checked_runs(warehouse, runs, loaded_at or utc_now())
 
 
 def read_scored(
