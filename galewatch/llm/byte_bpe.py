@@ -11,8 +11,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, pre_tokenizers
 
 from galewatch.llm.arrays import Ragged, bounded_runs
 from galewatch.llm.pair_merges import PairMerger
@@ -46,9 +46,9 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed int32 ids of each text."""
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         matches = [
-            [text] if text.removeprefix(" ").isalpha() else split(text)
+            [text] if text.removeprefix(" ").isalpha() else [match for match, _ in split(text)]
             for text in map(bytes.decode, texts)
         ]
         pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.binary())
@@ -78,8 +78,7 @@ def encode_documents(
 
     With `round_trip`, `decoded` holds the bytes that the ids spell. A null or empty text has no
     ids. Of two merges with the same rank the left one is made first. Every row gives one row, also
-    if its `doc_id` is null or repeated, and no rows give none. Letters and digits are those of the
-    Unicode version that the `regex` package knows.
+    if its `doc_id` is null or repeated, and no rows give none.
     """
 
     def start() -> TextWork:

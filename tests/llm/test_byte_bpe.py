@@ -52,6 +52,11 @@ def test_any_text_gets_the_ids_of_the_library_and_decodes(vocabulary, expected,
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_recently_assigned_characters_are_split_as_the_library_splits_them(vocabulary, expected):
+    text = "".join(f" {chr(code)}'s" for code in (*range(0x500, 0xD00), *range(0x11DB0, 0x11DF0)))
+    assert WordCache(vocabulary.encode)([text.encode()]).values.tolist() == expected(text)
+
+
 def test_ties_merge_from_the_left_and_whole_tokens_need_no_merges():
     ranks = BYTES | {b"aa": 256, b"xyz": 300}
     texts = ["aaa", "a" * 99, "xyz", "xyzz"]
