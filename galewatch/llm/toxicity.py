@@ -1,8 +1,11 @@
 """Scoring texts for toxicity with a convolutional network, and thresholds for each language."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,10 +115,20 @@ def _sample(documents: DataFrame, known: DataFrame, bound: SampleBound) -> DataF
 
 
 def _fit(sample: DataFrame, known: DataFrame, settings: Settings) -> TextCnn:
-    rows = sample.toArrow().sort_by("draw")
-    labels = rows["toxic"].to_numpy().astype(np.int64)
-    # Each class weighs what it does among all labels, so that scores are probabilities there.
+    """Train in one task, which the sample's bound makes safe; only the network comes back."""
     labelled = dict(known.groupBy("toxic").count().collect())
     class_sizes = np.array([labelled.get(False, 0), labelled.get(True, 0)])
-    importance = class_sizes[labels] / np.bincount(labels)[labels]
-    return train(rows["text"].to_pylist(), labels, importance, settings)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        labels = np.array([row["toxic"] for row in rows], np.int64)
+        # Each class weighs what it does among all labels, so that scores are probabilities there.
+        importance = class_sizes[labels] / np.bincount(labels)[labels]
+        network = train([row["text"] for row in rows], labels, importance, settings)
+        yield pa.record_batch({"network": [cloudpickle.dumps(network)]})
+
+    in_order = sample.coalesce(1).sortWithinPartitions("draw")
+    fitted = in_order.mapInArrow(run, "network binary").collect()
+    if not fitted:
+        return TextCnn(np.empty(0, np.int64), np.empty(0), settings)
+    return cloudpickle.loads(fitted[0].network)
