@@ -65,7 +65,7 @@ class TextCnn:
     """The network. Each of `buckets` gets an embedding, which starts from its `evidence`."""
 
     def __init__(self, buckets: np.ndarray, evidence: np.ndarray, settings: Settings = Settings()):
-        self.settings = settings
+        self.buckets, self.settings = buckets, settings
         self._row_of_bucket = np.zeros(2**HASH_BITS, np.min_scalar_type(len(buckets)))
         self._row_of_bucket[buckets] = np.arange(1, len(buckets) + 1)
         self._reach = max(settings.widths)

@@ -1,11 +1,11 @@
 """Scoring texts for toxicity with a convolutional network, and thresholds for each language."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,10 +125,11 @@ def _fit(sample: DataFrame, known: DataFrame, settings: Settings) -> TextCnn:
         # Each class weighs what it does among all labels, so that scores are probabilities there.
         importance = class_sizes[labels] / np.bincount(labels)[labels]
         network = train([row["text"] for row in rows], labels, importance, settings)
-        yield pa.record_batch({"network": [cloudpickle.dumps(network)]})
+        yield pa.record_batch({"state": [pickle.dumps((network.buckets, network.weights))]})
 
     in_order = sample.coalesce(1).sortWithinPartitions("draw")
-    fitted = in_order.mapInArrow(run, "network binary").collect()
-    if not fitted:
-        return TextCnn(np.empty(0, np.int64), np.empty(0), settings)
-    return cloudpickle.loads(fitted[0].network)
+    fitted = in_order.mapInArrow(run, "state binary").collect()
+    buckets, weights = pickle.loads(fitted[0].state) if fitted else (np.empty(0, np.int64), {})
+    network = TextCnn(buckets, np.zeros(len(buckets)), settings)
+    network.weights |= weights
+    return network
