@@ -15,6 +15,10 @@ from galewatch.llm.toxicity import flag_toxic
 from galewatch.operators.joins import exclude
 from galewatch.plans.checkpoints import checkpoint, measure, stage
 
+# Up to this many rejected ids (32 MB) are broadcast. That is more than a session allows for just
+# any join, because the other way is to shuffle every text.
+MAX_BROADCAST_IDS = 4_000_000
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive, or hard for the tokenisers."""
@@ -67,4 +71,6 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     # The columns travel in a struct, where no name can clash with those that the join adds.
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     ids = measure(rejected.select("doc_id").distinct())
+    if ids.count <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids.rows), "doc_id", "anti").select("row.*")
     return exclude(rows, ids, "doc_id", spread_by=["row.text"]).select("row.*")
