@@ -3,6 +3,7 @@
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 import corpus_pipeline
@@ -37,6 +38,19 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == sorted(clean)
 
 
+@pytest.mark.parametrize(("bound", "join"), [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_texts_are_shuffled_only_for_very_many_ids(
+    spark, no_broadcasts, monkeypatch, capsys, bound, join
+):
+    monkeypatch.setattr(corpus_pipeline, "MAX_BROADCAST_IDS", bound)
+    corpus = documents(spark, list("abcd"))
+    kept = corpus_pipeline._without(corpus, corpus.where("doc_id < 2"))
+    kept.explain()
+    assert f"{join} [doc_id" in capsys.readouterr().out
+    assert kept.columns == corpus.columns
+    assert sorted(row.text for row in kept.collect()) == ["c", "d"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_folder(spark, tmp_path, documents(spark, []), [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
