@@ -109,9 +109,11 @@ def _spans(text: bytes) -> list[tuple[int, int]]:
 
 
 def _draw(rows: DataFrame, count: int, *more: str) -> list[tuple]:
-    texts = rows.select(utf8("text").alias("text"), *more)
+    """Up to `count` distinct short texts, by hash. Thinning first keeps tasks from sending more."""
+    texts = rows.select(utf8("text").alias("text"), *more).withColumn("draw", F.xxhash64("text"))
     short = texts.where(F.octet_length("text").between(1, LONGEST_EXAMPLE_BYTES))
-    drawn = short.withColumn("draw", F.xxhash64("text")).orderBy("draw").take(count)
+    stride = max(rows.count() // (2 * count + 1), 1)
+    drawn = short.where(F.col("draw") % stride == 0).distinct().orderBy("draw").take(count)
     return [(bytes(text), *rest) for text, *rest, _ in drawn]
 
 
