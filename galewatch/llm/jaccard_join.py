@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from galewatch.llm.arrays import Ragged
 from galewatch.llm.parity_sketches import JaccardRule, Sketches, TileComparison
 from galewatch.llm.tally import BLOCK_BYTES, MESSAGES, Tally, deal_into_blocks
-from galewatch.llm.texts import text_slices, utf8
+from galewatch.llm.texts import map_batches, text_slices, utf8
 from galewatch.llm.tiles import paired_tiles, tile_members
 from galewatch.operators.components import connected_components
 from galewatch.operators.joins import lookup
@@ -78,7 +78,7 @@ def near_duplicate_groups(
     )
     links = copies.select("doc_id", "first").union(labels)
     if (work := _unsettled_tiles(labelled, candidates, ["label"], tile_shingles)) is not None:
-        links = links.union(work.mapInArrow(partial(_compare_tiles, rule=rule), "a long, b long"))
+        links = links.union(map_batches(work, partial(_compare_tiles, rule=rule), "a long, b long"))
     components = connected_components(measure(links.toDF("a", "b").where("a != b")))
     return sketched.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
@@ -108,7 +108,7 @@ def link_counts(
     labelled = _buckets(sets).withColumn("label", F.col("doc_id"))
     if (work := _unsettled_tiles(labelled, sets, ["digest", "rows"], tile_shingles)) is not None:
         count = partial(_count_in_tiles, rule=rule)
-        links = links.union(work.mapInArrow(count, "digest binary, links long"))
+        links = links.union(map_batches(work, count, "digest binary, links long"))
     totals = links.groupBy("digest").agg(F.sum("links").alias("n_links"))
     rows = lookup(keyed, totals, ["digest"], "left", spread_by=["doc_id"])
     return rows.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
@@ -184,7 +184,7 @@ def _anchor_links(buckets: DataFrame, candidates: DataFrame, rule: JaccardRule)
     texts = candidates.select("doc_id", "text")
     anchor_texts = texts.toDF("anchor", "anchor_text").join(anchors, "anchor", "semi")
     pairs = lookup(anchors.join(texts, "doc_id"), anchor_texts, ["anchor"], spread_by=["doc_id"])
-    return measure(pairs.mapInArrow(partial(_verify_pairs, rule=rule), "a long, b long"))
+    return measure(map_batches(pairs, partial(_verify_pairs, rule=rule), "a long, b long"))
 
 
 def _verify_pairs(batches: Iterable[pa.RecordBatch], rule: JaccardRule) -> Iterator[pa.RecordBatch]:

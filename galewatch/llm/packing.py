@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from galewatch.llm.arrays import Ragged
-from galewatch.llm.texts import text_slices, utf8
+from galewatch.llm.texts import map_batches, text_slices, utf8
 from galewatch.llm.words import WordCache
 
 ID_TYPE = np.dtype("<u4")
@@ -67,7 +67,7 @@ def pack_sequences(
     tokenizer = documents.sparkSession.sparkContext.broadcast(_load_tokenizer(tokenizer_file))
     pack = partial(_pack_task, tokenizer=tokenizer, window=window, end_id=end_id, pad_id=pad_id)
     texts = _in_few_tasks(documents).select("doc_id", utf8("text").alias("text"))
-    packed = texts.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
+    packed = map_batches(texts, pack, from_arrow_schema(_SEQUENCES))
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 

@@ -14,7 +14,10 @@ from galewatch.llm.arrays import bounded_runs
 
 SLICE_BYTES = 3 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 TextWork = Callable[[list[bytes]], Sequence]
+BatchTask = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def utf8(column: str) -> Column:
@@ -29,6 +32,23 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield batch[run], batch["text"][run].to_pylist()
 
 
+def map_batches(rows: DataFrame, task: BatchTask, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with texts, in as little memory outside the JVM's heap as will do.
+
+    Spark's batches hold up to 64 MB, and both sides of the pipe keep several copies of one. This
+    sets the session's batch size to one slice and leaves it so, since Spark reads the setting only
+    when the result is computed. Workers outlive their tasks, so each hands back what it has freed.
+    """
+    rows.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(
     documents: DataFrame,
     start: Callable[[], TextWork],
@@ -48,7 +68,7 @@ def map_texts(
         for batch, texts in text_slices(batches):
             yield pa.record_batch([*batch.columns[:-1], *work(texts)], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:

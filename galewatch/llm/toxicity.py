@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.llm.text_cnn import Settings, TextCnn, train
-from galewatch.llm.texts import map_texts, utf8
+from galewatch.llm.texts import map_batches, map_texts, utf8
 from galewatch.operators.joins import lookup
 from galewatch.plans.checkpoints import checkpoint
 
@@ -128,7 +128,7 @@ def _fit(sample: DataFrame, known: DataFrame, settings: Settings) -> TextCnn:
         yield pa.record_batch({"state": [pickle.dumps((network.buckets, network.weights))]})
 
     in_order = sample.coalesce(1).sortWithinPartitions("draw")
-    fitted = in_order.mapInArrow(run, "state binary").collect()
+    fitted = map_batches(in_order, run, "state binary").collect()
     buckets, weights = pickle.loads(fitted[0].state) if fitted else (np.empty(0, np.int64), {})
     network = TextCnn(buckets, np.zeros(len(buckets)), settings)
     network.weights |= weights
