@@ -5,7 +5,7 @@ linked list of bytes, and a heap repeatedly joins the neighbours whose union has
 """
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 from pathlib import Path
 
@@ -32,6 +32,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
+def pre_token_splitter() -> Callable[[str], list[str]]:
+    """A function from a text to its matches of `SPLIT_PATTERN`, which may be of any length."""
+    split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return lambda text: [match for match, _ in split(text)]
+
+
 class Vocabulary:
     """The lookup tables for a set of ranked tokens. A token's rank is also its id."""
 
@@ -46,9 +52,9 @@ class Vocabulary:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The packed int32 ids of each text."""
-        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+        split = pre_token_splitter()
         matches = [
-            [text] if text.removeprefix(" ").isalpha() else [match for match, _ in split(text)]
+            [text] if text.removeprefix(" ").isalpha() else split(text)
             for text in map(bytes.decode, texts)
         ]
         pre_tokens = pa.array(list(chain.from_iterable(matches)), pa.binary())

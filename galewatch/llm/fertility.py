@@ -8,7 +8,9 @@ gets a band around its median in the document's language, and a document outside
 import unicodedata
 from array import array
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galewatch.llm.arrays import Ragged
-from galewatch.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from galewatch.llm.byte_bpe import SPLIT_PATTERN, pre_token_splitter, read_ranks
 from galewatch.llm.texts import TextWork, map_texts
 from galewatch.llm.words import WordCache, ngram_hashes, split_words
 from galewatch.operators.joins import lookup
@@ -27,6 +29,9 @@ from galewatch.plans.checkpoints import measure, stage
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+# tiktoken's own splitting overflows its stack on a run of about a million white-space characters.
+LONGEST_SPLIT_BY_TIKTOKEN = 100_000
+
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_A_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -74,6 +79,7 @@ def measure_texts(documents: DataFrame, piece_model: str, byte_ranks: str) -> Da
     rank file `byte_ranks` gives `chars_per_byte_token`. `script` is that of most letters.
 
     A null or empty text has 0 for every measure, and a text without letters the script "NONE".
+    Words and runs of white space are measured whole, however long they are.
     """
     files = (Path(piece_model).read_bytes(), read_ranks(byte_ranks))
     shared = documents.sparkSession.sparkContext.broadcast(files)
@@ -157,15 +163,13 @@ def _measurer(piece_model: bytes, ranks: dict[bytes, int]) -> TextWork:
     if not is_fallback.any():
         raise ValueError("The SentencePiece model must have byte fallback")
     is_fallback[[pieces.piece_to_id(f"<0x{code:02X}>") for code in b"\t\n\r"]] = False
-    byte_level = tiktoken.Encoding(
-        "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    count_byte_tokens = _byte_token_counter(ranks)
 
     def encode(words: list[bytes]) -> list[bytes]:
         """Each word's pieces, then minus its number of byte-level tokens."""
         spelled = [word.decode() for word in words]
         encoded = pieces.encode([guard + word for word in spelled], num_threads=1)
-        counts = (len(byte_level.encode_ordinary(word)) for word in spelled)
+        counts = map(count_byte_tokens, spelled)
         return [array("i", [*ids[skipped:], -n]).tobytes() for ids, n in zip(encoded, counts)]
 
     tokenize = WordCache(encode)
@@ -193,6 +197,24 @@ def _measurer(piece_model: bytes, ranks: dict[bytes, int]) -> TextWork:
     return work
 
 
+def _byte_token_counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
+    """Counts a text's byte-level tokens. A long text is split first, with the same result."""
+    split = pre_token_splitter()
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding(
+            "byte_level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) <= LONGEST_SPLIT_BY_TIKTOKEN:
+            return len(encoder(SPLIT_PATTERN)(text))
+        return sum(map(len, map(encoder("(?s).+"), split(text))))
+
+    return count
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

@@ -1,6 +1,7 @@
 """The junk texts here are made up for the tests."""
 
 import re
+from array import array
 from collections import Counter
 from math import log2
 
@@ -9,7 +10,7 @@ import sentencepiece
 from hypothesis import given, settings, strategies
 
 from galewatch.llm import fertility, queries
-from galewatch.llm.byte_bpe import read_ranks
+from galewatch.llm.byte_bpe import Vocabulary, read_ranks
 from galewatch.llm.texts import vocabulary_file
 from tests.llm.corpus import documents, odd_rows, prose, tricky_texts
 from tests.llm.test_byte_bpe import library_encoder
@@ -48,6 +49,29 @@ def test_measures_equal_those_of_whole_texts(tools, texts):
         assert found[:-1] == pytest.approx((*plain_counts(text)[:-1], len(tokens), *rates))
 
 
+def test_splitting_a_text_first_changes_no_count(tools, monkeypatch):
+    monkeypatch.setattr(fertility, "LONGEST_SPLIT_BY_TIKTOKEN", 0)
+    count = fertility._byte_token_counter(read_ranks(vocabulary_file(queries.BYTE_RANKS)))
+    *_, byte_level = tools
+
+    @settings(deadline=None, max_examples=300)
+    @given(tricky_texts)
+    def check(text):
+        assert count(text) == len(byte_level(text))
+
+    check()
+
+
+def test_a_run_of_over_a_million_blanks_is_measured_whole(spark):
+    padded = prose(1, 60) + " " * 1_100_000 + prose(2, 60)
+    [row] = queries.judged_quality(documents(spark, [padded])).collect()
+    assert row.n_words == 120 and not row.base_failed
+    [ids] = Vocabulary(read_ranks(vocabulary_file(queries.BYTE_RANKS))).encode(
+        [f" {padded}".encode()]
+    )
+    assert row.chars_per_byte_token == len(padded) / len(array("i", ids))
+
+
 def test_bands_follow_the_language_and_fall_back_on_the_script(spark):
     def spelled_out(seed):
         return " ".join(prose(seed, 60, 10**6).translate(str.maketrans("tnrsl", "qxzjk")).split())
