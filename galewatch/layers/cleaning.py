@@ -46,20 +46,26 @@ def flatten_days(bronze: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS))
     longer one is ignored. Lists that feed none of the value `columns` are skipped by the parser.
     The text of a malformed date or time is kept in `bad_date` or `bad_timestamp`.
     """
+    return _days_of(_parsed_records(bronze, columns), columns)
 
+
+def _parsed_records(bronze: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS)) -> DataFrame:
+    """Each record with its `daily` lists in place of the response, and its time as `moment`."""
+    moment = clock_time(F.col("extracted_at")).alias("moment")
+    return extract_daily(bronze, [DAILY_LISTS[name] for name in columns]).select(
+        "record_id", "run_id", "city", "lat", "lng", "extracted_at", "daily", moment
+    )
+
+
+def _days_of(records: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS)) -> DataFrame:
     def value(name: str) -> Column:
         number = F.get(f"daily.{DAILY_LISTS[name]}", "day_pos")
         if name in MEASURES:
             return F.when(is_finite(number), number).alias(name)
         return F.when(number % 1 == 0, number.try_cast("int")).alias(name)
 
-    days = (
-        extract_daily(bronze, [DAILY_LISTS[name] for name in columns])
-        .withColumn("moment", clock_time(F.col("extracted_at")))
-        .select("*", F.posexplode("daily.time").alias("day_pos", "day"))
-        .withColumn("date", calendar_date(F.col("day")))
-    )
-    return days.select(
+    days = records.select("*", F.posexplode("daily.time").alias("day_pos", "day"))
+    return days.withColumn("date", calendar_date(F.col("day"))).select(
         "record_id",
         "day_pos",
         "run_id",
@@ -95,12 +101,16 @@ class CleanedRuns:
 def clean_runs(bronze: DataFrame, fill: float = FILL_VALUE) -> CleanedRuns:
     """Clean whole runs. One malformed date or time fails its run, and the others go on.
 
-    The days are checkpointed so that checking the runs does not cost a second parse.
+    The parsed records are checkpointed so that checking the runs does not cost a second parse.
+    The check expands only malformed records into days.
     """
-    days = checkpoint(clean_days(bronze, fill))
+    bad_date = F.exists("daily.time", lambda day: day.isNotNull() & calendar_date(day).isNull())
+    bad_time = F.isnotnull("extracted_at") & F.isnull("moment")
+    records = checkpoint(_parsed_records(bronze).withColumn("malformed", bad_date | bad_time))
     defect = F.coalesce("bad_date", "bad_timestamp")
     failed = measure(
-        days.where(defect.isNotNull())
+        _days_of(records.where("malformed"), columns=())
+        .where(defect.isNotNull())
         .groupBy("run_id")
         .agg(
             F.count("*").alias("n_malformed"),
@@ -108,5 +118,5 @@ def clean_runs(bronze: DataFrame, fill: float = FILL_VALUE) -> CleanedRuns:
             F.min_by(defect, F.struct("record_id", "day_pos")).alias("first_malformed"),
         )
     )
-    sound = exclude(days, failed, "run_id", spread_by=["record_id"])
-    return CleanedRuns(sound.drop("bad_date", "bad_timestamp"), failed.rows)
+    sound = _days_of(exclude(records, failed, "run_id", spread_by=["record_id"]))
+    return CleanedRuns(fill_gaps(sound, fill).drop("bad_date", "bad_timestamp"), failed.rows)

@@ -45,31 +45,39 @@ def is_unstorable() -> Column:
 
 def unstorable_rows(gold: DataFrame) -> DataFrame:
     """The rows that break a blocking rule, with those rules in `reasons`."""
-    rules = blocking_rules()
-    reasons = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in rules.items())))
-    return gold.where(reduce(or_, rules.values())).withColumn("reasons", reasons)
+    return _breaking(gold, blocking_rules())
 
 
 def violations(gold: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per waiting row and rule that it breaks.
 
     Besides the blocking rules these are `repeated_key`, a city and date that came earlier in the
-    same run, and `unknown_city`. A load resolves both, so they are not `blocking`.
+    same run, and `unknown_city`. A load resolves both, so they are not `blocking`. One pass over
+    the keys finds those that break either, and one pass over the rows then tests every rule.
     """
-
-    def flagged(rows: DataFrame, rule: Column, blocking: bool) -> DataFrame:
-        return rows.select("seq", rule.alias("rule"), "run_id", F.lit(blocking).alias("blocking"))
-
-    named = gold.where("city IS NOT NULL")
-    keyed = named.where("date IS NOT NULL")
-    # Joining back on the unique `seq` keeps a much-repeated city-day out of any single task.
-    firsts = keyed.groupBy("run_id", "city", "date").agg(F.min("seq").alias("seq"))
-    repeats = keyed.join(firsts.select("seq"), "seq", "left_anti")
-    known = cities.select(F.col("city_name").alias("city"))
-    new_names = named.select("city").distinct().join(known, "city", "left_anti")
-    unknown = lookup(named, new_names, ["city"], "left_semi", spread_by=["seq"])
+    key = F.struct("run_id", "city", "date").alias("key")
+    known = cities.select(F.col("city_name").alias("city"), F.lit(True).alias("known")).distinct()
+    suspect_keys = (
+        gold.where("city IS NOT NULL")
+        .groupBy("run_id", "city", "date")
+        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+        .join(known, "city", "left")
+        .where("known IS NULL OR first_seq < last_seq")
+        .select(key, "first_seq", F.isnull("known").alias("unknown_city"))
+    )
+    blocking = blocking_rules()
+    tested = gold.select("seq", key, *(broken.alias(rule) for rule, broken in blocking.items()))
+    tested = lookup(tested, suspect_keys, ["key"], "left", spread_by=["seq"]).withColumn(
+        "repeated_key", F.isnotnull("key.date") & (F.col("seq") > F.col("first_seq"))
+    )
+    rules = {rule: F.col(rule) for rule in (*blocking, "repeated_key", "unknown_city")}
     return (
-        flagged(unstorable_rows(gold), F.explode_outer("reasons"), True)
-        .union(flagged(repeats, F.lit("repeated_key"), False))
-        .union(flagged(unknown, F.lit("unknown_city"), False))
+        _breaking(tested, rules)
+        .select("seq", F.explode_outer("reasons").alias("rule"), "key.run_id")
+        .withColumn("blocking", F.col("rule").isin(*blocking))
     )
+
+
+def _breaking(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    reasons = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in rules.items())))
+    return rows.where(reduce(or_, rules.values())).withColumn("reasons", reasons)

@@ -12,6 +12,7 @@ from galewatch.catalog import catalog
 from galewatch.dashboard.filters import Selection, apply_selections
 from galewatch.dashboard.view import serving_view
 from galewatch.extraction.client import PacedClient
+from galewatch.layers.cleaning import clean_runs
 from galewatch.operators import components
 from galewatch.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_limit
 from galewatch.plans.checkpoints import CHECKPOINT_SETTING, measure, scratch_folder, shared_folder
@@ -81,6 +82,16 @@ def test_previews_read_only_the_dates_that_are_waiting(plan, name):
     assert re.search(r"PushedFilters: \[[^\n]*In\(forecast_date", plan(name))
 
 
+def test_all_constraints_are_tested_in_one_scan(plan):
+    assert plan("constraint_violations").count("FileScan") == 1
+
+
+def test_runs_are_checked_before_records_become_days(spark, odd_dir, plan):
+    text = plan(clean_runs(Tables(spark, odd_dir).bronze).silver)
+    assert re.search("(?s)Generate posexplode.*Filter [^\n]*run_id.*Scan ExistingRDD", text)
+    assert "from_json" not in text
+
+
 def test_peak_days_are_picked_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit .* Partial", plan("peak_risk_day_per_city"))
 
