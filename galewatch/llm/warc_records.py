@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -11,6 +12,8 @@ import pyarrow as pa
 
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_CHUNK_HEADER = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;.*)?\r?\n?")
+
 RECORD = pa.schema(
     {
         "record_id": pa.string(),
@@ -50,8 +53,9 @@ def capture_record(headers: dict[str, object], payload: bytes) -> bytes:
 def parse_records(stream: BinaryIO) -> Iterator[dict]:
     """The records of an uncompressed stream, as rows of `RECORD`. A broken one is a ValueError.
 
-    An HTTP message is split into its headers and its payload, whose chunks are joined. Any other
-    block is the payload as a whole.
+    An HTTP message is split into its headers and its payload, whose chunks are joined. A payload
+    that is declared chunked but is not, or is cut inside a chunk, stays as it was recorded. Any
+    other block is the payload as a whole.
     """
     for line in iter(stream.readline, b""):
         if not line.strip():
@@ -67,7 +71,7 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
             head, _, payload = payload.partition(b"\r\n\r\n")
             http_headers = head.decode("latin-1")
             if "\ntransfer-encoding:chunked" in http_headers.lower().replace(" ", ""):
-                payload = _join_chunks(io.BytesIO(payload))
+                payload = _join_chunks(payload)
         page_id = fields.get("galewatch-page-id")
         yield {
             "record_id": fields.get("warc-record-id"),
@@ -93,9 +97,15 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _join_chunks(body: BinaryIO) -> bytes:
-    chunks = []
-    while size := int(body.readline().partition(b";")[0].strip() or b"0", 16):
+def _join_chunks(payload: bytes) -> bytes:
+    body, chunks = io.BytesIO(payload), []
+    for line in iter(body.readline, b""):
+        header = _CHUNK_HEADER.fullmatch(line)
+        if not header or (size := int(header[1], 16)) > len(payload) - body.tell():
+            return payload
+        if not size:
+            break
         chunks.append(body.read(size))
-        body.readline()
+        if body.readline().strip():
+            return payload
     return b"".join(chunks)
