@@ -3,6 +3,7 @@
 Prose of one language is cut into tokens at a steady rate. Symbol soup, shouting, menus and broken
 encodings take more tokens, fall back on raw bytes, or use a few tokens over and over. Each measure
 gets a band around its median in the document's language, and a document outside a band is rejected.
+Entropy grows with a text's length, so its band comes from documents of about the same length.
 """
 
 import unicodedata
@@ -16,7 +17,7 @@ from pathlib import Path
 import numpy as np
 import sentencepiece
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galewatch.llm.arrays import Ragged
@@ -24,11 +25,17 @@ from galewatch.llm.byte_bpe import SPLIT_PATTERN, pre_token_splitter, read_ranks
 from galewatch.llm.texts import TextWork, map_texts
 from galewatch.llm.words import WordCache, ngram_hashes, split_words
 from galewatch.operators.joins import lookup
-from galewatch.plans.checkpoints import measure, stage
+from galewatch.plans.checkpoints import checkpoint, measure, stage
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
+# Token counts fall into this many classes of length each time that they double.
+LENGTHS_PER_DOUBLING = 4
+
+# By chance alone, the entropy of n tokens varies by about this many bits over the root of n.
+ENTROPY_NOISE = 1.5
+
 # tiktoken's own splitting overflows its stack on a run of about a million white-space characters.
 LONGEST_SPLIT_BY_TIKTOKEN = 100_000
 
@@ -42,13 +49,15 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 class Band:
     """How far a measure may lie from its median, in robust standard deviations; None is any way.
 
-    `least_spread` keeps a band open when nearly all documents have the same value.
+    `least_spread` keeps a band open when nearly all documents have the same value. `by_length` is
+    for an entropy in bits: its median and spread are those of documents of similar token count.
     """
 
     measure: str
     below: float | None
     above: float | None
     least_spread: float
+    by_length: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,7 +71,7 @@ class QualityRules:
         Band("chars_per_token", below=5, above=10, least_spread=0.05),
         Band("chars_per_byte_token", below=5, above=10, least_spread=0.05),
         Band("fallback_share", below=None, above=6, least_spread=0.01),
-        Band("token_entropy", below=5, above=None, least_spread=0.3),
+        Band("token_entropy", below=3.5, above=None, least_spread=0.05, by_length=True),
     )
 
 
@@ -94,10 +103,10 @@ def judge_quality(measures: DataFrame, rules: QualityRules = QualityRules()) ->
     """The result of `measure_texts` with `base_failed`, the measures `out_of_band`, and `kept`.
 
     Bands come from all documents that pass the base limits. A null or rare language uses the
-    bands of its script, and a rare script has none. A text shorter than the median gets a wider
-    band, as its measures vary more. A value on a band's edge is inside. Null and empty texts fail
-    the base limits. Every row gives one row and is counted, also one with a null or repeated
-    `doc_id`; no rows give none.
+    bands of its script, and a rare script has none. Where a band is not taken by length, a text
+    shorter than the median gets a wider one, as its measures vary more. A value on a band's edge
+    is inside. Null and empty texts fail the base limits. Every row gives one row and is counted,
+    also one with a null or repeated `doc_id`; no rows give none.
     """
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
@@ -119,36 +128,98 @@ def band_norms(measures: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """For each language and script with enough documents, every measure's median and spread.
 
     Values are rounded first, so that an exact percentile needs only a short histogram. The spread
-    is taken from the nearer quartile, because junk drags the other one away.
+    is taken from the nearer quartile, because junk drags the other one away. A band that is taken
+    by length has a map of them, with an entry for each class of length that occurs.
     """
-
-    def quartiles(value: Column) -> Column:
-        return F.percentile(F.round(value, 3), [0.25, 0.5, 0.75])
-
-    def norm(band: Band) -> Column:
-        low, median, high = (F.col(band.measure)[index] for index in range(3))
-        # The quartiles of a normal distribution lie 0.6745 standard deviations from its median.
-        spread = F.greatest(F.least(median - low, high - median) / 0.6745, F.lit(band.least_spread))
-        return F.struct(median.alias("median"), spread.alias("spread")).alias(band.measure)
-
     grouped = measures.withColumn("peers", F.explode(F.array(_peers("lang"), _peers("script"))))
+    overall = [band for band in rules.bands if not band.by_length]
     summary = grouped.groupBy("peers").agg(
         F.count("peers").alias("documents"),
-        quartiles(F.log1p("n_tokens"))[1].alias("log_tokens"),
-        *(quartiles(F.col(band.measure)).alias(band.measure) for band in rules.bands),
+        _quartiles(F.log1p("n_tokens"))[1].alias("log_tokens"),
+        *(_norm(band, _quartiles(band.measure)).alias(band.measure) for band in overall),
     )
-    norms = F.struct(F.expm1("log_tokens").alias("n_tokens"), *map(norm, rules.bands))
     enough = summary.where(F.col("documents") >= rules.least_documents)
+    for band in rules.bands:
+        if band.by_length:
+            enough = enough.join(_norms_by_length(grouped, band, rules.least_documents), "peers")
+    norms = F.struct(F.expm1("log_tokens").alias("n_tokens"), *(b.measure for b in rules.bands))
     return enough.select("peers", norms.alias("norm"))
 
 
+def _norms_by_length(grouped: DataFrame, band: Band, least_documents: int) -> DataFrame:
+    """For each group of `peers`, a map from class of length to the measure's median and spread.
+
+    A class with fewer than `least_documents` takes in the nearest classes until it has enough.
+    """
+    value = F.round(band.measure, 3).alias("value")
+    histogram = checkpoint(grouped.groupBy("peers", _length().alias("length"), value).count())
+    sizes = histogram.groupBy("peers", "length").agg(F.sum("count").alias("size"))
+    pairs = sizes.select("peers", F.col("length").alias("centre")).join(sizes, "peers")
+    outwards = Window.partitionBy("peers", "centre").orderBy(F.expr("abs(length - centre)"))
+    nearer = F.sum("size").over(outwards.rangeBetween(Window.unboundedPreceding, -1))
+    pools = pairs.withColumn("wanted", F.zeroifnull(nearer) < least_documents).where("wanted")
+    pooled = pools.join(histogram, ["peers", "length"]).groupBy("peers", "centre")
+    norms = pooled.agg(
+        _norm(band, _quartiles("value", F.col("count"))).alias("norm"),
+        F.percentile("length", 0.5, F.col("count")).alias("length"),
+    )
+
+    def steadied(own: Column) -> Column:
+        """The median over five classes, so that a crowd of copies cannot set its class's band."""
+        in_order = Window.partitionBy("peers").orderBy("centre")
+        around = [F.coalesce(F.lag(own, step).over(in_order), own) for step in (-2, -1, 1, 2)]
+        return F.sort_array(F.array(own, *around))[2]
+
+    # A text that is held against longer ones may lack what its peers gain up to their length,
+    # which is never more than one bit for each doubling.
+    norms = norms.join(grouped.groupBy("peers").agg(_growth(band).alias("growth")), "peers")
+    own, others = F.col("centre"), F.col("length")
+    gain = F.col("growth") * (_inverse_root(own) - _inverse_root(others))
+    allowance = F.greatest(F.least(gain, (others - own) / LENGTHS_PER_DOUBLING), F.lit(0))
+    median = steadied(F.col("norm.median") - allowance)
+    spread = F.greatest(steadied(F.col("norm.spread")), ENTROPY_NOISE * _inverse_root(own))
+    entry = F.struct("centre", F.struct(median.alias("median"), spread.alias("spread")))
+    entries = norms.select("peers", entry.alias("entry")).groupBy("peers")
+    return entries.agg(F.map_from_entries(F.collect_list("entry")).alias(band.measure))
+
+
+def _growth(band: Band) -> Column:
+    """How fast a measure falls with the inverse root of the length, plus two standard errors."""
+    root = _inverse_root(_length())
+    error = F.try_divide(F.stddev(band.measure), F.sqrt(F.regr_sxx(band.measure, root)))
+    return 2 * error - F.regr_slope(band.measure, root)
+
+
+def _quartiles(value: Column | str, frequency: Column | int = 1) -> Column:
+    return F.percentile(F.round(value, 3), [0.25, 0.5, 0.75], frequency)
+
+
+def _norm(band: Band, quartiles: Column) -> Column:
+    low, median, high = (quartiles[index] for index in range(3))
+    # The quartiles of a normal distribution lie 0.6745 standard deviations from its median.
+    spread = F.greatest(F.least(median - low, high - median) / 0.6745, F.lit(band.least_spread))
+    return F.struct(median.alias("median"), spread.alias("spread"))
+
+
 def _peers(kind: str) -> Column:
     return F.concat(F.lit(f"{kind}="), kind)
 
 
+def _length() -> Column:
+    return F.floor(LENGTHS_PER_DOUBLING * F.log2(F.col("n_tokens") + 1))
+
+
+def _inverse_root(length: Column) -> Column:
+    """One over the root of the token count in the middle of a class of length."""
+    return F.pow(2.0, -(length + 0.5) / LENGTHS_PER_DOUBLING / 2)
+
+
 def _outside(band: Band, norm: Column) -> Column:
-    shortness = F.greatest(F.try_divide(norm["n_tokens"], F.col("n_tokens")), F.lit(1))
-    typical = norm[band.measure]
+    if band.by_length:
+        typical, shortness = F.try_element_at(norm[band.measure], _length()), F.lit(1)
+    else:
+        typical = norm[band.measure]
+        shortness = F.greatest(F.try_divide(norm["n_tokens"], F.col("n_tokens")), F.lit(1))
     deviations = (F.col(band.measure) - typical["median"]) / typical["spread"] / F.sqrt(shortness)
     return (deviations < -F.lit(band.below)) | (deviations > F.lit(band.above))
 

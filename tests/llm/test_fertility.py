@@ -93,6 +93,24 @@ def test_bands_follow_the_language_and_fall_back_on_the_script(spark):
     assert "fallback_share" in judged[-4].out_of_band and judged[-1].script == "GREEK"
 
 
+def test_menus_are_rejected_at_every_length_and_prose_is_kept(spark):
+    lengths = (100, 400, 2000)
+    clean = [prose(words + n, words) for words in lengths for n in range(40)]
+    clean += [prose(1, 50), prose(2, 20_000)]
+    menus = [" | ".join(prose(3, words * 2 // 3).split()) for words in lengths]
+    judged = sorted(queries.judged_quality(documents(spark, menus + clean)).collect())
+    assert all("token_entropy" in row.out_of_band for row in judged[: len(menus)])
+    assert [row.kept for row in judged] == [False] * len(menus) + [True] * len(clean)
+
+
+def test_a_crowd_of_copies_does_not_set_the_entropy_band_of_its_length(spark):
+    clean = [prose(n, int(100 * 2 ** (n / 150))) for n in range(450)]
+    crowd = [" | ".join(prose(0, 200).split())] * 100
+    judged = sorted(queries.judged_quality(documents(spark, crowd + clean)).collect())
+    low = ["token_entropy" in row.out_of_band for row in judged]
+    assert low == [True] * len(crowd) + [False] * len(clean)
+
+
 def test_odd_rows_get_a_verdict_each_and_no_rows_give_none(spark):
     texts, ids = odd_rows()
     judged = queries.judged_quality(documents(spark, texts, ids)).select("doc_id", "kept").collect()
@@ -109,3 +127,9 @@ def test_the_sample_corpus_keeps_its_good_documents_and_loses_most_junk(spark, s
     outcomes = Counter((quality.get(row.doc_id), row.kept) for row in judged if not row.base_failed)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]
+    menus = [
+        row.kept
+        for row in judged
+        if not row.base_failed and 5 * texts[row.doc_id].count(" | ") > row.n_words
+    ]
+    assert menus and sum(menus) <= 0.05 * len(menus)
