@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from galewatch.llm.arrays import Ragged, bounded_runs, mix, run_starts
+from galewatch.llm.arrays import Ragged, bounded_runs, mix, run_starts, running_total
 from galewatch.llm.texts import SLICE_BYTES
 from galewatch.llm.words import NO_PUNCTUATION, hash_strings, split_words
 
@@ -27,13 +27,14 @@ STEP_WORDS = 2**15
 class Settings:
     """The shape of the network and how it is trained.
 
-    Only `embedded_buckets` hash buckets get a vector: those most associated with the positive
-    class, by a G statistic and a log odds ratio that reach the two minimums. All others are zero,
-    which stops the network from memorising texts by their rare words. One text vouches for a stem
-    with up to `forms_per_text` different words.
+    Every hash bucket of the training texts has a trainable vector. Association with the positive
+    class only sets where it starts: away from zero if a G statistic and a log odds ratio reach the
+    two minimums. One text vouches for a stem with up to `forms_per_text` different words.
+
+    Vectors move in proportion to their slope, at `embedding_rate`, against an L2 penalty. A rare
+    word therefore moves little, which stops the network from memorising texts by such words.
     """
 
-    embedded_buckets: int = 2048
     least_association: float = 15.0
     least_log_odds: float = 2.5
     forms_per_text: int = 6
@@ -45,9 +46,42 @@ class Settings:
     batch_size: int = 64
     learning_rate: float = 0.02
     weight_decay: float = 0.05
+    embedding_rate: float = 0.5
+    embedding_penalty: float = 1e-3
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Texts as numbers of `words`; a window starts at each. `rows` has each word's embedding rows.
+
+    Every text begins with blank words, so that no window holds words of two texts.
+    """
+
+    words: Ragged
+    rows: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list["Windows"]) -> "Windows":
+        """The texts of all parts, in order."""
+        firsts = running_total([len(part.rows) for part in parts]).tolist()
+        words = Ragged.of_sizes(
+            np.concatenate([part.words.values + first for part, first in zip(parts, firsts)]),
+            np.concatenate([part.words.sizes for part in parts]),
+        )
+        return cls(words, np.concatenate([part.rows for part in parts]))
+
+    def take(self, texts: np.ndarray) -> "Windows":
+        """The chosen texts, with only their own words."""
+        words = self.words.take(texts)
+        used, numbers = np.unique(words.values, return_inverse=True)
+        return Windows(words.holding(numbers), self.rows[used])
+
+    def at(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The words of the windows at `starts`. The last text ends on the blanks of the first."""
+        return self.words.values.take(starts[:, None] + np.arange(width), mode="wrap")
+
+
 def hashed_words(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
     """Each text's words as rows of a table that has the buckets of the word and of its stems."""
     lowered = pc.utf8_lower(pa.array(texts, pa.binary()).view(pa.string()))
@@ -62,7 +96,10 @@ def hashed_words(texts: list[bytes]) -> tuple[Ragged, np.ndarray]:
 
 
 class TextCnn:
-    """The network. Each of `buckets` gets an embedding, which starts from its `evidence`."""
+    """The network. Each of `buckets` gets an embedding, which starts from its `evidence`.
+
+    A bucket that no training text has could learn nothing, so all of those share a row of zeros.
+    """
 
     def __init__(self, buckets: np.ndarray, evidence: np.ndarray, settings: Settings = Settings()):
         self.buckets, self.settings = buckets, settings
@@ -91,39 +128,42 @@ class TextCnn:
         """The probability that each text is positive."""
         return self._forward(self.windows(texts))[0]
 
-    def windows(self, texts: list[bytes]) -> Ragged:
-        """Each text's windows as embedding rows, but for all-zero ones: no filter responds."""
+    def windows(self, texts: list[bytes]) -> Windows:
+        """Every window of each text."""
         words, buckets = hashed_words(texts)
         rows = np.vstack([self._row_of_bucket[buckets], np.zeros(buckets.shape[1], np.uint8)])
         gap = self._reach - 1
-        padded = np.insert(words.values, np.repeat(words.offsets, gap), -1)
-        embedded = np.flatnonzero(rows.any(axis=1)[padded])
-        wanted = np.zeros(len(padded), bool)
-        wanted[embedded[:, None] - np.arange(self._reach)] = True
-        starts = np.flatnonzero(wanted)
-        offsets = np.searchsorted(starts, words.offsets + gap * np.arange(len(words) + 1))
-        return Ragged(rows[padded[starts[:, None] + np.arange(self._reach)]], offsets)
-
-    def fit(self, windows: Ragged, labels: np.ndarray, importance: np.ndarray) -> None:
-        """Minimise the weighted log loss by AdamW, on batches drawn evenly from both classes."""
+        padded = np.insert(words.values, np.repeat(words.offsets[:-1], gap), len(buckets))
+        return Windows(Ragged.of_sizes(padded, words.sizes + gap), rows)
+
+    def fit(self, windows: Windows, labels: np.ndarray, importance: np.ndarray) -> None:
+        """Minimise the weighted log loss, on batches drawn evenly from both classes.
+
+        Embeddings follow plain gradient descent, and all other weights AdamW.
+        """
         settings, random = self.settings, np.random.default_rng(self.settings.seed)
         chance = 1 / np.bincount(labels)[labels]
         chance /= chance.sum()
         correction = importance / importance.sum() / chance / settings.batch_size
-        means = {name: np.zeros_like(value) for name, value in self.weights.items()}
-        squares = {name: np.zeros_like(value) for name, value in self.weights.items()}
+        shared = {name: value for name, value in self.weights.items() if name != "embeddings"}
+        embeddings = self.weights["embeddings"]
+        means = {name: np.zeros_like(value) for name, value in shared.items()}
+        squares = {name: np.zeros_like(value) for name, value in shared.items()}
         for step in range(1, settings.steps + 1):
             batch = random.choice(len(labels), settings.batch_size, p=chance)
             slopes = self.gradients(windows.take(batch), labels[batch], correction[batch])
-            rate = settings.learning_rate * (1 - (step - 1) / settings.steps)
-            for name, weight in self.weights.items():
+            left = 1 - (step - 1) / settings.steps
+            embeddings *= 1 - left * settings.embedding_rate * settings.embedding_penalty
+            embeddings -= left * settings.embedding_rate * slopes["embeddings"]
+            rate = settings.learning_rate * left
+            for name, weight in shared.items():
                 means[name] += 0.1 * (slopes[name] - means[name])
                 squares[name] += 0.01 * (slopes[name] ** 2 - squares[name])
                 size = np.sqrt(squares[name] / (1 - 0.99**step)) + 1e-4
                 move = means[name] / (1 - 0.9**step) / size
                 weight -= rate * (move + settings.weight_decay * weight)
 
-    def gradients(self, windows: Ragged, labels: np.ndarray, importance: np.ndarray) -> dict:
+    def gradients(self, windows: Windows, labels: np.ndarray, importance: np.ndarray) -> dict:
         """The slope of the weighted log loss along each weight. Only pooled windows have one."""
         weights = self.weights
         probability, pooled, chosen = self._forward(windows)
@@ -131,12 +171,10 @@ class TextCnn:
         text, rank, unit = np.nonzero(pooled)
         response = np.zeros((len(text), pooled.shape[2]), np.float32)
         response[np.arange(len(text)), unit] = error[text] * weights["output"][rank, unit]
-        rows = windows.values[chosen[text, rank, unit]]
+        rows = windows.rows[windows.at(chosen[text, rank, unit], self._reach)]
         vectors = np.tensordot(response, weights["kernels"], (1, 2))
-        per_row = np.repeat(vectors.reshape(-1, vectors.shape[2]), rows.shape[2], axis=0)
-        embeddings = np.column_stack(
-            [np.bincount(rows.ravel(), slope, len(weights["embeddings"])) for slope in per_row.T]
-        )
+        embeddings = np.zeros_like(weights["embeddings"])
+        np.add.at(embeddings, rows, vectors[:, :, None])
         embeddings[0] = 0
         return {
             "embeddings": embeddings,
@@ -148,18 +186,20 @@ class TextCnn:
 
     def _vectors(self, rows: np.ndarray) -> np.ndarray:
         table = self.weights["embeddings"]
-        return sum(table.take(rows[:, :, part], axis=0) for part in range(rows.shape[2]))
+        return sum(table.take(rows[..., part], axis=0) for part in range(rows.shape[-1]))
 
-    def _forward(self, windows: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _forward(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's probability, its pooled responses, and the windows that gave them."""
         weights = self.weights
-        responses = np.empty((len(weights["biases"]), len(windows.values)), np.float32)
-        for step in bounded_runs(np.ones(len(windows.values), np.int8), STEP_WORDS):
-            vectors = self._vectors(windows.values[step])
+        count, word_vectors = len(windows.words.values), self._vectors(windows.rows)
+        responses = np.empty((len(weights["biases"]), count), np.float32)
+        for step in bounded_runs(np.ones(count, np.int8), STEP_WORDS):
+            words = windows.at(np.arange(step.start, step.stop), self._reach)
+            vectors = word_vectors.take(words, axis=0)
             responses[:, step] = np.tensordot(weights["kernels"], vectors, ((0, 1), (1, 2)))
         # A bias is never positive, so a window of zero vectors gives no response.
         responses += weights["biases"].clip(max=0)[:, None]
-        pooled, chosen = _largest(responses, windows, self.settings.maxima)
+        pooled, chosen = _largest(responses, windows.words, self.settings.maxima)
         logits = np.tensordot(pooled, weights["output"], 2) + weights["intercept"]
         return np.exp(-np.logaddexp(0, -logits)), pooled, chosen
 
@@ -173,13 +213,9 @@ def train(
     for run in runs:
         text, bucket = _sightings(texts[run], settings.forms_per_text)
         np.add.at(counts.ravel(), (labels[run][text] << HASH_BITS) + bucket, np.int32(1))
-    network = TextCnn(*_associated(counts, settings), settings)
+    network = TextCnn(*_evidence(counts, settings), settings)
     if texts:
-        parts = [network.windows(texts[run]) for run in runs]
-        windows = Ragged.of_sizes(
-            np.concatenate([part.values for part in parts]),
-            np.concatenate([part.sizes for part in parts]),
-        )
+        windows = Windows.joined([network.windows(texts[run]) for run in runs])
         network.fit(windows, labels, importance)
     return network
 
@@ -195,19 +231,17 @@ def _sightings(texts: list[bytes], most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.delete(pairs, surplus), 2**HASH_BITS)
 
 
-def _associated(counts: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that mark positive texts, with a quarter of their log odds ratio."""
+def _evidence(counts: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Every bucket seen, with a quarter of its log odds ratio if it marks positive texts, or 0."""
     share = (counts[1].sum() + 1) / (counts.sum() + 2)
-    buckets = np.flatnonzero(counts[1] > 1)
+    buckets = np.flatnonzero(counts.any(axis=0))
     negative, positive = counts[:, buckets]
     total = negative + positive
-    association = 2 * positive * np.log(positive / (total * share))
+    association = 2 * positive * np.log(positive.clip(min=1) / (total * share))
     association += 2 * negative * np.log(negative.clip(min=1) / (total * (1 - share)))
     log_odds = np.log((positive / share + 1) / (negative / (1 - share) + 1))
     strong = (log_odds >= settings.least_log_odds) & (association >= settings.least_association)
-    marked = np.flatnonzero(strong)
-    best = marked[np.argsort(-association[marked], kind="stable")[: settings.embedded_buckets]]
-    return buckets[best], log_odds[best] / 4
+    return buckets, np.where(strong & (positive > 1), log_odds / 4, 0)
 
 
 def _largest(responses: np.ndarray, windows: Ragged, count: int) -> tuple[np.ndarray, np.ndarray]:

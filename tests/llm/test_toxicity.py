@@ -43,6 +43,29 @@ def test_gradients_match_finite_differences():
         weight[at] -= 1e-3
 
 
+def test_a_phrase_of_ordinary_words_is_learnt():
+    def text(seed):
+        """Odd seeds have the phrase; even ones have its words apart."""
+        chance, words = random.Random(seed), prose(seed, 30, 300).split()
+        apart = zip(["go", "boil", "yourself"], sorted(chance.sample(range(0, 30, 4), 3)))
+        for word, place in [("go boil yourself", chance.randrange(30))] if seed % 2 else apart:
+            words.insert(place, word)
+        return " ".join(words).encode()
+
+    texts, toxic = [text(seed) for seed in range(1200)], np.arange(1200) % 2
+    network = text_cnn.train(texts[:1000], toxic[:1000], np.ones(1000))
+    flagged = network.predict(texts[1000:]) >= toxicity.DEFAULT_THRESHOLD
+    assert (flagged == toxic[1000:]).mean() >= 0.95
+
+
+def test_thousands_of_toxic_words_are_all_learnt():
+    insults = [f"{zlib.crc32(b'%d' % n):08x}" for n in range(3000)]
+    rude = [" ".join(insults[n : n + 5]).encode() for n in range(0, 3000, 5)]
+    texts = rude * 12 + [prose(n, 20).encode() for n in range(7200)]
+    network = text_cnn.train(texts, np.repeat([1, 0], 7200), np.ones(len(texts)))
+    assert (network.predict(rude) > max(network.predict([b""])[0], 0.5)).all()
+
+
 def test_planted_texts_are_flagged_and_odd_rows_are_not(spark):
     known = [insulting(n, 60) if n % 4 == 0 else prose(n, 60) for n in range(1000, 1400)]
     marks = [(n, int(n % 4 == 0)) for n in range(1000, 1400)] + [(None, 1), (1, None), (1000, 0)]
