@@ -31,7 +31,7 @@ class LicenseClassifier:
         self._weights = np.zeros((len(self._ngrams), len(self.families)), np.float32)
         self._intercepts = np.zeros(len(self.families), np.float32)
 
-        features = self.features(templates)
+        self._notices = features = self.features(templates)
         is_pair_or_word = self._ngrams < (len(self._words) + 1) ** 2
         self._templates = features.where(is_pair_or_word[features.values])
         per_family = [0, *map(len, notices.values())]
@@ -54,10 +54,22 @@ class LicenseClassifier:
 
         Returns it with that share. On a tie the longer template wins, as the more specific one.
         """
-        sizes = self._templates.sizes
-        shares = self._templates.where(np.isin(self._templates.values, features)).sizes / sizes
-        best = np.lexsort((sizes, shares, np.isin(self._template_class, classes)))[-1]
-        return self._template_class[best], shares[best]
+        return self._closest(features, np.isin(self._template_class, classes))
+
+    def further_template(self, features: np.ndarray, named: list[int]) -> tuple[int, float]:
+        """Like `closest_template`, among the templates that the `named` classes do not explain.
+
+        Notices share much wording, so a paragraph must have most of what a template says beyond
+        those of the named classes. The share is 0 if no template is left.
+        """
+        own = self._templates.where(~np.isin(self._templates.values, self._wording(named)))
+        present = own.where(np.isin(own.values, features))
+        return self._closest(features, 2 * present.sizes > own.sizes)
+
+    def without(self, features: np.ndarray, classes: list[int], but: int) -> Ragged:
+        """One paragraph's features less the wording of `classes` that class `but` lacks."""
+        rest = np.setdiff1d(features, np.setdiff1d(self._wording(classes), self._wording([but])))
+        return Ragged.of_sizes(rest, [len(rest)])
 
     def fit(self, examples: Examples, penalty: float = 1e-5) -> None:
         """Minimise the log loss with an L2 penalty, by Adam over all examples at once."""
@@ -92,6 +104,15 @@ class LicenseClassifier:
         self._weights /= temperature
         self._intercepts[:] = self._intercepts / temperature + bias * unknown
 
+    def _closest(self, features: np.ndarray, allowed: np.ndarray) -> tuple[int, float]:
+        sizes = self._templates.sizes
+        shares = self._templates.where(np.isin(self._templates.values, features)).sizes / sizes
+        best = np.lexsort((sizes, shares, allowed))[-1]
+        return self._template_class[best], shares[best] * allowed[best]
+
+    def _wording(self, classes: list[int]) -> np.ndarray:
+        return self._notices.take(np.flatnonzero(np.isin(self._template_class, classes))).values
+
     def _prepare(self, examples: Examples) -> tuple[Ragged, np.ndarray]:
         paragraphs, classes = zip(*examples)
         return self.features(list(paragraphs)), np.array(classes)

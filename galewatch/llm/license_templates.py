@@ -30,6 +30,10 @@ NOTICES = {
         "Licensed under CC BY-NC-SA 4.0",
         "Licensed under CC BY-NC-ND 4.0",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+        "License",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+        "International License",
     ),
     "CC-BY-ND": (
         "Licensed under CC BY-ND 4.0",

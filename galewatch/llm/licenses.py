@@ -14,12 +14,18 @@ from galewatch.llm.texts import map_texts, utf8
 
 VARIANTS_PER_NOTICE = 30
 
+# Further variants of each notice share their paragraph with so many other notices or lookalikes.
+OTHER_SEEDS = (1, 1, 1, 2, 2, 4, 8)
+
 # Longer texts are not drawn as training examples, which bounds the size of a sample.
 LONGEST_EXAMPLE_BYTES = 8192
 
 # A line that ends a sentence or is followed by a blank one; other line breaks are mere wrapping.
 _PARAGRAPH_END = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*\n)\s*")
 
+_SPDX_TAG = re.compile(rb"(SPDX-License-Identifier:).*", re.IGNORECASE)
+_SPDX_OPERATOR = re.compile(rb"(?<=[\s)])(?:AND|OR)(?=[\s(])", re.IGNORECASE)
+
 _FINDINGS = (
     "findings array<struct<start: long, end: long, family: string, probability: double, "
     "similarity: double, confirmed: boolean>>"
@@ -71,9 +77,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's `doc_id`, `n_paragraphs`, its `findings`, and the confirmed `licenses`, sorted.
 
-    A finding is a paragraph that is "unknown" with a probability below `max_unknown`. Of its three
-    likeliest families it gets the one whose template it matches best, and it is `confirmed` from
-    `min_similarity` on. `start` and `end` count characters from 0.
+    A paragraph that is "unknown" with a probability below `max_unknown` is compared with the
+    templates of all families. It gives one `confirmed` finding for each family that it matches from
+    `min_similarity` on, best first, or else an unconfirmed one for the closest. A `probability` is
+    judged without the wording of the paragraph's other families. `start` and `end` are those of
+    the paragraph, and count characters from 0.
 
     A null or empty text has no paragraphs. Every row gives one row, also if its `doc_id` is null
     or repeated; no rows give none.
@@ -81,19 +89,17 @@ def scan_licenses(
 
     def work(texts: list[bytes]) -> list:
         spans = [(row, *span) for row, text in enumerate(texts) for span in _spans(text)]
-        features = classifier.features([texts[row][start:end] for row, start, end in spans])
+        features = classifier.features([_single_tags(texts[row][a:b]) for row, a, b in spans])
         probabilities = classifier.probabilities(features)
         findings, counted = [[] for _ in texts], {}
         for paragraph in np.flatnonzero(probabilities[:, UNKNOWN] < max_unknown):
-            (row, start, end), chances = spans[paragraph], probabilities[paragraph]
-            likeliest = np.argsort(chances[1:])[-3:] + 1
-            family, similarity = classifier.closest_template(features[paragraph], likeliest)
+            row, start, end = spans[paragraph]
             byte, character = counted.get(row, (0, 0))
             first = character + len(texts[row][byte:start].decode())
             last = first + len(texts[row][start:end].decode())
             counted[row] = end, last
-            verdict = float(chances[family]), similarity, similarity >= min_similarity
-            findings[row].append((first, last, classifier.families[family], *verdict))
+            for verdict in _verdicts(classifier, features[paragraph], min_similarity):
+                findings[row].append((first, last, *verdict))
         owners = np.array([row for row, _, _ in spans], np.int64)
         return [np.bincount(owners, minlength=len(texts)), findings]
 
@@ -102,6 +108,27 @@ def scan_licenses(
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
 
+def _verdicts(classifier: LicenseClassifier, features: np.ndarray, least: float) -> list[tuple]:
+    """Each family of one paragraph, its probability and similarity, and whether it is confirmed."""
+    every_class = np.arange(1, len(classifier.families))
+    family, similarity = classifier.closest_template(features, every_class)
+    found = {family: similarity}
+    while similarity >= least and similarity > 0:
+        found[family] = similarity
+        family, similarity = classifier.further_template(features, list(found))
+    verdicts = []
+    for family, similarity in found.items():
+        [chances] = classifier.probabilities(classifier.without(features, list(found), but=family))
+        name = classifier.families[family]
+        verdicts.append((name, float(chances[family]), similarity, similarity >= least))
+    return verdicts
+
+
+def _single_tags(paragraph: bytes) -> bytes:
+    """The paragraph with a tag for each licence of an SPDX expression such as "MIT OR ISC"."""
+    return _SPDX_TAG.sub(lambda tag: _SPDX_OPERATOR.sub(tag[1], tag[0]), paragraph)
+
+
 def _spans(text: bytes) -> list[tuple[int, int]]:
     """Where each paragraph starts and ends, in bytes."""
     edges = [0, *(edge for gap in _PARAGRAPH_END.finditer(text) for edge in gap.span())]
@@ -120,7 +147,8 @@ def _draw(rows: DataFrame, count: int, *more: str) -> list[tuple]:
 def _variants(seeds: Examples, ordinary: list[bytes], chance: random.Random) -> Examples:
     """Each seed alone or among ordinary text, whole or with some words left out.
 
-    A single word of a notice is added as an example of "unknown": a name declares nothing.
+    A single word of a notice is added as an example of "unknown": a name declares nothing. Each
+    notice also comes among other seeds, whose wording would otherwise count against it.
     """
     variants = []
     for text, family in seeds:
@@ -132,4 +160,9 @@ def _variants(seeds: Examples, ordinary: list[bytes], chance: random.Random) ->
             before, after = (chance.choice([b"", paragraph]) for paragraph in context)
             variants.append((b" ".join([before, *kept, after]), family))
         variants += [(word, UNKNOWN) for word in words]
+    notices = [(text, family) for text, family in seeds if family != UNKNOWN]
+    for text, family in notices:
+        for count in OTHER_SEEDS:
+            others = [other for other, _ in chance.choices(seeds, k=count)]
+            variants.append((b" ".join([text, *others]), family))
     return variants

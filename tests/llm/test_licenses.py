@@ -23,6 +23,28 @@ UNSEEN = {
     "The general public has rights.": [],
 }
 
+TAGGED = ["AGPL", "Apache", "BSD", "ISC", "MIT"]
+
+IN_ONE_PARAGRAPH = {
+    "\n".join(f"// SPDX-License-Identifier: {family}" for family in TAGGED): TAGGED,
+    "SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-or-later": ["Apache", "GPL", "MIT"],
+    "All rights reserved. Licensed under the Apache License, Version 2.0.": [
+        "Apache",
+        "Proprietary",
+    ],
+    "Licensed under the Apache License, Version 2.0 or the MIT license.": ["Apache", "MIT"],
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "Licensed under the GNU General Public License or the GNU Lesser General Public License.": [
+        "GPL",
+        "LGPL",
+    ],
+    "Licensed under the GNU Lesser General Public License.": ["LGPL"],
+    "Licensed under the Apache License, Version 2.0 by a team at MIT.": ["Apache"],
+    "SPDX-License-Identifier: MIT\nRuns on Linux and Apache Spark": ["MIT"],
+    "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International "
+    "License.": ["CC-BY-NC"],
+}
+
 
 @pytest.fixture(scope="module")
 def classifier(spark):
@@ -34,6 +56,12 @@ def test_unseen_wordings_are_named_and_lookalikes_are_not(spark, classifier):
     assert [row.licenses for row in sorted(scanned)] == list(UNSEEN.values())
 
 
+def test_a_paragraph_gives_one_finding_for_each_licence_that_it_declares(spark, classifier):
+    scanned = sorted(scan_licenses(documents(spark, list(IN_ONE_PARAGRAPH)), classifier).collect())
+    assert [row.licenses for row in scanned] == list(IN_ONE_PARAGRAPH.values())
+    assert all(row.n_paragraphs == 1 and len(row.findings) == len(row.licenses) for row in scanned)
+
+
 def test_findings_give_character_spans_anywhere_in_a_long_text(spark, classifier):
     notices = ["Tous droits réservés.", "Released under the MIT License."]
     text = f"É🙂.\r\n{notices[0]}\n{prose(0, 50_000)}\n \n{notices[1]}"
