@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galewatch.functions import geo
+from galewatch.operators import neighbours
 from galewatch.operators.absences import absences
 from galewatch.operators.clusters import link_clusters
 from galewatch.operators.components import connected_components
@@ -169,6 +170,33 @@ def test_nearest_targets_equal_brute_force(spark, count, cell_capacity):
     assert distances == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize(("days", "broadcasts"), [(1, True), (1, False), (400, False)])
+def test_no_task_of_a_search_holds_many_pairs(spark, request, monkeypatch, days, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    compare, pairs_by_task = neighbours._compare, []
+
+    def counted(*arguments):
+        pairs = compare(*arguments)
+        per_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        pairs_by_task.extend(rows.values(per_task, "count"))
+        return pairs
+
+    monkeypatch.setattr(neighbours, "_compare", counted)
+    monkeypatch.setattr(neighbours, "PAIRS_PER_TASK", 4000, raising=False)
+    per_day = math.isqrt(160_000 // days)
+    places = [
+        {"id": n, "day": rows.day(day), "lat": 45 + n / 1e5, "lng": 7.0}
+        for day, n in itertools.product(range(days), range(per_day))
+    ]
+    seekers = positioned(spark, places).withColumnRenamed("id", "seeker_id")
+    targets = positioned(spark, places).withColumnRenamed("id", "target_id")
+    found = nearest(seekers, targets, within=["day"], count=1, radius_km=30)
+    themselves = [(place["day"], place["id"], place["id"]) for place in places]
+    assert rows.values(found, "day", "seeker_id", "target_id") == themselves
+    assert sum(pairs_by_task) == 160_000 and max(pairs_by_task) <= 10_000
+
+
 def test_targets_at_the_pole_are_one_spot_whatever_their_longitude(spark):
     at_pole = [{"id": n, "day": date.min, "lat": 90.0, "lng": 180.0 - n} for n in range(360)]
     nearby = [{"id": 0, "day": date.min, "lat": 89.9, "lng": 12.0}]
