@@ -15,6 +15,9 @@ from galewatch.schemas import BRONZE
 from galewatch.sources.files import absolute, last_modified, require
 from galewatch.sources.uploads import Imported, one_row_per_record
 
+# A gzipped file is read by one task, which this bounds.
+RECORDS_PER_GZIP_FILE = 10_000
+
 _ARRAY_OF_RECORDS = (
     "array<struct<city: string, lat: string, lng: string, admin_name: string,"
     " raw_response: string, extracted_at: string>>"
@@ -43,9 +46,15 @@ def bronze_lines(records: DataFrame) -> DataFrame:
     return records.select(F.when(nestable, nested).otherwise(quoted).alias("line"))
 
 
-def write_bronze(records: DataFrame, path: str) -> None:
-    """Overwrite a bronze folder. Unlike one big array, its files can be split between tasks."""
-    bronze_lines(records).write.mode("overwrite").text(path)
+def write_bronze(records: DataFrame, path: str, gzipped: bool = False) -> None:
+    """Overwrite a bronze folder. Unlike one big array, its files can be split between tasks.
+
+    Files that are `gzipped` cannot, so they are kept short instead.
+    """
+    writer = bronze_lines(records).write.mode("overwrite")
+    if gzipped:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_GZIP_FILE)
+    writer.text(path)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +66,9 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     landed_ms = last_modified(spark, path)
     delivery = zlib.crc32(f"{absolute(spark, path)} {landed_ms}".encode())
     run_id = F.coalesce("run_id", F.lit(derived_run_id(landed_ms // 1000, delivery)))
-    return fill_cores(load_bronze(spark.read, path).withColumn("run_id", run_id), "record_id")
+    records = load_bronze(spark.read, path).withColumn("run_id", run_id)
+    # Spark packs many short files into slightly fewer splits than cores; that is worth no shuffle.
+    return fill_cores(records, "record_id", enough=0.5)
 
 
 def load_bronze(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

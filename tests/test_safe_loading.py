@@ -1,5 +1,6 @@
 """Untidy input must never lose or corrupt data silently. All files are made up, many corrupted."""
 
+import gzip
 import json
 import os
 from datetime import datetime
@@ -195,6 +196,35 @@ def test_a_scheduler_sees_how_a_delivery_ended(spark, tmp_path, warehouse, lists
     assert warehouse.create().facts.read().count() == 1 - result.exit_status
 
 
+def test_a_delivery_keeps_its_layers_compressed_and_whole(spark, tmp_path, warehouse):
+    week = rows.response(days=7)
+    names = ["two\nlines", " Île ", *(f"c{n}" for n in range(200))]
+    records = rows.bronze(spark, *({"city": name, "raw_response": week} for name in names))
+    bronze_json.write_bronze(records, str(tmp_path / "bronze"))
+    result = run_delivery(spark, str(tmp_path / "bronze"), str(tmp_path), warehouse.folder)
+    assert (result.outcome, result.n_rows) == ("loaded", 7 * len(names))
+    layers = {"silver/csv": layer_files.read_silver_csv, "gold": layer_files.read_gold_csv}
+    for folder, read in layers.items():
+        stored = b"".join(file.read_bytes() for file in (tmp_path / folder).glob("part-*"))
+        assert 3 * len(stored) < len(gzip.decompress(stored))
+        assert rows.values(read(spark, str(tmp_path / folder)), "city") == sorted(names * 7)
+
+
+def test_a_session_can_ask_for_plain_csv(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(layer_files.CSV_COMPRESSION_SETTING, "none")
+    layer_files.write_csv(session.range(2).coalesce(1), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.glob("part-*.csv")] == ["id\n0\n1\n"]
+
+
+def test_gzipped_bronze_is_cut_into_short_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bronze_json, "RECORDS_PER_GZIP_FILE", 2)
+    records = rows.bronze(spark, *[{}] * 5)
+    bronze_json.write_bronze(records.coalesce(1), str(tmp_path), gzipped=True)
+    assert len(list(tmp_path.glob("part-*.gz"))) == 3
+    assert rows.values(bronze_json.read_bronze(spark, str(tmp_path)), "record_id") == [*range(1, 6)]
+
+
 def test_missing_input_is_a_failure(spark, tmp_path, caplog):
     assert cli.main(["deliver", *(str(tmp_path / name) for name in "abc")]) == 1
     assert "deliver failed: No bronze records" in caplog.text
