@@ -252,6 +252,19 @@ def test_connection_settings_come_from_the_session(spark):
     assert "none" not in repr(database)
 
 
+@pytest.mark.parametrize("master", ["local-cluster[3,2,3000]", "yarn"])
+@pytest.mark.parametrize(
+    "query",
+    [
+        trials.warehouse_database_export,
+    ],
+)
+def test_separate_executors_need_a_shared_database(spark, odd_dir, monkeypatch, query, master):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with pytest.raises(RuntimeError, match=r"Set spark\.galewatch\.jdbc\.url"):
+        query(spark, odd_dir)
+
+
 def check_except_ids(result, data_dir, expected, *ids):
     table = result.toArrow()
     assert_same_rows(table.drop_columns(list(ids)), connect(data_dir).sql(statement(expected)))
