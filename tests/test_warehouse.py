@@ -258,6 +258,7 @@ def test_connection_settings_come_from_the_session(spark):
     [
         trials.warehouse_database_export,
         trials.warehouse_database_sync,
+        trials.exported_cities,
     ],
 )
 def test_separate_executors_need_a_shared_database(spark, odd_dir, monkeypatch, query, master):
