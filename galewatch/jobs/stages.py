@@ -5,7 +5,8 @@ import time
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from galewatch.extraction.outcomes import Service, failures, fetch_counts, to_bronze
 from galewatch.functions.risk import STANDARD_CUT_OFFS, CutOffs
@@ -19,6 +20,7 @@ from galewatch.plans.execution import concurrently
 from galewatch.sources import layer_files
 from galewatch.sources.bronze_json import read_bronze, write_bronze
 from galewatch.sources.city_lists import read_city_list
+from galewatch.warehouse.constraints import is_unstorable
 from galewatch.warehouse.load import LoadedRuns, check_runs, load_checked_runs
 from galewatch.warehouse.store import Warehouse
 
@@ -90,9 +92,9 @@ def run_gold(
 ) -> LoadedRuns:
     """Score silver, overwrite the gold CSV and then load it, so that gold keeps refused runs."""
     gold = read_scored(spark, silver_path, silver_format, cut_offs)
-    runs, _ = concurrently(
-        spark, lambda: check_runs(gold), lambda: layer_files.write_csv(gold, gold_path)
-    )
+    written, n_bad = Observation(), F.count_if(is_unstorable()).alias("n_bad")
+    layer_files.write_csv(gold.observe(written, n_bad), gold_path)
+    runs = check_runs(gold, written.get["n_bad"])
     warehouse = Warehouse(spark, warehouse_folder).create()
     return load_checked_runs(warehouse, runs, loaded_at or utc_now())
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from galewatch.functions.parsing import calendar_date, clock_time, is_finite, number_or_nan
@@ -102,14 +102,17 @@ def clean_runs(bronze: DataFrame, fill: float = FILL_VALUE) -> CleanedRuns:
     """Clean whole runs. One malformed date or time fails its run, and the others go on.
 
     The parsed records are checkpointed so that checking the runs does not cost a second parse.
-    The check expands only malformed records into days.
+    The check expands only malformed records into days, and reads nothing if the parse met none.
     """
     bad_date = F.exists("daily.time", lambda day: day.isNotNull() & calendar_date(day).isNull())
     bad_time = F.isnotnull("extracted_at") & F.isnull("moment")
-    records = checkpoint(_parsed_records(bronze).withColumn("malformed", bad_date | bad_time))
+    parsed = _parsed_records(bronze).withColumn("malformed", bad_date | bad_time)
+    seen = Observation()
+    records = checkpoint(parsed.observe(seen, F.count_if("malformed").alias("n_malformed")))
+    malformed = records.where("malformed") if seen.get["n_malformed"] else records.limit(0)
     defect = F.coalesce("bad_date", "bad_timestamp")
     failed = measure(
-        _days_of(records.where("malformed"), columns=())
+        _days_of(malformed, columns=())
         .where(defect.isNotNull())
         .groupBy("run_id")
         .agg(
