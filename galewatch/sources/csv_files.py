@@ -4,6 +4,7 @@ Spark can split a file only if no record spans lines. A scan of the raw lines, w
 split, tells for each file whether one does. Only such files are streamed through a single task.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from galewatch.sources.files import literal_path
 
 DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+_GZIPPED_BY_SPARK = re.compile(r"/part-\d+-[0-9a-f-]{36}[-.]c\d+\.csv\.gz\Z")
+
 
 class Layout(NamedTuple):
     """What files must share to be read by one scan."""
@@ -55,13 +58,20 @@ def files_by_layout(spark: SparkSession, path: str) -> dict[Layout, list[str]]:
 
 
 def safe_scans(spark: SparkSession, reader: DataFrameReader, path: str) -> list[DataFrame]:
-    """One or two scans that together read the files at `path`, which have the same columns."""
+    """One or two scans that together read the files at `path`, which have the same columns.
+
+    A gzipped file goes through one task whatever it holds, so the lines of Spark's own are not
+    scanned first. Those of other tools are: blank lines and mixed line ends need a line reader.
+    """
     lines = _lines(spark, path)
+    listed = lines.inputFiles()
+    if all(map(_GZIPPED_BY_SPARK.search, listed)):
+        return [reader.csv(path, multiLine=True)]
     partial = lines.where(_is_partial(F.col("value"))).select("_metadata.file_path").distinct()
     spanning = {literal_path(file) for [file] in partial.collect()}
     if not spanning:
         return [reader.csv(path, multiLine=False)]
-    others = set(map(literal_path, lines.inputFiles())) - spanning
+    others = set(map(literal_path, listed)) - spanning
     groups = ((spanning, True), (others, False))
     return [reader.csv(sorted(files), multiLine=whole) for files, whole in groups if files]
 

@@ -1,5 +1,7 @@
 """Jobs read their rows no more often than they must. All input is made up, some of it corrupted."""
 
+import gzip
+import math
 from datetime import datetime
 from unittest import mock
 
@@ -9,6 +11,7 @@ from galewatch.jobs.stages import run_gold
 from galewatch.layers.cleaning import clean_runs
 from galewatch.layers.scoring import to_gold
 from galewatch.plans import execution
+from galewatch.schemas import SILVER
 from galewatch.sources import layer_files
 from galewatch.sources.stored_table import StoredTable
 from galewatch.warehouse import load
@@ -102,3 +105,42 @@ def test_tables_are_counted_from_their_footers(spark, warehouse, capsys, facts):
             table.read().groupBy().count().explain("formatted")
             assert "PushedAggregation: [COUNT(*)]" in capsys.readouterr().out
     assert list(map(spark.conf.get, execution.FOOTER_SETTINGS)) == before
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        [],
+        [None, " Île ", " ", "a,b", '"', 'say "hi"', "back\\", '\\"', "#1", "\0", "\ufeffa", "\t"],
+        ["two\nlines", "cut\roff", "both\r\nends", '"\n"', "\n"],
+    ],
+    ids=["empty", "one line each", "line breaks"],
+)
+def test_a_gzipped_layer_is_read_once_and_like_a_plain_one(spark, tmp_path, names):
+    gaps = {"seq": 1, "run_id": None, "date": None, "latitude": math.nan, "weather_code": None}
+    silver = rows.silver(spark, *({"city": name} | odd for name in names for odd in ({}, gaps)))
+    plain, gzipped = str(tmp_path / "plain"), str(tmp_path / "gzipped layer 100%")
+    layer_files.write_csv(silver, plain, "none")
+    layer_files.write_csv(silver, gzipped)
+    with spy(type(silver), "collect") as searches:
+        read = layer_files.read_silver_csv(spark, gzipped)
+    expected = layer_files.read_silver_csv(spark, plain)
+    assert sorted(map(repr, read.collect())) == sorted(map(repr, expected.collect()))
+    assert read.count() == 2 * len(names)
+    assert not searches.called
+
+
+def test_gzipped_silver_without_lineage_keeps_its_line_order(spark, tmp_path):
+    names = ["Charlie", None, "#1", " ", "\0", "Alpha", "Charlie"]
+    silver = rows.silver(spark, *({"city": name} for name in names)).select(*SILVER.names)
+    layer_files.write_csv(silver.coalesce(1), str(tmp_path))
+    numbered = layer_files.read_silver_csv(spark, str(tmp_path), numbered=True)
+    assert rows.values(numbered, "city", by="seq") == names
+
+
+def test_blank_lines_and_mixed_line_ends_in_other_gzipped_files_do_no_harm(spark, tmp_path):
+    values = "1,2,2024-07-01,20,0,0,0,0,0,3,2024-07-01 06:00:00"
+    text = f"{','.join(SILVER.names)}\r\nB,{values}\n  \n\nC,{values}\r\n"
+    layer_files.write_csv(rows.silver(spark, {"city": "A"}).select(*SILVER.names), str(tmp_path))
+    (tmp_path / "edited.csv.gz").write_bytes(gzip.compress(text.encode()))
+    assert rows.values(layer_files.read_silver_csv(spark, str(tmp_path)), "city") == ["A", "B", "C"]
