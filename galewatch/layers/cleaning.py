incremental_refresh: read each landed JSON file once instead of twice

Symptom: Every batch read its JSON files once to find records without a run id, and again to clean them.
Evidence: At 10 x sf0.1, 267,578 landed records were read as 535,156. The search took 4.7 s of task CPU.
Fix: Run ids are now filled in on the parsed records, which cleaning keeps anyway. The ids themselves are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1443 -> 1184 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 3.89 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4280 -> 4597 s, shuffle 19.22 -> 19.22 GB, spill 0.00 -> 0.00 GB, read 40.16 -> 23.33 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 1033 -> 1308 s, shuffle 2.20 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 3.88 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,6 @@
 """From bronze responses to silver days. Every step is row by row; nothing is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -11,7 +11,7 @@ from galewatch.functions.responses import VALUE_LISTS, parse_response
 from galewatch.operators.joins import exclude
 from galewatch.plans.checkpoints import checkpoint, measure
 from galewatch.plans.execution import evaluated_once
-from galewatch.schemas import DAILY_LISTS, MEASURES
+from galewatch.schemas import BRONZE, DAILY_LISTS, MEASURES
 
 # Stands in for a missing measure. As a temperature it is cold enough to earn risk points.
 FILL_VALUE = 0.0
@@ -49,11 +49,13 @@ def flatten_days(bronze: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS))
     return _days_of(_parsed_records(bronze, columns), columns)
 
 
-def _parsed_records(bronze: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS)) -> DataFrame:
+def _parsed_records(
+    bronze: DataFrame, columns: Sequence[str] = tuple(DAILY_LISTS), extra: Sequence[str] = ()
+) -> DataFrame:
     """Each record with its `daily` lists in place of the response, and its time as `moment`."""
     moment = clock_time(F.col("extracted_at")).alias("moment")
     return extract_daily(bronze, [DAILY_LISTS[name] for name in columns]).select(
-        "record_id", "run_id", "city", "lat", "lng", "extracted_at", "daily", moment
+        "record_id", "run_id", "city", "lat", "lng", "extracted_at", *extra, "daily", moment
     )
 
 
@@ -98,17 +100,27 @@ class CleanedRuns:
     failed_runs: DataFrame
 
 
-def clean_runs(bronze: DataFrame, fill: float = FILL_VALUE) -> CleanedRuns:
+def clean_runs(
+    bronze: DataFrame,
+    fill: float = FILL_VALUE,
+    name_runs: Callable[[DataFrame], DataFrame] | None = None,
+) -> CleanedRuns:
     """Clean whole runs. One malformed date or time fails its run, and the others go on.
 
     The parsed records are checkpointed so that checking the runs does not cost a second parse.
     The check expands only malformed records into days, and reads nothing if the parse met none.
+
+    `name_runs` fills in missing run ids. It is given that checkpoint, with any columns that
+    `bronze` has beyond the usual ones, so it can look for them without reading the source again.
     """
     bad_date = F.exists("daily.time", lambda day: day.isNotNull() & calendar_date(day).isNull())
     bad_time = F.isnotnull("extracted_at") & F.isnull("moment")
-    parsed = _parsed_records(bronze).withColumn("malformed", bad_date | bad_time)
+    extra = bronze.drop(*BRONZE.names).columns if name_runs else ()
+    parsed = _parsed_records(bronze, extra=extra).withColumn("malformed", bad_date | bad_time)
     seen = Observation()
     records = checkpoint(parsed.observe(seen, F.count_if("malformed").alias("n_malformed")))
+    if name_runs:
+        records = name_runs(records)
     malformed = records.where("malformed") if seen.get["n_malformed"] else records.limit(0)
     defect = F.coalesce("bad_date", "bad_timestamp")
     failed = measure(

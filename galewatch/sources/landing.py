@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from galewatch.layers.arrival import derived_run_id
 from galewatch.operators.joins import lookup
-from galewatch.schemas import BRONZE, REPLIES, SILVER_RUNS
+from galewatch.schemas import REPLIES, SILVER_RUNS
 from galewatch.sources import files
 from galewatch.sources.bronze_json import load_bronze
 from galewatch.sources.layer_files import write_parquet
@@ -43,7 +43,7 @@ def stream_bronze(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def with_run_ids(records: DataFrame) -> DataFrame:
-    """A batch of `stream_bronze` as bronze records that all name a run.
+    """A batch of `stream_bronze`, raw or parsed, as records that all name a run; reads it twice.
 
     A delivery whose records name none is a run by itself, ordered by when it landed.
     """
@@ -53,7 +53,8 @@ def with_run_ids(records: DataFrame) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy(second).orderBy("landed_at", "delivery"))
     ids = landings.select("delivery", derived_run_id(second, turn).alias("derived_id"))
     named = lookup(records, ids, ["delivery"], "left", spread_by=["record_id"])
-    return named.withColumn("run_id", F.coalesce("run_id", "derived_id")).select(*BRONZE.names)
+    kept = records.drop("delivery", "landed_at").columns
+    return named.withColumn("run_id", F.coalesce("run_id", "derived_id")).select(*kept)
 
 
 def stream_silver(spark: SparkSession, landing: str) -> DataFrame:

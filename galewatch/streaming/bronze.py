@@ -39,7 +39,7 @@ def refresh_warehouse(
     """
 
     def load(records: DataFrame, batch_id: int) -> None:
-        cleaned = clean_runs(with_run_ids(fill_cores(records, "record_id")))
+        cleaned = clean_runs(fill_cores(records, "record_id"), name_runs=with_run_ids)
         failed = batch_folder(f"{folder}/failed_runs", batch_id)
         n_failed = report(cleaned.failed_runs, "Runs with a malformed date or time", failed).count
         warehouse = Warehouse(records.sparkSession, warehouse_folder)

@@ -2,18 +2,23 @@
 
 import gzip
 import math
+import os
 from datetime import datetime
 from unittest import mock
 
 import pytest
 
 from galewatch.jobs.stages import run_gold
+from galewatch.layers.arrival import derived_run_id
 from galewatch.layers.cleaning import clean_runs
 from galewatch.layers.scoring import to_gold
 from galewatch.plans import execution
 from galewatch.schemas import SILVER
 from galewatch.sources import layer_files
+from galewatch.sources.bronze_json import write_bronze
+from galewatch.sources.landing import deliver, stream_bronze
 from galewatch.sources.stored_table import StoredTable
+from galewatch.streaming.bronze import refresh_warehouse
 from galewatch.warehouse import load
 from galewatch.warehouse.store import Warehouse
 from tests import rows
@@ -144,3 +149,31 @@ def test_blank_lines_and_mixed_line_ends_in_other_gzipped_files_do_no_harm(spark
     layer_files.write_csv(rows.silver(spark, {"city": "A"}).select(*SILVER.names), str(tmp_path))
     (tmp_path / "edited.csv.gz").write_bytes(gzip.compress(text.encode()))
     assert rows.values(layer_files.read_silver_csv(spark, str(tmp_path)), "city") == ["A", "B", "C"]
+
+
+def test_a_refresh_reads_each_landed_record_once(spark, tmp_path, warehouse):
+    def record(run_id=None, city="Alpha", **lists):
+        return {"run_id": run_id, "city": city, "raw_response": rows.response(**lists)}
+
+    drops = {
+        "a": [record(temperature_2m_max=[11]), record(7, "Bravo"), {"raw_response": None}],
+        "b": [record(time=["soon"]), record(city="Lost")],
+        "c": [record(temperature_2m_max=[13]) | {"record_id": 1}] * 2,
+        "d": [record(city=None), record(temperature_2m_max=[14])],
+        "e": [],
+    }
+    landing, folder, second = tmp_path / "landing", str(tmp_path / "job"), 1_700_000_000
+    for name, records in drops.items():
+        deliver(rows.bronze(spark, *records), str(landing), name, write_bronze)
+        for file in (landing / name).iterdir():
+            os.utime(file, (0, second))
+    stream = refresh_warehouse(stream_bronze(spark, str(landing)), warehouse.folder, folder)
+    stream.awaitTermination()
+
+    stored = rows.values(warehouse.named_facts(), "city_name", "temp_max")
+    assert stored == [("Alpha", 13), ("Bravo", 20)]
+    failed, refused = spark.read.json(f"{folder}/failed_runs"), load.refused_rows(warehouse).read()
+    assert rows.values(failed, "run_id") == [derived_run_id(second, 2)]
+    assert rows.values(refused, "run_id") == [derived_run_id(second, 4)]
+    n_read = sum(batch["numInputRows"] for batch in stream.recentProgress)
+    assert n_read == sum(map(len, drops.values()))
