@@ -177,3 +177,15 @@ def test_a_refresh_reads_each_landed_record_once(spark, tmp_path, warehouse):
     assert rows.values(refused, "run_id") == [derived_run_id(second, 4)]
     n_read = sum(batch["numInputRows"] for batch in stream.recentProgress)
     assert n_read == sum(map(len, drops.values()))
+
+
+def test_the_search_for_unstorable_rows_scores_nothing(spark, warehouse, checkpointed):
+    nameless = {"seq": 2, "city": None, "latitude": None}
+    silver = rows.silver(spark, {}, nameless, nameless)
+    runs = load.check_runs(to_gold(silver))
+    load.keep_refused_rows(warehouse, runs)
+    assert rows.values(runs.refused_runs) == [(1, 2)]
+    assert runs.accepted.columns == to_gold(silver).columns
+    kept = rows.values(load.refused_rows(warehouse).read(), *silver.columns, "reasons")
+    assert kept == [(*rows.values(silver)[1], ["no_city"])]
+    assert not any("risk_" in plan or "_category" in plan for plan in checkpointed)
